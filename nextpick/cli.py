@@ -81,6 +81,7 @@ def _add_location_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", metavar="FOLDER", help="the folder of <table>.parquet inputs")
     command.add_argument("--parquet", help="read one table from another path", **override)
     command.add_argument("--text", help="read one table from delimited files", **override)
+    command.add_argument("--published", help="read one table from a job's output", **override)
     command.add_argument("--output", metavar="FOLDER", help="publish here; otherwise show some rows")
 
 
@@ -114,7 +115,8 @@ def _value_of(parameter: inspect.Parameter, given: dict[str, object]) -> object:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. The result of a job that publishes nothing itself goes to ``result``."""
     job = JOBS[arguments.job]
-    source = Locations(arguments.input, dict(arguments.parquet), dict(arguments.text))
+    overrides = map(dict, (arguments.parquet, arguments.text, arguments.published))
+    source = Locations(arguments.input, *overrides)
     options = {option.name: _value_of(option, vars(arguments)) for option in _options_of(job)}
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, arguments.output, **options)

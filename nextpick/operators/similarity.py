@@ -61,7 +61,7 @@ def item_similarity(
     """
     first, second = F.col("first"), F.col("second")
     sums = (
-        _co_rated_pairs(_library_tiles(cells, support_above, involving))
+        _co_rated_pairs(library_tiles(cells, support_above, involving))
         .groupBy(first["game_key"].alias("key_x"), second["game_key"].alias("key_y"))
         .agg(*products(first, second))
         .where(F.col("support") > support_above)
@@ -82,7 +82,9 @@ def item_similarity(
     )
 
 
-def _library_tiles(cells: DataFrame, support_above: int, involving: DataFrame | None) -> DataFrame:
+def library_tiles(
+    cells: DataFrame, support_above: int = 0, involving: DataFrame | None = None
+) -> DataFrame:
     """Each user's games as tiles: two lists of bounded length whose products are to be summed.
 
     An ordinary library is one tile. A large one is cut into parts, and each combination of two

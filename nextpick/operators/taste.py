@@ -68,14 +68,14 @@ def index_vector_features(rows: DataFrame, max_categories: int = 4) -> DataFrame
     in ascending order. Elsewhere it is the value itself.
     """
     keys = rows.drop("vector").columns
-    indexed, categorical = rows.withColumn("vector", F.col("vector").cast("array<double>")), []
+    values, categorical = F.col("vector").cast("array<double>"), []
     if not rows.isEmpty():
-        features = _with_features(rows)
-        model = _indexer(max_categories).fit(features)
-        indexed = model.transform(features).withColumn("vector", vector_to_array("indexed"))
-        categorical = list(model.categoryMaps)
+        rows = _with_features(rows)
+        model = _indexer(max_categories).fit(rows)
+        rows = model.transform(rows)
+        values, categorical = vector_to_array("indexed"), list(model.categoryMaps)
     place = F.col("place")
-    return indexed.select(*keys, F.posexplode("vector").alias("place", "indexed")).select(
+    return rows.select(*keys, F.posexplode(values).alias("place", "indexed")).select(
         *keys, (place + 1).alias("dim"), place.isin(categorical).alias("categorical"), "indexed"
     )
 

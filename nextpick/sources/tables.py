@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nextpick import filesystem
 from nextpick.functions.numbers import finite_number, whole_number
 from nextpick.sources.files import CATALOG_LAYOUT, LOG_LAYOUT, RATINGS_LAYOUT, read_files
+from nextpick.sources.store import Store
 
 TEXT_LAYOUTS = {
     "play_log": LOG_LAYOUT,
@@ -24,13 +25,14 @@ _TARGET_TYPES = {"user_id": "bigint", "game": "string", "title": "string"}
 class Locations:
     """Where to find each input table.
 
-    A table is read from ``<folder>/<table>.parquet``, unless ``parquet`` gives it another path or
-    ``text`` names delimited files for it.
+    A table is read from ``<folder>/<table>.parquet``, unless ``parquet`` gives it another path,
+    ``text`` names delimited files for it, or ``published`` names the output of a job that makes it.
     """
 
     folder: str | None = None
     parquet: Mapping[str, str] = field(default_factory=dict)
     text: Mapping[str, str] = field(default_factory=dict)
+    published: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := set(self.text) - set(TEXT_LAYOUTS):
@@ -56,6 +58,8 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     locations = _locations(source)
     if table in locations.text:
         return read_files(spark, locations.text[table], TEXT_LAYOUTS[table])
+    if table in locations.published:
+        return Store(spark, locations.published[table]).read(table)
     return spark.read.parquet(locations.path_of(table))
 
 
@@ -97,7 +101,9 @@ def read_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_ratings(spark: SparkSession, source: Source, table: str = "personal_ratings") -> DataFrame:
     """Movie ratings by ``title``, with ``rating`` as a double."""
-    return read_table(spark, source, table).withColumn("rating", F.col("rating").cast("double"))
+    ratings = read_table(spark, source, table)
+    viewer = ["viewer_id"] if table == "viewer_ratings" else []
+    return ratings.select(*viewer, "title", F.col("rating").cast("double"))
 
 
 def read_stop_words(spark: SparkSession, source: Source) -> DataFrame:

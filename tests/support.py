@@ -2,15 +2,19 @@
 
 import importlib
 import importlib.util
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nextpick.cli import JOBS
 
@@ -67,15 +71,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.equals(wanted), name
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with floats to six decimals."""
     rows = [
         tuple(round(value, 6) if isinstance(value, float) else value for value in row)
-        for row in frame.collect()
+        for row in result.collect()
     ]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def records(folder: Path, sql: str) -> pd.DataFrame:
+    return run_sql(folder, sql).to_pandas()
+
+
+def write_tables(folder: Path, **tables: pa.Table | dict) -> Path:
+    for name, table in tables.items():
+        pq.write_table(pa.table(table), folder / f"{name}.parquet")
+    return folder
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows, built without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
