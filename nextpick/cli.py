@@ -22,6 +22,7 @@ from nextpick.plans import (
     stored_factors,
     updates,
 )
+from nextpick.runtime import STARTUP_SETTINGS
 from nextpick.sources.store import publish_table
 from nextpick.sources.tables import Locations
 from nextpick.streaming import plays, serving
@@ -61,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        _add_location_options(command)
+        _add_common_options(command)
         for parameter in _options_of(job):
             if is_dataclass(parameter.default):
                 for field in fields(parameter.default):
@@ -72,17 +73,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_location_options(command: argparse.ArgumentParser) -> None:
-    def table_and_path(text: str) -> tuple[str, str]:
-        table, path = text.split("=", 1)
-        return table, path
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
-    override = {"action": "append", "default": [], "type": table_and_path, "metavar": "TABLE=PATH"}
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", metavar="FOLDER", help="the folder of <table>.parquet inputs")
-    command.add_argument("--parquet", help="read one table from another path", **override)
-    command.add_argument("--text", help="read one table from delimited files", **override)
-    command.add_argument("--published", help="read one table from a job's output", **override)
-    command.add_argument("--output", metavar="FOLDER", help="publish here; otherwise show some rows")
+    command.add_argument("--output", metavar="FOLDER", help="publish here instead of showing rows")
+    for flag, metavar, hint in [
+        ("--parquet", "TABLE=PATH", "read one table from another path"),
+        ("--text", "TABLE=PATH", "read one table from delimited files"),
+        ("--published", "TABLE=FOLDER", "read one table from another job's output"),
+        ("--conf", "KEY=VALUE", "a Spark setting"),
+    ]:
+        command.add_argument(
+            flag, action="append", default=[], type=_assignment, metavar=metavar, help=hint
+        )
 
 
 def _options_of(job: Callable) -> list[inspect.Parameter]:
@@ -129,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("nextpick").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"nextpick {arguments.job}")
-    with builder.config("spark.ui.enabled", "false").getOrCreate() as spark:
+    with builder.config(map=STARTUP_SETTINGS | dict(arguments.conf)).getOrCreate() as spark:
         result = run(spark, arguments)
         if arguments.output is None:
             result.show(truncate=60)

@@ -15,18 +15,16 @@ _QUOTED_TEXT = r'(?:[^"\\]++|\\"?)*+'
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, still in their quotes."""
+    """The fields of a line, without their enclosing quotes."""
     mark = re.escape(separator)
     field = rf'\G("{_QUOTED_TEXT}"|[^{mark}]*+){mark}'
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, mark))
+    found = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    return F.when(line.contains('"'), F.transform(found, _unquoted)).otherwise(F.split(line, mark))
 
 
-def field_text(field: Column) -> Column:
-    """A field without its enclosing quotes; null if nothing is left."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def has_broken_quotes(line: Column, separator: str) -> Column:

@@ -26,5 +26,6 @@ def joined_text(columns: Sequence[str]) -> Column:
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A SHA-256 digest that stands in for text columns as a key, so they needn't be shuffled."""
-    lengths = F.array(*map(F.octet_length, columns)).cast("string")
-    return F.unhex(F.sha2(F.concat_ws("", lengths, *columns), 256))
+    lengths = ", ".join(f"octet_length(`{name}`)" for name in columns)
+    texts = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws('', string(array({lengths})), {texts}), 256))")

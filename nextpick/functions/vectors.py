@@ -1,8 +1,5 @@
 """Arithmetic on vectors stored as plain arrays, in double precision."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +16,11 @@ def is_vector(values: Column, size: int) -> Column:
     return (F.size(values) == size) & F.forall(values, lambda value: is_finite(value))
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
-    """The dot product of two arrays of length ``size``; null if either is null."""
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two array columns of length ``size``; null if either is null."""
     if size <= _LONGEST_SPELLED_OUT:
-        return reduce(add, (F.get(left, i).cast("double") * F.get(right, i) for i in range(size)))
+        terms = (f"double(get({left}, {i})) * get({right}, {i})" for i in range(size))
+        return F.expr(" + ".join(terms))
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
@@ -37,6 +35,11 @@ def unit_vector(values: Column) -> Column:
     )
 
 
+def clipped_cosine(cosine: Column) -> Column:
+    """A cosine kept from -1 to 1, which floating-point error can overstep. Null stays null."""
+    return F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine)
+
+
 def vector_columns(values: Column, size: int) -> list[Column]:
     """One column per dimension, named v1, v2 and so on."""
     return [values[i].alias(f"v{i + 1}") for i in range(size)]

@@ -36,7 +36,8 @@ def predict_per_viewer(
     labels = movies.drop_columns(["vector"])
     for viewers in viewer_batches:
         owners = viewers.drop_columns(["examples", "trees", "seed"])
-        for row, (trees, seed) in enumerate(zip(*viewers.select(["trees", "seed"]).to_pydict().values())):
+        for row in range(len(viewers)):
+            trees, seed = viewers["trees"][row].as_py(), viewers["seed"][row].as_py()
             examples = viewers["examples"][row].values
             vectors = to_matrix(examples.field("vector"))
             ratings = np.asarray(examples.field("rating"))
@@ -133,7 +134,11 @@ class Forest:
         count, width, codes = len(sizes), features.shape[1], self.max_categories + 1
         best_gain = np.full(count, _MIN_GAIN)
         level = _Level(
-            value, np.full(count, -1), np.zeros(count, int), np.zeros(count), np.zeros((count, codes))
+            value,
+            child=np.full(count, -1),
+            dimension=np.zeros(count, int),
+            threshold=np.zeros(count),
+            category_means=np.zeros((count, codes)),
         )
         tries = math.ceil(width / 3) if may_split else 0
         for tried in random.random((width, count)).argsort(axis=0)[:tries]:

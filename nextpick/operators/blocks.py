@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from nextpick.functions.numbers import hash_bucket
 from nextpick.kernels.batches import Matcher, match_broadcast, match_tiled
-from nextpick.runtime import BROADCAST_BYTES, task_count
+from nextpick.runtime import BROADCAST_BYTES, no_rows, task_count
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -53,7 +53,7 @@ def match_all(
     spark = streamed.sparkSession
     blocks = math.ceil(held_bytes / BROADCAST_BYTES.of(spark))
     if blocks == 0:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     if blocks == 1:
         shared = spark.sparkContext.broadcast(collect_batch(held))
         return streamed.mapInArrow(partial(match_broadcast, matcher, shared), schema)

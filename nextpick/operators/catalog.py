@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.text import fingerprint, joined_text
 from nextpick.functions.vectors import one_hot_vector
 from nextpick.operators.dictionary import number_by_frequency
-from nextpick.operators.ratings import require
+from nextpick.operators.filters import require
 from nextpick.operators.skew import skew_join
 
 ENRICHED_TEXT_COLUMNS = ("genre", "writer_1", "description")

@@ -6,9 +6,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.vectors import unit_vector
+from nextpick.functions.vectors import clipped_cosine, unit_vector
+from nextpick.operators.filters import require
 from nextpick.operators.ranking import by_score, top_k
-from nextpick.operators.ratings import require
 from nextpick.operators.skew import skew_join
 from nextpick.operators.vector_search import nearest, score_vector_pairs
 from nextpick.runtime import materialize
@@ -37,7 +37,8 @@ def _sides(movies: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def pair_with_targets(movies: DataFrame, titles: DataFrame) -> DataFrame:
     """The ``score`` of every movie against each target movie; null if a vector is all zeros."""
-    return score_vector_pairs(*_sides(movies, titles)).drop("movie_id")
+    pairs = score_vector_pairs(*_sides(movies, titles)).drop("movie_id")
+    return pairs.withColumn("score", clipped_cosine(F.col("score")))
 
 
 def similar_by_content(
@@ -52,5 +53,5 @@ def similar_by_content(
     targets = targets.withColumn("vector", F.transform("vector", lambda x: x * sign))
     pairs = nearest(targets, catalog, length).drop("rank")
     best = top_k(pairs, ["target"], by_score("title", "row_index"), length)
-    score = (F.col("score") * sign).alias("score")
+    score = clipped_cosine(F.col("score") * sign).alias("score")
     return best.select("target", "rank", "title", "row_index", score)

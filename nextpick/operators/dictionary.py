@@ -12,7 +12,7 @@ from nextpick.operators.skew import skew_join
 
 
 def number_by_frequency(rows: DataFrame, column: str, id_column: str, first: int = 0) -> DataFrame:
-    """Each distinct non-null value with its id and ``n_rows``; most frequent first, then by name."""
+    """Each non-null value with its id and ``n_rows``; most frequent first, then by name."""
     named = rows.where(F.col(column).isNotNull())
     counts = named.groupBy(column).agg(F.count("*").alias("n_rows"))
     numbered = with_position(counts, [F.desc("n_rows"), column], id_column)

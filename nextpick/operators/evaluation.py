@@ -1,19 +1,13 @@
-"""Measuring predictions and recommendation lists, and combining lists."""
+"""Measuring predictions and recommendation lists."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.item_based import USER_AND_GAME
-from nextpick.operators.ranking import top_k
-from nextpick.operators.ratings import filter_behavior, require, user_history
+from nextpick.operators.filters import USER_AND_GAME, filter_behavior, require, user_history
 from nextpick.operators.skew import skew_join
 
-# The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
-_FUSION_OFFSET = 60
-
 
 def rmse(label: str, where: Column | None = None) -> Column:
     """The aggregate error of ``prediction`` against ``label``; null if no row has both."""
@@ -42,9 +36,8 @@ def newly_started(feed: DataFrame, known: DataFrame) -> DataFrame:
 
 def hit_rates(lists: DataFrame, started: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Per cutoff ``k``, the share of users who started one of their first ``k`` games."""
-    first_hits = (
-        started.join(lists, USER_AND_GAME, "left").groupBy("user_id").agg(F.min("rank").alias("rank"))
-    )
+    outcomes = started.join(lists, USER_AND_GAME, "left")
+    first_hits = outcomes.groupBy("user_id").agg(F.min("rank").alias("rank"))
     report = [
         F.struct(
             F.lit(k).alias("k"),
@@ -65,35 +58,17 @@ def list_quality(lists: DataFrame, started: DataFrame, length: int, n_games: int
     """
     wanted = started.groupBy("user_id").agg(F.count("*").alias("n_started"))
     credits = skew_join(started, wanted, "user_id").withColumn("credit", 1 / F.col("n_started"))
-    listed = F.col("rank").isNotNull()
-    n_users = F.coalesce(F.round(F.sum("credit")).cast("bigint"), F.lit(0))
-    hit_credit = F.when(listed, F.col("credit"))
-    return lists.join(credits, USER_AND_GAME, "full").agg(
-        n_users.alias("n_users"),
-        F.count(hit_credit).alias("n_hits"),
-        F.try_divide(F.count(hit_credit), n_users * length).alias("precision"),
-        F.try_divide(F.coalesce(F.sum(hit_credit), F.lit(0.0)), n_users).alias("recall"),
-        F.try_divide(F.count_distinct(F.when(listed, F.col("game"))), F.lit(n_games)).alias(
-            "coverage"
-        ),
+    # Each user's credits add up to 1.
+    totals = lists.join(credits, USER_AND_GAME, "full").selectExpr(
+        "bigint(round(coalesce(sum(credit), 0))) AS n_users",
+        "count(credit) FILTER (WHERE rank IS NOT NULL) AS n_hits",
+        "coalesce(sum(credit) FILTER (WHERE rank IS NOT NULL), 0) AS hit_credit",
+        "count(DISTINCT game) FILTER (WHERE rank IS NOT NULL) AS n_listed",
+    )
+    return totals.select(
+        "n_users",
+        "n_hits",
+        F.try_divide("n_hits", F.col("n_users") * length).alias("precision"),
+        F.try_divide("hit_credit", "n_users").alias("recall"),
+        F.try_divide("n_listed", F.lit(n_games)).alias("coverage"),
     )
-
-
-def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Tables of equal columns as one, with each one's key in a first column ``name``."""
-    labeled = (rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
-    return reduce(DataFrame.unionByName, labeled)
-
-
-def blend_lists(lists: Mapping[str, DataFrame], length: int = 10) -> DataFrame:
-    """Merge top lists by reciprocal rank, which needs no common scale of scores.
-
-    Games in several lists rise. A column ``<name>_rank`` tells a game's rank in each list.
-    """
-    entries = stack({name: rows.select(*USER_AND_GAME, "rank") for name, rows in lists.items()}, "by")
-    ranks = [F.min(F.when(F.col("by") == name, F.col("rank"))).alias(f"{name}_rank") for name in lists]
-    merged = entries.repartition("user_id").groupBy(*USER_AND_GAME).agg(*ranks)
-    rank_columns = merged.drop(*USER_AND_GAME).columns
-    score = sum(F.coalesce(1 / (F.col(name) + _FUSION_OFFSET), F.lit(0.0)) for name in rank_columns)
-    best = top_k(merged.withColumn("score", score), ["user_id"], [F.desc("score"), "game"], length)
-    return best.select("user_id", "rank", "game", "score", *rank_columns)

@@ -5,16 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.vectors import dot, is_vector, unit_vector
-from nextpick.operators.item_based import USER_AND_GAME
+from nextpick.functions.vectors import clipped_cosine, dot, is_vector, unit_vector
+from nextpick.operators.filters import USER_AND_GAME, require, user_history
+from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import top_k
-from nextpick.operators.ratings import require, user_history
 from nextpick.operators.skew import skew_join
 from nextpick.operators.vector_search import nearest, nearest_by_shortlist
 from nextpick.runtime import materialize
 
-LIST_COLUMNS = ("user_id", "rank", "game", "score")
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -38,7 +36,7 @@ def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
     users = model.users.select("user_id", F.col("factors").alias("user_factors"))
     games = model.games.select("game", F.col("factors").alias("game_factors"))
     joined = skew_join(skew_join(rows, users, "user_id", "left"), games, "game", "left")
-    prediction = dot(F.col("user_factors"), F.col("game_factors"), model.rank)
+    prediction = dot("user_factors", "game_factors", model.rank)
     return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
@@ -60,12 +58,6 @@ def approximate_top_n(model: FactorModel, length: int = 15, max_missed: float =
     return nearest_by_shortlist(queries, items, length, max_missed=max_missed).select(*LIST_COLUMNS)
 
 
-def exclude_played(lists: DataFrame, played: DataFrame) -> DataFrame:
-    """Strike played games from the lists. Ranks keep their gaps."""
-    once_each = played.select(*USER_AND_GAME).distinct()
-    return lists.join(once_each, USER_AND_GAME, "left_anti").select(*lists.columns)
-
-
 def top_unplayed(model: FactorModel, played: DataFrame, length: int = 10) -> DataFrame:
     """Full lists of unplayed games for the users in ``played``, which has each game once."""
     depths = played.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
@@ -80,21 +72,8 @@ def similar_by_factors(games: DataFrame, length: int = 10) -> DataFrame:
     units = require(games.select("game", unit_vector(F.col("factors")).alias("vector")), "vector")
     found = nearest(units, units.withColumnRenamed("game", "neighbor"), length + 1)
     others = found.where(F.col("game") != F.col("neighbor")).withColumnRenamed("rank", "place")
-    return top_k(others, ["game"], ["place"], length).select("game", "rank", "neighbor", "score")
-
-
-def nest_recommendations(lists: DataFrame, owner: str = "user_id") -> DataFrame:
-    """One row per owner of a top list, with its entries in order as ``recommendations``."""
-    entry = F.struct(*lists.drop(owner, "rank").columns).alias("entry")
-    ordered = F.sort_array(F.collect_list(F.struct("rank", entry)))
-    return lists.groupBy(owner).agg(ordered["entry"].alias("recommendations"))
-
-
-def flatten_recommendations(nested: DataFrame) -> DataFrame:
-    """One row per entry of ``recommendations``, with its ``rank`` from 1."""
-    others = nested.drop("recommendations").columns
-    entries = nested.select(*others, F.posexplode("recommendations").alias("place", "entry"))
-    return entries.select(*others, (F.col("place") + 1).alias("rank"), "entry.*")
+    score = clipped_cosine(F.col("score")).alias("score")
+    return top_k(others, ["game"], ["place"], length).select("game", "rank", "neighbor", score)
 
 
 def factor_rows(fitted: DataFrame, key: str) -> DataFrame:

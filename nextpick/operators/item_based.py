@@ -1,53 +1,84 @@
 """Recommending the neighbors of the games that users like.
 
-``neighbors`` has ``game``, ``neighbor``, ``score`` and ``support``, in both directions. ``liked``,
-``excluded`` and ``played`` have one row per ``user_id`` and ``game``.
+``neighbors`` has ``game``, ``neighbor``, ``score`` and ``support``, in both directions. ``owned``,
+``liked`` and ``played`` have one row per ``user_id`` and ``game``. All are read more than once.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.numbers import comparable, hash_bucket
+from nextpick.functions.numbers import comparable
+from nextpick.operators.blocks import fits_broadcast
+from nextpick.operators.filters import USER_AND_GAME
+from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import by_score, number_within, top_k, with_position
-from nextpick.operators.ratings import user_history
+from nextpick.operators.ratings import is_liked
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import materialize
-
-USER_AND_GAME = ["user_id", "game"]
+from nextpick.runtime import TILE_GAMES, materialize, task_count
 
-_SEEDS_PER_TASK_AND_USER = 64
+_CANDIDATES_PER_TASK = 3_000_000
 
 
-def recommend_item_based(
-    liked: DataFrame, neighbors: DataFrame, excluded: DataFrame, length: int = 10
-) -> DataFrame:
+def recommend_item_based(owned: DataFrame, neighbors: DataFrame, length: int = 10) -> DataFrame:
     """Each user's best neighbors of liked games, each with its highest score, ranked from 1.
 
-    ``excluded`` holds the games not to recommend, and must include the liked ones.
+    ``owned`` holds the games not to recommend, with the ``rating`` that tells which are liked.
+    An ordinary user needs only the heads of the neighbor lists. If those can be broadcast, the
+    user's candidates are made, merged and ranked in one task and are never shuffled. The games of
+    a user with a huge library are spread over all tasks instead, and meet the whole lists.
     """
-    candidates = merge_candidates(neighbor_candidates(liked, neighbors, _depths(excluded, length)))
-    allowed = candidates.join(excluded, USER_AND_GAME, "left_anti")
-    best = top_k(allowed, ["user_id"], by_score("game"), length)
-    return best.select("user_id", "rank", "game", "score")
-
-
-def neighbor_candidates(liked: DataFrame, neighbors: DataFrame, depths: DataFrame) -> DataFrame:
-    """``user_id``, ``game`` and ``score`` of the first ``depth`` neighbors of each liked game."""
-    lists = number_within(
-        neighbors.select("game", "neighbor", "score"), ["game"], by_score("neighbor"), "place"
+    spark = owned.sparkSession
+    limit = TILE_GAMES.of(spark)
+    depths = _depths(owned, length)
+    deepest, work = depths.selectExpr("max(depth)", f"sum(1D * depth * (depth - {length}))").first()
+    tasks = task_count(spark, work or 0, _CANDIDATES_PER_TASK)
+    readers = skew_join(owned.select(*USER_AND_GAME, "rating"), depths, "user_id")
+    neighbors = neighbors.select("game", "neighbor", "score")
+
+    heads = top_k(neighbors, ["game"], by_score("neighbor"), min(limit, deepest or limit))
+    if fits_broadcast(neighbors) or fits_broadcast(heads):
+        heads = F.broadcast(heads)
+    groups = [(readers.where(F.col("depth") <= limit).repartition(tasks, "user_id"), heads)]
+    if (deepest or 0) > limit:
+        whole = number_within(neighbors, ["game"], by_score("neighbor"), "rank")
+        huge = readers.where(F.col("depth") > limit).repartition(tasks, *USER_AND_GAME)
+        groups.append((huge, whole))
+    lists = (_best_allowed(neighbor_candidates(*group), length) for group in groups)
+    return reduce(DataFrame.union, lists)
+
+
+def neighbor_candidates(readers: DataFrame, lists: DataFrame) -> DataFrame:
+    """``user_id``, ``game`` and ``score`` of the first ``depth`` neighbors of each liked game.
+
+    Each owned game is there too, with an infinite score: page -1, which no list has, leaves it
+    unmatched. Merging then marks the candidates to strike, without a second join.
+    """
+    last_page = F.when(is_liked("rating"), F.expr(_page("depth"))).otherwise(-1)
+    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(-1), last_page)))
+    return (
+        skew_join(pages, lists.withColumn("page", F.expr(_page("rank"))), ["game", "page"], "left")
+        .where("rank IS NULL OR rank <= depth")
+        .select(
+            "user_id",
+            F.coalesce("neighbor", "game").alias("game"),
+            F.coalesce("score", F.lit(math.inf)).alias("score"),
+        )
     )
-    # A user's likes stay together, so that their candidates merge early, unless they are many.
-    salt = hash_bucket(F.ceil(F.col("depth") / _SEEDS_PER_TASK_AND_USER), "game")
-    seeds = skew_join(liked.select(*USER_AND_GAME), depths, "user_id").repartition("user_id", salt)
-    heads = _list_heads(seeds, lists, ["game"])
-    return heads.select("user_id", F.col("neighbor").alias("game"), "score")
 
 
 def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Keep the highest score of a candidate that several liked games lead to."""
+    """Keep the highest score of a candidate that is reached in several ways."""
     return candidates.groupBy(*USER_AND_GAME).agg(F.max("score").alias("score"))
 
 
+def _best_allowed(candidates: DataFrame, length: int) -> DataFrame:
+    allowed = merge_candidates(candidates).where(F.col("score") < math.inf)
+    return top_k(allowed, ["user_id"], by_score("game"), length).select(*LIST_COLUMNS)
+
+
 def _depths(excluded: DataFrame, length: int) -> DataFrame:
     """How far down a ranked list each user's best ``length`` allowed games can lie.
 
@@ -57,43 +88,23 @@ def _depths(excluded: DataFrame, length: int) -> DataFrame:
     return excluded.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
 
 
-def _page(place: Column) -> Column:
-    """Places 1 to 15 are page 0, and each later page ends twice as far down."""
-    return F.floor(F.log2(F.greatest(place / 8, F.lit(1.0)))).cast("int")
+def _page(rank: str) -> str:
+    """Lists are joined by page. Ranks 1 to 15 are page 0, and each page ends twice as far down."""
+    return f"int(log2(greatest({rank} / 8, 1)))"
 
 
-def _list_heads(readers: DataFrame, lists: DataFrame, on: list[str]) -> DataFrame:
-    """Join each reader to the first ``depth`` places of a list, touching only those pages."""
-    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("depth")))))
-    paged_lists = lists.withColumn("page", _page(F.col("place")))
-    return skew_join(pages, paged_lists, [*on, "page"]).where(F.col("place") <= F.col("depth"))
-
-
-def recommend_popular(
-    played: DataFrame, length: int = 10, users: DataFrame | None = None
-) -> DataFrame:
-    """For the given players, or all, their unplayed games with the most ``n_plays`` in total."""
+def recommend_popular(played: DataFrame, served: DataFrame, length: int = 10) -> DataFrame:
+    """The games with the most ``n_plays`` in ``played`` that each user of ``served`` lacks."""
     popularity = played.groupBy("game").agg(F.sum("n_plays").alias("n_plays"))
-    chart = with_position(popularity, [F.desc("n_plays"), "game"], "place")
-    chart = chart.select("game", (F.col("place") + 1).alias("place"))
-    served = user_history(played, users)
-    candidates = _list_heads(_depths(served, length), chart, [])
+    chart = with_position(popularity, [F.desc("n_plays"), "game"], "place").selectExpr(
+        "game", "place", f"{_page('(place + 1)')} AS page"
+    )
+    pages = _depths(served, length).selectExpr("*", f"explode(sequence(0, {_page('depth')})) page")
+    candidates = skew_join(pages, chart, "page").where("place < depth")
     unplayed = candidates.join(served, USER_AND_GAME, "left_anti")
     return top_k(unplayed, ["user_id"], ["place"], length).select("user_id", "rank", "game")
 
 
-def fill_lists(lists: DataFrame, fallback: DataFrame, length: int = 10) -> DataFrame:
-    """Fill short lists with the user's other games from ``fallback``, which get a null score."""
-    behind = fallback.withColumn("rank", F.col("rank") + length)
-    merged = (
-        lists.unionByName(behind, allowMissingColumns=True)
-        .repartition("user_id")
-        .groupBy(*USER_AND_GAME)
-        .agg(F.min("rank").alias("place"), F.max("score").alias("score"))
-    )
-    return top_k(merged, ["user_id"], ["place"], length).select("user_id", "rank", "game", "score")
-
-
 def explain_recommendations(lists: DataFrame, liked: DataFrame, neighbors: DataFrame) -> DataFrame:
     """For each recommendation, the liked game that gave its score and how many point to it."""
     seeds = liked.select("user_id", F.col("game").alias("neighbor"))

@@ -1,44 +1,40 @@
 """Reports on what is wrong with the inputs, to read before training on them."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import finite_number
 from nextpick.operators.catalog import distinct_catalog
-from nextpick.operators.ratings import PLAY, PURCHASE, require
+from nextpick.operators.filters import PLAY, PURCHASE, USER_AND_GAME, require
 
 
 def log_problems(raw_log: DataFrame) -> DataFrame:
     """One row per kind of problem, with the number of rows that have it, from one scan."""
-    user, game, behavior, hours = map(F.col, ("user_id", "game", "behavior", "hours"))
-    copies = F.col("count")
     affected = {
-        "no_user": F.when(user.isNull(), copies),
-        "no_game": F.when(game.isNull(), copies),
-        "no_hours": F.when(hours.isNull(), copies),
-        "bad_hours": F.when(hours.isNotNull() & F.col("number").isNull(), copies),
-        "negative_hours": F.when(F.col("number") < 0, copies),
-        "other_behavior": F.when(behavior.isNull() | ~behavior.isin(PLAY, PURCHASE), copies),
-        "repeated_row": copies - 1,
+        "no_user": "if(user_id IS NULL, copies, 0)",
+        "no_game": "if(game IS NULL, copies, 0)",
+        "no_hours": "if(hours IS NULL, copies, 0)",
+        "bad_hours": "if(hours IS NOT NULL AND number IS NULL, copies, 0)",
+        "negative_hours": "if(number < 0, copies, 0)",
+        "other_behavior": f"if(behavior IN ('{PLAY}', '{PURCHASE}'), 0, copies)",
+        "repeated_row": "copies - 1",
     }
-    plays = F.when((behavior == PLAY) & user.isNotNull() & game.isNotNull(), copies)
-    per_user_and_game = (
+    is_play = F.expr(f"behavior = '{PLAY}' AND user_id IS NOT NULL AND game IS NOT NULL")
+    # Only plays need a second grouping. All other rows fall into one group inside their task.
+    per_play = (
         raw_log.groupBy(*raw_log.columns)
-        .count()
-        .withColumn("number", finite_number(hours.cast("string")))
-        .groupBy(user, game)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("number", finite_number(F.col("hours").cast("string")))
+        .groupBy(*(F.when(is_play, F.col(name)) for name in USER_AND_GAME))
         .agg(
-            *(F.sum(rows).alias(problem) for problem, rows in affected.items()),
-            (F.sum(plays) - 1).alias("repeated_play"),
-            F.sum(copies).alias("total_rows"),
+            *(F.expr(f"sum({rows}) AS {problem}") for problem, rows in affected.items()),
+            (F.sum(F.when(is_play, F.col("copies"))) - 1).alias("repeated_play"),
+            F.sum("copies").alias("total_rows"),
         )
     )
     problems = [*affected, "repeated_play"]
-    totals = per_user_and_game.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*problems, "total_rows"])
+    totals = per_play.selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in [*problems, "total_rows"])
     )
     report = totals.unpivot("total_rows", problems, "problem", "n_rows")
     return report.select("problem", "n_rows", "total_rows")
@@ -46,23 +42,19 @@ def log_problems(raw_log: DataFrame) -> DataFrame:
 
 def _null_mask(columns: list[str]) -> Column:
     """Bit i is set if column i is null."""
-    bits = (F.col(name).isNull().cast("bigint") * (1 << i) for i, name in enumerate(columns))
-    return reduce(add, bits).alias("nulls")
+    bits = (f"if(`{name}` IS NULL, {1 << i}, 0)" for i, name in enumerate(columns))
+    return F.expr(" | ".join(bits)).alias("missing")
 
 
 def missing_fields(catalog: DataFrame) -> DataFrame:
     """Per column, the distinct rows that lack it, and those that lack nothing else."""
-    nulls = F.col("nulls")
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(nulls.bitwiseAND(1 << i) != 0).alias("n_missing"),
-            F.count_if(nulls == 1 << i).alias("n_only_missing"),
-        )
+    per_column = ", ".join(
+        f"struct('{name}' AS column_name, count_if(missing & {1 << i} > 0) AS n_missing, "
+        f"count_if(missing = {1 << i}) AS n_only_missing)"
         for i, name in enumerate(catalog.columns)
-    ]
+    )
     masks = distinct_catalog(catalog, _null_mask(catalog.columns))
-    return masks.agg(F.array(*per_column).alias("report")).select(F.inline("report"))
+    return masks.selectExpr(f"array({per_column}) AS report").select(F.inline("report"))
 
 
 def title_matches(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -71,7 +63,7 @@ def title_matches(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = (
         distinct_catalog(require(catalog, "title"), "title", _null_mask(catalog.columns))
         .groupBy("title")
-        .agg(F.count("*").alias("n_catalog"), F.count_if(F.col("nulls") == 0).alias("n_movies"))
+        .agg(F.count("*").alias("n_catalog"), F.count_if(F.col("missing") == 0).alias("n_movies"))
     )
     status = (
         F.when(F.col("n_catalog") == 0, "unknown")

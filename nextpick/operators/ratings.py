@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import comparable, hash_fraction
+from nextpick.operators.filters import filter_behavior, require
 from nextpick.operators.ranking import number_within
 from nextpick.operators.skew import skew_join
 from nextpick.settings import SplitSettings
@@ -15,28 +16,9 @@ MEAN_RATING = 3.0
 MAX_RATING = 5.0
 LIKED_RATING = 4.0
 
-PLAY = "play"
-PURCHASE = "purchase"
-
 MeanOver = Literal["all", "play"]
 
 
-def require(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-
-
-def filter_behavior(log: DataFrame, behavior: str = PLAY) -> DataFrame:
-    """The rows of exactly this behavior: "Play" and " play" are not "play"."""
-    return log.where(F.col("behavior") == behavior)
-
-
-def complete_plays(log: DataFrame) -> DataFrame:
-    """``user_id``, ``game`` and ``hours`` of the play rows that have all three."""
-    columns = ("user_id", "game", "hours")
-    return require(filter_behavior(log), *columns).select(*columns)
-
-
 def user_means(rows: DataFrame) -> DataFrame:
     """Each user's ``mean_hours``, ignoring null hours."""
     return rows.groupBy("user_id").agg(F.avg("hours").alias("mean_hours"))
@@ -90,13 +72,6 @@ def liked_items(cells: DataFrame, min_rating: float = LIKED_RATING) -> DataFrame
     return cells.where(is_liked("rating", min_rating)).select("user_id", "game", "rating")
 
 
-def user_history(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    """The rows of the given users, or everyone's."""
-    if users is None:
-        return rows
-    return skew_join(rows, users.select("user_id"), "user_id", "left_semi")
-
-
 def mark_held_out(ratings: DataFrame, split: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``held_out``, true for a random share of the ratings.
 

@@ -13,7 +13,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.numbers import comparable, hash_bucket, hash_fraction
+from nextpick.functions.numbers import comparable, hash_fraction
+from nextpick.functions.vectors import clipped_cosine
+from nextpick.operators.filters import USER_AND_GAME, user_history
 from nextpick.operators.game_keys import game_key, game_names
 from nextpick.operators.ranking import by_score, top_k, with_position
 from nextpick.operators.ratings import MAX_RATING
@@ -29,21 +31,19 @@ _PRODUCTS_PER_TASK = 200_000_000
 _CANCELLATION = 1e-9
 
 
-def products(x: Column, y: Column) -> list[Column]:
-    """The four sums, as aggregates over pairs of cells."""
+def products() -> list[Column]:
+    """The four sums, as aggregates over pairs of cells ``x`` and ``y``."""
     return [
-        F.sum(x["n"] * y["n"]).alias("support"),
-        F.sum(x["total"] * y["total"]).alias("xy"),
-        F.sum(x["squares"] * y["n"]).alias("xx"),
-        F.sum(x["n"] * y["squares"]).alias("yy"),
+        F.expr("sum(x.n * y.n) AS support"),
+        F.expr("sum(x.total * y.total) AS xy"),
+        F.expr("sum(x.squares * y.n) AS xx"),
+        F.expr("sum(x.n * y.squares) AS yy"),
     ]
 
 
 def cosine() -> Column:
     """The score of a row of sums; 0 where it is undefined."""
-    ratio = F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy")))
-    defined = F.coalesce(F.nanvl(ratio, F.lit(0.0)), F.lit(0.0))
-    return F.greatest(F.least(defined, F.lit(1.0)), F.lit(-1.0))
+    return clipped_cosine(F.expr("coalesce(nanvl(try_divide(xy, sqrt(xx * yy)), 0), 0)"))
 
 
 def is_strong(thresholds: Thresholds) -> Column:
@@ -59,26 +59,23 @@ def item_similarity(
     ``game_a`` sorts before ``game_b``. With ``involving``, only the pairs that have one of those
     games are computed.
     """
-    first, second = F.col("first"), F.col("second")
     sums = (
-        _co_rated_pairs(library_tiles(cells, support_above, involving))
-        .groupBy(first["game_key"].alias("key_x"), second["game_key"].alias("key_y"))
-        .agg(*products(first, second))
+        co_rated_pairs(library_tiles(cells, support_above, involving))
+        .groupBy(F.expr("x.game_key AS key_x"), F.expr("y.game_key AS key_y"))
+        .agg(*products())
         .where(F.col("support") > support_above)
         .withColumn("score", cosine())
     )
     names = game_names(cells)
-    named = skew_join(sums, names.toDF("key_x", "x"), "key_x")
-    named = skew_join(named, names.toDF("key_y", "y"), "key_y")
-    in_order = F.col("x") < F.col("y")
-    return named.select(
-        F.least("x", "y").alias("game_a"),
-        F.greatest("x", "y").alias("game_b"),
+    named = skew_join(sums, names.toDF("key_x", "game_x"), "key_x")
+    return skew_join(named, names.toDF("key_y", "game_y"), "key_y").selectExpr(
+        "least(game_x, game_y) AS game_a",
+        "greatest(game_x, game_y) AS game_b",
         "score",
         "support",
         "xy",
-        F.when(in_order, F.col("xx")).otherwise(F.col("yy")).alias("xx"),
-        F.when(in_order, F.col("yy")).otherwise(F.col("xx")).alias("yy"),
+        "if(game_x < game_y, xx, yy) AS xx",
+        "if(game_x < game_y, yy, xx) AS yy",
     )
 
 
@@ -90,64 +87,81 @@ def library_tiles(
     An ordinary library is one tile. A large one is cut into parts, and each combination of two
     parts is a tile that may land on any task. Tasks are sized by products, not by bytes.
     """
-    spark = cells.sparkSession
-    side = TILE_GAMES.of(spark)
-    libraries = cells.groupBy("user_id").agg(F.count("*").alias("size"), F.max("n").alias("max_n"))
-    largest, work = libraries.agg(F.max("size"), F.sum(F.pow("size", 2))).first()
-
-    if (largest or 0) <= side:
-        entries = cells.withColumn("parts", F.lit(1))
-    else:
-        entries = _without_hopeless_games(skew_join(cells, libraries, "user_id"), support_above)
-        entries = entries.withColumn("parts", F.ceil(F.col("size") / side))
+    entries, work = _with_parts(cells, support_above)
     if involving is None:
         entries = entries.withColumn("wanted", F.lit(True))
     else:
         wanted = involving.select("game").distinct().withColumn("wanted", F.lit(True))
         entries = skew_join(entries, wanted, "game", "left").fillna({"wanted": False})
 
-    # An entry of part p joins the tiles in row p and the other tiles in column p.
-    parts, step = F.col("parts"), F.col("step")
-    part = hash_bucket(parts, "game")
-    entry = F.col("entry")
-    placed = entries.withColumn("step", F.explode(F.sequence(1 - parts, parts - 1))).select(
-        "user_id",
-        ((part - F.least(step, F.lit(0))) % parts).alias("row"),
-        ((part + F.greatest(step, F.lit(0))) % parts).alias("column"),
-        step,
-        F.struct(game_key(), "n", "total", "squares", "wanted").alias("entry"),
-    )
-    is_first, is_second = (step >= 0) & entry["wanted"], step <= 0
-    tile = ("user_id", "row", "column")
+    # A cell of part p is an x in the tiles of row p, and a y in the tiles of column p.
+    tile = ("user_id", "tile_row", "tile_column")
     return (
-        placed.where(is_first | is_second)
-        .repartition(task_count(spark, work or 0, _PRODUCTS_PER_TASK), *tile)
+        entries.select("*", game_key())
+        .selectExpr("*", "pmod(game_key, parts) AS p", "explode(sequence(1 - parts, parts - 1)) d")
+        .selectExpr(
+            "user_id",
+            "(p - least(d, 0)) % parts AS tile_row",
+            "(p + greatest(d, 0)) % parts AS tile_column",
+            "d >= 0 AND wanted AS is_x",
+            "d <= 0 AS is_y",
+            "struct(game_key, n, total, squares, wanted) AS cell",
+        )
+        .where("is_x OR is_y")
+        .repartition(task_count(cells.sparkSession, work, _PRODUCTS_PER_TASK), *tile)
         .groupBy(*tile)
         .agg(
-            F.collect_list(F.when(is_first, entry)).alias("firsts"),
-            F.collect_list(F.when(is_second, entry)).alias("seconds"),
+            F.expr("collect_list(if(is_x, cell, NULL)) AS xs"),
+            F.expr("collect_list(if(is_y, cell, NULL)) AS ys"),
         )
     )
 
 
-def _without_hopeless_games(entries: DataFrame, support_above: int) -> DataFrame:
-    """Drop the games that cannot reach the support even if all their raters share another game.
-
-    These are the long tail that makes up most of a huge library.
+def _with_parts(cells: DataFrame, support_above: int) -> tuple[DataFrame, float]:
+    """The cells with the number of ``parts`` of their library, and the products they will make."""
+    side = TILE_GAMES.of(cells.sparkSession)
+    sizes = cells.groupBy("user_id").count()
+    n_large, work = sizes.selectExpr(
+        f"count_if(count > {side})", f"coalesce(sum(if(count > {side}, 0, pow(count, 2))), 0)"
+    ).first()
+    if n_large == 0:
+        return cells.withColumn("parts", F.lit(1)), work
+
+    collectors = materialize(sizes.where(F.col("count") > side))
+    ordinary = skew_join(cells, collectors, "user_id", "left_anti").withColumn("parts", F.lit(1))
+    large = user_history(cells, collectors)
+    if support_above > 0:
+        large = skew_join(large, _games_within_reach(cells, support_above), "game", "left_semi")
+    large = materialize(large.repartition(task_count(cells.sparkSession), *USER_AND_GAME))
+    sizes = large.groupBy("user_id").count()
+    work += sizes.selectExpr("coalesce(sum(pow(count, 2)), 0)").first()[0]
+    parts = sizes.selectExpr("user_id", f"ceil(count / {side}) AS parts")
+    return ordinary.unionByName(skew_join(large, parts, "user_id")), work
+
+
+def _games_within_reach(cells: DataFrame, support_above: int) -> DataFrame:
+    """The games that would exceed the support if all their raters shared one other game.
+
+    The rest are the long tail that makes up most of a huge library, and needn't be paired.
     """
-    if support_above < 1:
-        return entries
-    reach = entries.groupBy("game").agg(F.sum(F.col("n") * F.col("max_n")).alias("reach"))
-    return skew_join(entries, reach.where(F.col("reach") > support_above), "game", "left_semi")
+    repeats = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("max_n"))
+    return (
+        skew_join(cells, materialize(repeats), "user_id", "left")
+        .groupBy("game")
+        .agg(F.expr("sum(n * coalesce(max_n, 1)) AS reach"))
+        .where(F.col("reach") > support_above)
+    )
 
 
-def _co_rated_pairs(tiles: DataFrame) -> DataFrame:
-    """Each pair of a tile once. They flow straight into the partial sums, never to a shuffle."""
-    first, second = F.col("first"), F.col("second")
+def co_rated_pairs(tiles: DataFrame) -> DataFrame:
+    """The cells ``x`` and ``y`` of each pair, once.
+
+    They are meant to flow straight into partial sums, and never to reach a shuffle.
+    """
     return (
-        tiles.select(F.explode("firsts").alias("first"), "seconds")
-        .select(first, F.explode("seconds").alias("second"))
-        .where((first["game_key"] < second["game_key"]) | ~second["wanted"])
+        tiles.selectExpr("explode(xs) AS x", "ys")
+        .selectExpr("x", "explode(ys) AS y")
+        .where("x.game_key < y.game_key OR NOT y.wanted")
     )
 
 
@@ -161,11 +175,9 @@ def strong_pairs(
 
 def item_neighbors(pairs: DataFrame) -> DataFrame:
     """Each pair in both directions, as ``game`` and ``neighbor``."""
-    directions = [
-        F.struct(F.col(one).alias("game"), F.col(other).alias("neighbor"))
-        for one, other in (PAIR, reversed(PAIR))
-    ]
-    return pairs.select(F.inline(F.array(*directions)), *pairs.drop(*PAIR).columns)
+    forward = "struct(game_a AS game, game_b AS neighbor)"
+    backward = "struct(game_b AS game, game_a AS neighbor)"
+    return pairs.selectExpr(f"inline(array({forward}, {backward}))", "*").drop(*PAIR)
 
 
 def similar_items(pairs: DataFrame, length: int = 10, games: DataFrame | None = None) -> DataFrame:
@@ -191,16 +203,12 @@ def threshold_sweep(
         .groupBy("game")
         .agg(F.array(*degrees).alias("degrees"))
     )
-    report = [
-        F.struct(
-            F.lit(percent).alias("percent_above"),
-            F.lit(support).alias("support_above"),
-            F.floor(F.coalesce(F.sum(F.get("degrees", i)), F.lit(0)) / 2).alias("n_pairs"),
-            F.count_if(F.get("degrees", i) > 0).alias("n_games"),
-        )
+    report = ", ".join(
+        f"struct({percent:d} AS percent_above, {support:d} AS support_above, "
+        f"coalesce(sum(degrees[{i}]), 0) div 2 AS n_pairs, count_if(degrees[{i}] > 0) AS n_games)"
         for i, (percent, support) in enumerate(grid)
-    ]
-    return per_game.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    )
+    return per_game.selectExpr(f"array({report}) AS report").select(F.inline("report"))
 
 
 def estimated_similarity(
@@ -222,7 +230,8 @@ def estimated_similarity(
 
     popular = with_position(popular, [F.desc("raters"), "game"], "place").select("game", "place")
     sample = _sample_users(skew_join(cells, popular, "game", "left_semi"), user_share, seed)
-    estimates = materialize(item_similarity(materialize(sample), math.ceil(needed)).select(*columns))
+    well_sampled = item_similarity(materialize(sample), math.ceil(needed))
+    estimates = materialize(well_sampled.select(*columns))
     settled = materialize(_linked_to_all_before(popular, estimates))
     for side in PAIR:
         estimates = skew_join(estimates, settled.toDF(side), side, "left_semi")
@@ -260,6 +269,7 @@ def updated_sums(
     A pair that lost all its raters has support 0. ``all_cells``, everyone's after the change, is
     read only for the rare pair where taking the old ratings out cancels nearly all its digits.
     """
+
     def tagged(pairs: DataFrame, tag: str) -> DataFrame:
         return pairs.select(*PAIR, F.struct(*SUMS).alias(tag))
 

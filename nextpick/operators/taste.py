@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.numbers import hash_bucket, is_finite
 from nextpick.kernels.forest import predict_per_viewer
 from nextpick.operators.blocks import match_all, size_in_bytes
-from nextpick.operators.ratings import require
+from nextpick.operators.filters import require
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import FOREST_EXAMPLES, map_concurrently, materialize, task_count
 from nextpick.settings import ForestSettings

@@ -71,15 +71,15 @@ def embed_items(texts: DataFrame, word_vectors: DataFrame, dimensions: int) -> D
     them distinct first.
     """
     keys = texts.drop("tokens").columns
-    known = word_vectors.where(is_vector(F.col("embedding"), dimensions)).select("word", "embedding")
+    known = word_vectors.where(is_vector(F.col("embedding"), dimensions))
     tokens = texts.select(*keys, F.posexplode_outer("tokens").alias("place", "word"))
     copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)
     means = [
-        F.coalesce(F.try_divide(F.sum(F.get("embedding", i)), F.count("word")), F.lit(0.0))
+        F.expr(f"coalesce(try_divide(sum(get(embedding, {i})), count(word)), 0)")
         for i in range(dimensions)
     ]
     return (
-        skew_join(tokens, known, "word", "left")
+        skew_join(tokens, known.select("word", "embedding"), "word", "left")
         .groupBy(*keys)
         .agg(
             (F.count("word") / copies).cast("int").alias("n_tokens"),

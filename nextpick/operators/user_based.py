@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.item_based import USER_AND_GAME, merge_candidates
+from nextpick.operators.filters import USER_AND_GAME, user_history
+from nextpick.operators.item_based import merge_candidates
+from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import by_score, top_k
-from nextpick.operators.ratings import liked_items, user_history
+from nextpick.operators.ratings import liked_items
 from nextpick.operators.similarity import cosine, is_strong, products
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
@@ -26,7 +28,7 @@ def similar_users(
         skew_join(everyone, requested, "game")
         .where(F.col("user_id") != F.col("neighbor_id"))
         .groupBy("user_id", "neighbor_id")
-        .agg(*products(F.col("x"), F.col("y")))
+        .agg(*products())
         .withColumn("score", cosine())
         .where(is_strong(thresholds))
     )
@@ -40,5 +42,4 @@ def recommend_user_based(cells: DataFrame, neighbors: DataFrame, length: int = 1
     their_likes = liked_items(cells).select(F.col("user_id").alias("neighbor_id"), "game")
     candidates = merge_candidates(skew_join(their_likes, neighbors, "neighbor_id"))
     unrated = candidates.join(user_history(cells, neighbors), USER_AND_GAME, "left_anti")
-    best = top_k(unrated, ["user_id"], by_score("game"), length)
-    return best.select("user_id", "rank", "game", "score")
+    return top_k(unrated, ["user_id"], by_score("game"), length).select(*LIST_COLUMNS)

@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from nextpick.functions.numbers import COMPARED_DECIMALS, hash_bucket, hash_fraction
+from nextpick.functions.vectors import clipped_cosine
 from nextpick.kernels import scores
 from nextpick.kernels.batches import to_matrix
 from nextpick.kernels.cells import CellTree
 from nextpick.operators.blocks import collect_batch, match_all, match_within, size_in_bytes
 from nextpick.operators.ranking import by_score, top_k
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import BROADCAST_BYTES, GROUP_ROWS, map_concurrently, materialize, task_count
+from nextpick.runtime import BROADCAST_BYTES, map_concurrently, materialize, task_count
 
 _SAMPLE_PER_CELL = 32
 _MAX_TREE_LEVELS = 15
 _VECTORS_PER_CELL = 400
 _PILOTS_PER_CELL = 250
 _MAX_PILOTS = 2_000_000
+_SEARCHES_PER_TASK = 250_000
+_STRIPES_PER_TASK = 8
 
 
 def _labels(rows: DataFrame) -> list[str]:
@@ -114,11 +117,12 @@ def nearest_by_shortlist(
         nearest(placed.where(is_pilot), items, depth).groupBy("cell", *_labels(items)).count()
     )
     queries_in_cell = F.sum("count") / depth / share
+    tasks = task_count(spark, count, _SEARCHES_PER_TASK)
     trusted = (
         votes.groupBy("cell")
         .agg(
             (F.count_if(F.col("count") == 1) / F.sum("count")).alias("missed"),
-            F.ceil(queries_in_cell / GROUP_ROWS.of(spark)).alias("stripes"),
+            F.ceil(queries_in_cell * _STRIPES_PER_TASK * tasks / count).alias("stripes"),
         )
         .where(F.col("missed") <= max_missed)
     )
@@ -135,7 +139,7 @@ def nearest_by_shortlist(
         ["cell", "stripe"],
         partial(scores.best_of_held_items, depth, COMPARED_DECIMALS),
         _scored_schema(queries, items).add("rank", "integer"),
-        task_count(spark, count, GROUP_ROWS.default),
+        tasks,
     )
     uncovered = skew_join(placed, trusted, "cell", "left_anti").select(*queries.columns)
     return found.unionByName(nearest(materialize(uncovered), items, depth))
@@ -169,7 +173,7 @@ def nearest_neighbors(points: DataFrame, name: str, depth: int, reach: float = 1
         on=["cell"],
         matcher=partial(scores.best_in_cell, kept, COMPARED_DECIMALS),
         schema=schema,
-        tasks=task_count(points.sparkSession, count, GROUP_ROWS.default),
+        tasks=task_count(points.sparkSession, count, _SEARCHES_PER_TASK),
     )
     at_home = materialize(search(searches))
     unfinished = at_home.drop("found")
@@ -183,5 +187,6 @@ def nearest_neighbors(points: DataFrame, name: str, depth: int, reach: float = 1
     return (
         skew_join(points, lists, "vector")
         .select(name, F.posexplode(others).alias("place", "other"))
-        .select(name, "other.neighbor", "other.score", (F.col("place") + 1).alias("rank"))
+        .select(name, (F.col("place") + 1).alias("rank"), "other.neighbor", "other.score")
+        .withColumn("score", clipped_cosine(F.col("score")))
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.text import joined_text
 from nextpick.operators import catalog, text
-from nextpick.operators.ratings import complete_plays, known_ratings, rating_cells
+from nextpick.operators.filters import complete_plays
+from nextpick.operators.ratings import known_ratings, rating_cells
+from nextpick.operators.similarity import item_neighbors, strong_pairs
 from nextpick.runtime import materialize
-from nextpick.settings import WordVectorSettings
+from nextpick.settings import Thresholds, WordVectorSettings
 from nextpick.sources.tables import (
     Source,
     read_catalog,
@@ -27,6 +29,13 @@ def read_cells(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(rating_cells(ratings))
 
 
+def stored_neighbors(
+    cells: DataFrame, thresholds: Thresholds, involving: DataFrame | None = None
+) -> DataFrame:
+    """The strong pairs in both directions, computed once."""
+    return item_neighbors(materialize(strong_pairs(cells, thresholds, involving)))
+
+
 def read_played(spark: SparkSession, source: Source) -> DataFrame:
     """``n_plays`` per user and game, also for users whose hours yield no ratings."""
     plays = complete_plays(read_interactions(spark, source))

@@ -10,7 +10,7 @@ from nextpick.sources.files import CATALOG_COLUMNS
 def finite_number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 def is_vector(values: str, size: int) -> str:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from nextpick.operators import evaluation
 from nextpick.operators.factorization import fit_als
 from nextpick.operators.factors import top_unplayed
+from nextpick.operators.filters import complete_plays, user_history
 from nextpick.operators.item_based import recommend_item_based, recommend_popular
-from nextpick.operators.ratings import complete_plays, known_ratings, liked_items, user_history
-from nextpick.operators.similarity import item_neighbors, strong_pairs
-from nextpick.plans.common import read_cells, read_played
+from nextpick.operators.lists import blend_lists, stack
+from nextpick.operators.ratings import known_ratings, liked_items
+from nextpick.plans.common import read_cells, read_played, stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import AlsSettings, Thresholds
 from nextpick.sources.store import Output, publish_table
@@ -28,18 +29,21 @@ def item_based_hit_rate(
     cells = read_cells(spark, source)
     started = materialize(evaluation.newly_started(read_feed(spark, source), cells))
     liked = user_history(liked_items(cells), started.select("user_id").distinct())
-    neighbors = item_neighbors(strong_pairs(cells, thresholds))
-    lists = recommend_item_based(liked, neighbors, liked, max(cutoffs))
+    lists = recommend_item_based(liked, stored_neighbors(cells, thresholds), max(cutoffs))
     return evaluation.hit_rates(lists, started, cutoffs)
 
 
 def _item_based_lists(
-    spark: SparkSession, source: Source, played: DataFrame, thresholds: Thresholds, length: int
+    spark: SparkSession,
+    source: Source,
+    thresholds: Thresholds,
+    length: int,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """Unplayed neighbors for the users in ``played``, from everyone's ratings."""
+    """Unplayed neighbors for the given users, or for all, from everyone's ratings."""
     cells = read_cells(spark, source)
-    neighbors = item_neighbors(strong_pairs(cells, thresholds))
-    return recommend_item_based(liked_items(cells), neighbors, played, length)
+    neighbors = stored_neighbors(cells, thresholds)
+    return recommend_item_based(user_history(cells, users), neighbors, length)
 
 
 def compare_game_recommenders(
@@ -63,8 +67,8 @@ def compare_game_recommenders(
     n_games = played.select("game").distinct().count()
     ratings, plays = known_ratings(log, mean_over="play"), complete_plays(log)
     recommenders = {
-        "popularity": lambda: recommend_popular(played, length, users),
-        "item_based": lambda: _item_based_lists(spark, source, served, thresholds, length),
+        "popularity": lambda: recommend_popular(played, served, length),
+        "item_based": lambda: _item_based_lists(spark, source, thresholds, length, users),
         "als_explicit": lambda: top_unplayed(fit_als(ratings, "explicit", als), served, length),
         "als_implicit": lambda: top_unplayed(fit_als(plays, "implicit", als), served, length),
     }
@@ -73,7 +77,7 @@ def compare_game_recommenders(
         return materialize(evaluation.list_quality(recommenders[name](), started, length, n_games))
 
     results = map_concurrently(spark, measure, recommenders)
-    return evaluation.stack(dict(zip(recommenders, results)), "recommender")
+    return stack(dict(zip(recommenders, results)), "recommender")
 
 
 def blend_game_recommenders(
@@ -94,9 +98,9 @@ def blend_game_recommenders(
     played = read_played(spark, source)
     plays = complete_plays(read_interactions(spark, source))
     recommenders = {
-        "item_based": lambda: _item_based_lists(spark, source, played, thresholds, input_length),
+        "item_based": lambda: _item_based_lists(spark, source, thresholds, input_length),
         "factor": lambda: top_unplayed(fit_als(plays, "implicit", als), played, input_length),
     }
     lists = map_concurrently(spark, lambda name: materialize(recommenders[name]()), recommenders)
-    blended = evaluation.blend_lists(dict(zip(recommenders, lists)), length)
+    blended = blend_lists(dict(zip(recommenders, lists)), length)
     return publish_table(blended, output, "recommendations")

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators import factors, profiles
-from nextpick.operators.evaluation import holdout_errors, stack
+from nextpick.operators.evaluation import holdout_errors
 from nextpick.operators.factorization import LABELS, fit_als
-from nextpick.operators.ratings import complete_plays, known_ratings, mark_held_out, user_history
+from nextpick.operators.filters import complete_plays, user_history
+from nextpick.operators.lists import exclude_played, stack
+from nextpick.operators.ratings import known_ratings, mark_held_out
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import AlsSettings, Feedback, SplitSettings
@@ -60,7 +62,7 @@ def recommend_games_als(
     history = user_history(ratings, targets)
     top = factors.top_n_for_users(model, length, targets, rounded=False)
     tables = {
-        "recommendations": factors.exclude_played(top, history).select(
+        "recommendations": exclude_played(top, history).select(
             "user_id", "game", "score", "rank"
         ),
         "top_games": profiles.top_items(complete_plays(read_interactions(spark, source))),

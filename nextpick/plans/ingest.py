@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextpick.operators import quality
 from nextpick.operators.catalog import drop_incomplete
 from nextpick.operators.dictionary import index_items, item_dictionary
-from nextpick.operators.ratings import filter_behavior
+from nextpick.operators.filters import filter_behavior
 from nextpick.sources.files import (
     CATALOG_LAYOUT,
     LOG_LAYOUT,
@@ -40,7 +40,8 @@ def ingest_play_log_files(
     spark: SparkSession, source: Source, output: Output = None, *, files: str | None = None
 ) -> DataFrame:
     """Load play-log lines from the inbox, or from ``files``, flagging malformed ones."""
-    return publish_table(_parsed(spark, source, LOG_LAYOUT, files).drop("zeros"), output, "play_log")
+    rows = _parsed(spark, source, LOG_LAYOUT, files).drop("zeros")
+    return publish_table(rows, output, "play_log")
 
 
 def ingest_catalog_files(

@@ -31,8 +31,10 @@ typed AS (
 
 INGEST_PLAY_LOG_FILES = f"WITH {LOG_LINES} SELECT * EXCLUDE (file_name) FROM typed"
 
+_CATALOG_LINES = _lines("catalog", "\t")
+
 INGEST_CATALOG_FILES = f"""
-WITH {_lines("catalog", "\t")}
+WITH {_CATALOG_LINES}
 SELECT line_id, {", ".join(f"f[{i}] AS {name}" for i, name in enumerate(CATALOG_COLUMNS, 1))},
        NOT sound OR len(f) <> 22 AS malformed
 FROM lines WHERE line_no <> 1"""
@@ -65,8 +67,8 @@ problems(problem, n_rows) AS (
     UNION ALL SELECT 'negative_hours', count(*) FROM typed WHERE number < 0
     UNION ALL SELECT 'other_behavior', count(*) FROM typed
               WHERE behavior IS NULL OR behavior NOT IN ('play', 'purchase')
-    UNION ALL SELECT 'repeated_row', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM typed))
-              FROM typed
+    UNION ALL SELECT 'repeated_row', count(*)
+              FROM (FROM typed EXCEPT ALL SELECT DISTINCT * FROM typed)
     UNION ALL SELECT 'repeated_play', count(*) - count(DISTINCT (user_id, game)) FROM typed
               WHERE behavior = 'play' AND user_id IS NOT NULL AND game IS NOT NULL)
 SELECT *, (SELECT count(*) FROM play_log) AS total_rows FROM problems"""

@@ -60,7 +60,8 @@ def learn_word_vectors(
 ) -> DataFrame:
     """Learn word vectors from the descriptions, and publish them for later jobs to embed with."""
     corpus = materialize(read_tokenized_movies(spark, source).select("tokens"))
-    return publish_table(text.fit_word_vectors(corpus, words).word_vectors(), output, "word_vectors")
+    model = text.fit_word_vectors(corpus, words)
+    return publish_table(model.word_vectors(), output, "word_vectors")
 
 
 def learn_movie_vectors(
@@ -71,7 +72,7 @@ def learn_movie_vectors(
     words: WordVectorSettings = WordVectorSettings(),
 ) -> DataFrame:
     """Learn word vectors, and publish every movie's mean of them as a plain array."""
-    movies = materialize(read_tokenized_movies(spark, source).select("row_index", "title", "tokens"))
+    movies = materialize(read_tokenized_movies(spark, source).drop("movie_id", "text"))
     embedded = text.fit_word_vectors(movies, words).embed(movies)
     exported = embedded.select(
         "row_index", "title", F.size("tokens").alias("n_tokens"), F.col("vector").alias("embedding")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextpick.operators import content
 from nextpick.operators.catalog import drop_incomplete
-from nextpick.operators.ratings import require
+from nextpick.operators.filters import require
 from nextpick.operators.text import fit_word_vectors
 from nextpick.operators.vector_search import nearest_neighbors
 from nextpick.plans.common import (

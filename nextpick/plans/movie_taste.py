@@ -42,7 +42,8 @@ def recommend_movies_by_taste(
     """
     ratings = read_ratings(spark, source)
     texts = materialize(read_tokenized_movies(spark, source, text_columns))
-    movies = materialize(fit_word_vectors(texts, words).embed(texts).select("title", "text", "vector"))
+    embedded = fit_word_vectors(texts, words).embed(texts)
+    movies = materialize(embedded.select("title", "text", "vector"))
     model = taste.fit_taste_model(materialize(taste.counted_examples(movies, ratings)), forest)
     scored = (
         taste.predict_taste(model, taste.unseen_items(movies, ratings).distinct())
@@ -141,6 +142,6 @@ def taste_models_per_viewer(
     movies = materialize(read_movie_vectors(spark, source, dimensions))
     requested = read_targets(spark, source, "title", titles)
     targets = materialize(lookup_vectors(movies, requested))
-    seen = skew_join(ratings, requested, "title", "left_semi").select("viewer_id", "title").distinct()
+    seen = skew_join(ratings, requested, "title", "left_semi").select("viewer_id", "title")
     predicted = taste.predict_for_viewers(movies, ratings, targets, forest)
-    return predicted.join(seen, ["viewer_id", "title"], "left_anti")
+    return predicted.join(seen.distinct(), ["viewer_id", "title"], "left_anti")

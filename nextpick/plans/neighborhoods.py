@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from nextpick.operators import item_based, similarity, user_based
 from nextpick.operators.families import connected_families
-from nextpick.operators.ratings import liked_items, user_history
-from nextpick.plans.common import read_cells, read_played
+from nextpick.operators.filters import user_history
+from nextpick.operators.lists import fill_lists
+from nextpick.operators.ratings import liked_items
+from nextpick.operators.skew import skew_join
+from nextpick.plans.common import read_cells, read_played, stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
 from nextpick.sources.store import Output, publish_table
@@ -34,10 +37,8 @@ def recommend_games_item_based(
     By default a game that was played but not liked may be recommended, as a second chance.
     """
     cells = read_cells(spark, source)
-    liked = liked_items(cells)
-    neighbors = similarity.item_neighbors(similarity.strong_pairs(cells, thresholds))
-    excluded = {"liked": liked, "played": cells}[exclude]
-    lists = item_based.recommend_item_based(liked, neighbors, excluded, length)
+    owned = {"liked": liked_items(cells), "played": cells}[exclude]
+    lists = item_based.recommend_item_based(owned, stored_neighbors(cells, thresholds), length)
     return publish_table(lists, output, "recommendations")
 
 
@@ -57,8 +58,8 @@ def recommend_games_for_targets(
     cells = read_cells(spark, source)
     targets = read_targets(spark, source, "user_id", users)
     liked = materialize(user_history(liked_items(cells), targets))
-    neighbors = similarity.item_neighbors(similarity.strong_pairs(cells, thresholds, liked))
-    recommended = item_based.recommend_item_based(liked, neighbors, liked, length).select(
+    neighbors = stored_neighbors(cells, thresholds, involving=liked)
+    recommended = item_based.recommend_item_based(liked, neighbors, length).select(
         "user_id", "game", F.lit("recommended").alias("kind"), "score", "rank"
     )
     likes = liked.select("user_id", "game", F.lit("liked").alias("kind"))
@@ -72,9 +73,10 @@ def recommend_unplayed_games(
     cells, played = map_concurrently(
         spark, lambda read: read(spark, source), [read_cells, read_played]
     )
-    neighbors = similarity.item_neighbors(similarity.strong_pairs(cells, thresholds))
-    lists = item_based.recommend_item_based(liked_items(cells), neighbors, played, length)
-    return item_based.fill_lists(lists, item_based.recommend_popular(played, length), length)
+    neighbors = stored_neighbors(cells, thresholds)
+    lists = materialize(item_based.recommend_item_based(cells, neighbors, length))
+    short = skew_join(played, lists.where(F.col("rank") == length), "user_id", "left_anti")
+    return fill_lists(lists, item_based.recommend_popular(played, short, length), length)
 
 
 def explain_game_recommendations(
@@ -83,8 +85,8 @@ def explain_game_recommendations(
     """Name the liked game behind each item-based recommendation, and count all that point to it."""
     cells = read_cells(spark, source)
     liked = liked_items(cells)
-    neighbors = similarity.item_neighbors(materialize(similarity.strong_pairs(cells, thresholds)))
-    lists = item_based.recommend_item_based(liked, neighbors, liked, length)
+    neighbors = stored_neighbors(cells, thresholds)
+    lists = item_based.recommend_item_based(liked, neighbors, length)
     return item_based.explain_recommendations(lists, liked, neighbors)
 
 

@@ -21,7 +21,7 @@ SELECT * FROM (
     UNION ALL SELECT user_id, game, 'liked', NULL, NULL FROM liked)
 WHERE user_id IN (SELECT user_id FROM lookup_targets)"""
 
-_NEIGHBORS_THEN_POPULAR = "round(score, 6) DESC NULLS LAST, if(score IS NULL, n_plays, 0) DESC, game"
+_SIMILAR_THEN_POPULAR = "round(score, 6) DESC NULLS LAST, if(score IS NULL, n_plays, 0) DESC, game"
 
 RECOMMEND_UNPLAYED_GAMES = f"""
 WITH {ITEM_BASED}, {PLAYS},
@@ -29,7 +29,7 @@ offers AS (
     FROM (SELECT DISTINCT user_id FROM plays),
          (SELECT game, count(*) AS n_plays FROM plays GROUP BY game)),
 scores AS (SELECT user_id, game, max(score) AS score FROM reasons GROUP BY ALL)
-SELECT user_id, {ranked("user_id", _NEIGHBORS_THEN_POPULAR)} AS rank, game, score
+SELECT user_id, {ranked("user_id", _SIMILAR_THEN_POPULAR)} AS rank, game, score
 FROM offers ANTI JOIN plays USING (user_id, game) LEFT JOIN scores USING (user_id, game)
 QUALIFY rank <= 10"""
 
@@ -56,7 +56,8 @@ SELECT game AS game_a, neighbor AS game_b, score, support FROM pairs WHERE game
 
 SIMILARITY_THRESHOLD_SWEEP = f"""
 WITH {NEIGHBORS},
-grid AS (FROM (VALUES (50), (70), (90)) p(percent_above), (VALUES (1), (10), (100)) s(support_above))
+grid AS (
+    FROM (VALUES (50), (70), (90)) p(percent_above), (VALUES (1), (10), (100)) s(support_above))
 SELECT percent_above, support_above, count(*) FILTER (game < neighbor) AS n_pairs,
        count(DISTINCT game) AS n_games
 FROM grid LEFT JOIN pairs ON round(score, 6) > percent_above / 100 AND support > support_above
@@ -68,7 +69,8 @@ links AS (SELECT game, neighbor FROM pairs WHERE round(score, 6) > 0.9 AND suppo
 reached AS (
     SELECT game, game AS member FROM links
     UNION SELECT reached.game, neighbor FROM reached JOIN links ON member = links.game)
-SELECT game, min(member) AS family, count(DISTINCT member) AS family_size FROM reached GROUP BY game"""
+SELECT game, min(member) AS family, count(DISTINCT member) AS family_size
+FROM reached GROUP BY game"""
 
 _SIMILAR_USERS = f"""{LOG}, {RATINGS_OVER_ALL},
 user_pairs AS (

@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.operators import profiles
+from nextpick.operators.filters import complete_plays, filter_behavior, require, user_history
 from nextpick.operators.ratings import (
     LIKED_RATING,
-    complete_plays,
     derive_ratings,
-    filter_behavior,
     known_ratings,
     liked_items,
     rating_cells,
-    require,
-    user_history,
 )
 from nextpick.runtime import materialize
 from nextpick.sources.tables import Source, read_interactions, read_targets
@@ -65,8 +62,9 @@ def target_user_history(
     spark: SparkSession, source: Source, *, users: Sequence[int] | None = None
 ) -> DataFrame:
     """Show the requested users' plays, rated against their mean hours of play."""
-    log = user_history(read_interactions(spark, source), read_targets(spark, source, "user_id", users))
-    return require(derive_ratings(materialize(log), mean_over="play"), "hours").drop("mean_hours")
+    targets = read_targets(spark, source, "user_id", users)
+    log = materialize(user_history(read_interactions(spark, source), targets))
+    return require(derive_ratings(log, mean_over="play"), "hours").drop("mean_hours")
 
 
 def users_by_engagement(spark: SparkSession, source: Source) -> DataFrame:

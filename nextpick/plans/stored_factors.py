@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from nextpick.operators import factors
 from nextpick.operators.evaluation import rmse
 from nextpick.operators.factorization import fold_in_users
+from nextpick.operators.filters import filter_behavior, require
+from nextpick.operators.lists import exclude_played, flatten_recommendations, nest_recommendations
 from nextpick.operators.profiles import top_predicted_with_favorites
-from nextpick.operators.ratings import filter_behavior, known_ratings, require
+from nextpick.operators.ratings import known_ratings
 from nextpick.operators.skew import skew_join
 from nextpick.operators.taste import index_vector_features
 from nextpick.settings import AlsSettings, ForestSettings
@@ -68,8 +70,8 @@ def top_games_stored_factors(
 ) -> DataFrame:
     """Publish each user's highest-scoring games as one nested list, and return them as rows."""
     lists = factors.top_n_for_users(read_factor_model(spark, source, rank), length)
-    nested = publish_table(factors.nest_recommendations(lists), output, "top_games")
-    return factors.flatten_recommendations(nested)
+    nested = publish_table(nest_recommendations(lists), output, "top_games")
+    return flatten_recommendations(nested)
 
 
 def approx_top_games_stored_factors(
@@ -89,7 +91,7 @@ def recommend_games_stored_factors(
 ) -> DataFrame:
     """Recommend the unplayed games among each user's top scores. Owned games may be listed."""
     lists = factors.top_n_for_users(read_factor_model(spark, source, rank), length)
-    return factors.exclude_played(lists, filter_behavior(read_interactions(spark, source)))
+    return exclude_played(lists, filter_behavior(read_interactions(spark, source)))
 
 
 def similar_games_by_factors(

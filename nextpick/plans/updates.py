@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from nextpick.operators import similarity
 from nextpick.operators.dictionary import item_dictionary, new_dictionary_entries
 from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
-from nextpick.operators.ratings import known_ratings, rating_cells, user_history
+from nextpick.operators.filters import user_history
+from nextpick.operators.ratings import known_ratings, rating_cells
 from nextpick.operators.similarity import PAIR, SUMS
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
@@ -79,9 +80,8 @@ def refresh_game_similarity(
         touched = changes.select("user_id").distinct()
         with store.publish() as release:
             new_log = release.upsert("play_log", changes, LOG_KEY)
-            old, new = map_concurrently(
-                spark, lambda log: materialize(_cells(user_history(log, touched))), [old_log, new_log]
-            )
+            their_cells = [_cells(user_history(log, touched)) for log in (old_log, new_log)]
+            old, new = map_concurrently(spark, materialize, their_cells)
             sums = similarity.updated_sums(store.read("pair_sums"), old, new, _cells(new_log))
             gone = F.col("support") == 0
             release.upsert("pair_sums", sums.where(~gone), PAIR, removed=sums.where(gone))

@@ -9,9 +9,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextpick import filesystem
 
@@ -32,20 +35,35 @@ GROUP_ROWS = Limit("spark.nextpick.maxGroupRows", 250_000)
 TILE_GAMES = Limit("spark.nextpick.maxTileGames", 512)
 FOREST_EXAMPLES = Limit("spark.nextpick.maxForestExamples", 5_000)
 
+# Rows here are narrow and costly, so partitions are split at far fewer bytes than Spark's default.
 SKEW_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
+# Settings that only take effect when a session is created.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 partitions, Spark otherwise averages the sizes that would reveal a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+Value = TypeVar("Value")
+Result = TypeVar("Result")
+
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Set those of ``defaults`` that the session's owner has left unset."""
-    for setting, value in defaults.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of ``defaults`` that the session's owner has left unset, and name them."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    return unset
 
 
 def task_count(spark: SparkSession, work: float = 0, per_task: float = 1) -> int:
@@ -104,9 +122,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
-) -> list[R]:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Value], Result], inputs: Iterable[Value]
+) -> list[Result]:
     """Submit one Spark job per input at once, so that each fills the cores the others leave."""
     inputs = list(inputs)
     with ThreadPoolExecutor(max(len(inputs), 1)) as pool:

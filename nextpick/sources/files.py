@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.functions.delimited import field_text, has_broken_quotes, is_blank, split_fields
+from nextpick.functions.delimited import has_broken_quotes, is_blank, split_fields
 from nextpick.functions.numbers import finite_number, whole_number
 
 # The fields of a catalog line, in order.
@@ -25,6 +25,8 @@ CATALOG_COLUMNS = (
     "release_year",
 )
 
+# Unicode reserves this code point, so that it occurs in no text.
+_NO_SEPARATOR = chr(0xFFFF)
 _NUMBER_PARSERS = {"bigint": whole_number, "double": finite_number}
 
 
@@ -60,9 +62,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     where a number belongs. Works on streams too.
     """
     line = F.col("line_text")
-    texts = {
-        name: field_text(F.get("fields", position)) for position, name in enumerate(layout.fields)
-    }
+    texts = {name: F.expr(f"nullif(get(fields, {i}), '')") for i, name in enumerate(layout.fields)}
     numbers = {
         name: _NUMBER_PARSERS[kind](F.col(name))
         for name, kind in layout.fields.items()
@@ -91,7 +91,7 @@ def read_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """``file_name`` and ``line_text`` of a file or a folder of files, without their headers."""
     if layout.has_header:
         # Only the CSV reader skips a header per file. These options keep it from splitting lines.
-        lines = spark.read.csv(path, "line_text string", sep="￿", quote="", header=True)
+        lines = spark.read.csv(path, "line_text string", sep=_NO_SEPARATOR, quote="", header=True)
     else:
         lines = spark.read.text(path).withColumnRenamed("value", "line_text")
     return lines.select(F.col("_metadata.file_name").alias("file_name"), "line_text")

@@ -108,7 +108,7 @@ class Release:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once."""
-        stored = map_concurrently(self.store.spark, lambda table: self.write(*table), tables.items())
+        stored = map_concurrently(self.store.spark, lambda item: self.write(*item), tables.items())
         return dict(zip(tables, stored))
 
     def append(self, table: str, rows: DataFrame) -> None:

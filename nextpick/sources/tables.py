@@ -18,6 +18,16 @@ TEXT_LAYOUTS = {
     "movie_catalog": CATALOG_LAYOUT,
     "personal_ratings": RATINGS_LAYOUT,
 }
+# Declared, so that a stream can start before its first file arrives.
+_STREAM_SCHEMAS = {
+    "play_log": "user_id bigint, game string, behavior string, hours string",
+    "play_feed": (
+        "event_id bigint, user_id bigint, game string, behavior string, hours string, "
+        "reported_at timestamp"
+    ),
+    "inbox_lines": "file_name string, kind string, line_no int, line_text string",
+    "movie_catalog": ", ".join(f"{name} string" for name in CATALOG_LAYOUT.fields),
+}
 _TARGET_TYPES = {"user_id": "bigint", "game": "string", "title": "string"}
 
 
@@ -68,7 +78,7 @@ def stream_table(
 ) -> DataFrame:
     """A Parquet table as a stream of its present and future files."""
     path = _locations(source).path_of(table).rstrip("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(_STREAM_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a single file, but accepts a pattern that matches only that name.

@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.operators.factors import flatten_recommendations, nest_recommendations
 from nextpick.operators.feed import latest_events
-from nextpick.operators.item_based import USER_AND_GAME
+from nextpick.operators.filters import PLAY, USER_AND_GAME, filter_behavior, require, user_history
+from nextpick.operators.lists import flatten_recommendations, nest_recommendations
 from nextpick.operators.ranking import top_k
-from nextpick.operators.ratings import (
-    PLAY,
-    filter_behavior,
-    liked_items,
-    rating_of,
-    require,
-    user_history,
-)
+from nextpick.operators.ratings import liked_items, rating_of
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
 from nextpick.settings import StreamSettings

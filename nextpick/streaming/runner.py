@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nextpick.runtime import apply_defaults, materialize, scratch_scope
+from nextpick.runtime import apply_defaults, materialize, scratch_scope, task_count
 from nextpick.settings import StreamSettings
 from nextpick.sources.store import Release, Store
 
@@ -41,14 +42,13 @@ def run_stream(
                 with store.publish(batch_id + 1) as release:
                     apply_batch(rows, release)
 
-    apply_defaults(spark, STATE_DEFAULTS)
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    query = (
+    query = _start(
+        spark,
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(publish_batch)
-        .start()
+        .foreachBatch(publish_batch),
     )
     try:
         query.awaitTermination()
@@ -56,6 +56,17 @@ def run_stream(
         query.stop()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with the state defaults. The stream copies them, so the session needn't keep them."""
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    applied = apply_defaults(spark, STATE_DEFAULTS | one_store_per_core)
+    try:
+        return writer.start()
+    finally:
+        for setting in applied:
+            spark.conf.unset(setting)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 

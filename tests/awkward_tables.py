@@ -12,10 +12,11 @@ import pyarrow as pa
 from nextpick.sources.files import CATALOG_COLUMNS
 
 # The last two sort differently by code point than by UTF-16 unit.
-GAMES = [f"Game {n:02d}" for n in range(36)] + ["game 00", "Game 00 ", "", "～", "\U0001f3b2"]
+GAMES = [f"Game {n:02d}" for n in range(36)] + ["game 00", "Game 00 ", "", "\uff5e", "\U0001f3b2"]
 HOT_USER = 2**63 - 1
 HOT_TITLE = "Untitled"
 HOT_VIEWER = 7
+RATINGS_PER_VIEWER = {HOT_VIEWER: 60, 1: 0, 2: 1, 3: 2, 4: 9, 5: 25, None: 5}
 ODD_HOURS = [None, "", " ", "n/a", "4,5", "3 h", "NaN", "Infinity", "1e999", "1d", "0x1p3", "2\t"]
 ODD_NUMBERS = [" 4.5 ", "1.2E1", "+3", ".5", "7.", "-0.31", "-0.0", "0"]
 WORDS = [f"word{n}" for n in range(60)]
@@ -30,7 +31,9 @@ def build_tables() -> dict[str, pa.Table]:
     titles = [row["title"] for row in catalog]
     text = pa.string()
     return {
-        "play_log": _table(log, user_id=pa.int64(), game=text, behavior=text, hours=text, zeros=text),
+        "play_log": _table(
+            log, user_id=pa.int64(), game=text, behavior=text, hours=text, zeros=text
+        ),
         "play_feed": _table(
             _play_feed(dice, log),
             event_id=pa.int64(),
@@ -45,7 +48,7 @@ def build_tables() -> dict[str, pa.Table]:
         "viewer_ratings": _table(
             [
                 (viewer, *rating)
-                for viewer, count in {HOT_VIEWER: 60, 1: 0, 2: 1, 3: 2, 4: 9, 5: 25, None: 5}.items()
+                for viewer, count in RATINGS_PER_VIEWER.items()
                 for rating in _ratings(dice, titles, count)
             ],
             viewer_id=pa.int64(),
@@ -88,8 +91,10 @@ def _play_log(dice: random.Random) -> list[tuple]:
         library = {GAMES[0], *dice.sample(GAMES, dice.choice([0, 1, 3, 8, 14, 25]))}
         for game in sorted(library):
             rows.append((user, game, "purchase", "1.0"))
-            rows += [(user, game, "play", _hours(dice)) for _ in range(dice.choice([0, 1, 1, 1, 2]))]
-    rows += [(HOT_USER, dice.choice(GAMES[:12]), "play", _hours(dice)) for _ in range(len(rows) // 2)]
+            repeats = dice.choice([0, 1, 1, 1, 2])
+            rows += [(user, game, "play", _hours(dice)) for _ in range(repeats)]
+    for _ in range(len(rows) // 2):
+        rows.append((HOT_USER, dice.choice(GAMES[:12]), "play", _hours(dice)))
     rows += [(HOT_USER, f"Niche {n}", "play", "2.5") for n in range(8)]
     rows += [(3, f"Rare {n}", "play", "40") for n in range(8)]
     rows += [(4, GAMES[1], "play", "3.0")] * 40
@@ -125,7 +130,7 @@ def _play_feed(dice: random.Random, log: list[tuple]) -> list[tuple]:
 
 
 def _movie_catalog(dice: random.Random) -> list[dict]:
-    odd = ["", "  ", "The OF", " word9\tWORD10  word11, \n", "word9 word9", "ÉTÉ \x0b\f", "zzz"]
+    odd = ["", "  ", "The OF", " word9\tWORD10  word11, \n", "word9\xa0word9", "ÉTÉ \x0b\f", "zzz"]
     usual = [" ".join(dice.choices(WORDS + STOP_WORDS, k=dice.randint(1, 30))) for _ in range(70)]
     descriptions = [*usual, *odd, " ".join(WORDS * 40), *["word20 word21 pending"] * 45]
     rows = [
@@ -141,7 +146,8 @@ def _movie_catalog(dice: random.Random) -> list[dict]:
     ]
     rows[1]["title"] = 'It\'s "Quoted"'
     rows += [rows[0], rows[0], rows[2] | {"row_index": "copy"}, rows[3] | {"studio": "other"}]
-    rows += [rows[5] | {"cast_2": "xx", "cast_3": ""}, rows[6] | {"title": "Lost", "writer_4": None}]
+    rows += [rows[5] | {"cast_2": "xx", "cast_3": ""}]
+    rows += [rows[6] | {"title": "Lost", "writer_4": None}]
     rows += [rows[7] | {name: None} for name in CATALOG_COLUMNS] + [dict.fromkeys(rows[0])] * 2
     return rows
 
@@ -181,7 +187,7 @@ def _inbox_lines() -> list[tuple]:
     movie = [f"f{n}" for n in range(22)]
     quoted_tab = '"a\t\\"b\\""'
     files = {
-        "a.log": ["user_id,game,behavior,hours,zeros", "1,A,play,2.5,0", "1,A,play,2.5,0", "", " \t"],
+        "a.log": ["user_id,game,behavior,hours,zeros", *["1,A,play,2.5,0"] * 2, "", " \t"],
         "b.log": [
             ' 007 ,"A, \\"B\\" \\ C", play , 1e2 ,',
             '"8",A "B",play,"4,5",0',
@@ -203,7 +209,16 @@ def _inbox_lines() -> list[tuple]:
             "\t".join(movie[:5]),
             "\t".join([*movie, "extra"]),
         ],
-        "d.ratings": ["title,rating", '"A, B",4.5', " a , 1e30 ", "A,", ",3", "A", "A,4/5", "A,1,2"],
+        "d.ratings": [
+            "title,rating",
+            '"A, B",4.5',
+            " a , 1e30 ",
+            "A,",
+            ",3",
+            "A",
+            "A,4/5",
+            "A,1,2",
+        ],
     }
     lines = [
         (name, name.split(".")[1], number, text)

@@ -1,4 +1,4 @@
-"""The factor solvers against a dense NumPy version and against each other, and the training jobs."""
+"""The factor solvers against dense NumPy and against each other, and the training jobs."""
 
 import math
 
@@ -188,7 +188,8 @@ def test_tuning_marks_the_lowest_held_out_error(spark, awkward):
     trials = factor_training.tune_explicit_als(spark, awkward).toPandas().set_index("trial")
     grid = trials.sort_index()[["n_factors", "regularization"]].values.tolist()
     assert grid == [[10, 0.01], [10, 0.1], [100, 0.01], [100, 0.1]]
-    assert trials.train_rmse[1] < trials.train_rmse[2] and trials.train_rmse[3] < trials.train_rmse[4]
+    assert trials.train_rmse[1] < trials.train_rmse[2]
+    assert trials.train_rmse[3] < trials.train_rmse[4]
     assert list(trials.index[trials.is_best]) == [trials.test_rmse.idxmin()]
 
 
@@ -227,4 +228,5 @@ def test_blend_gives_every_player_a_full_list_of_unplayed_games(spark, awkward):
 
 @pytest.mark.parametrize("solver", ["sums", "mllib"])
 def test_an_empty_log_gives_empty_lists(spark, empty, solver):
-    assert factor_training.recommend_games_als(spark, empty, als=AlsSettings(solver=solver)).isEmpty()
+    lists = factor_training.recommend_games_als(spark, empty, als=AlsSettings(solver=solver))
+    assert lists.isEmpty()

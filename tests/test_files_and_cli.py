@@ -10,7 +10,7 @@ import pytest
 import nextpick
 from nextpick import cli
 from nextpick.sources.store import Store
-from nextpick.sources.tables import Locations, read_stop_words
+from nextpick.sources.tables import TEXT_LAYOUTS, Locations, read_stop_words
 from tests.support import assert_same_rows, records, run_sql, sql_of
 
 
@@ -23,13 +23,14 @@ def text_files(awkward, tmp_path_factory):
     """Three of the awkward tables, each as two delimited files, in ``--text`` form."""
 
     def quoted(value):
-        return "" if value is None else '"' + str(value).replace('"', '\\"').replace("\n", " ") + '"'
+        text = "" if value is None else str(value).replace('"', '\\"').replace("\n", " ")
+        return f'"{text}"'
 
     options = {}
-    for table, separator in {"play_log": ",", "movie_catalog": "\t", "personal_ratings": ","}.items():
+    for table, layout in TEXT_LAYOUTS.items():
         rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
-        lines = [separator.join(map(quoted, row.values())) for row in rows]
-        header = ["Any\tHeader"] if table == "movie_catalog" else []
+        lines = [layout.separator.join(map(quoted, row.values())) for row in rows]
+        header = ["Any\tHeader"] if layout.has_header else []
         folder = tmp_path_factory.mktemp(table)
         for half in (0, 1):
             (folder / f"{half}.txt").write_text("\n".join(header + lines[half::2]), "utf-8")
@@ -70,7 +71,8 @@ def test_thresholds_and_targets_are_options(spark, text_files):
 
 def test_factor_job_serves_only_the_named_users(spark, text_files, tmp_path):
     options = "--feedback explicit --als-rank 4 --als-iterations 2 --als-solver mllib --users 3 4"
-    run(spark, "recommend_games_als", text_files["play_log"], "--output", tmp_path, *options.split())
+    locations = text_files["play_log"], "--output", tmp_path
+    run(spark, "recommend_games_als", *locations, *options.split())
     for table in ("recommendations", "user_history"):
         assert set(Store(spark, tmp_path).read(table).toPandas().user_id) == {3, 4}
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from nextpick.functions.delimited import field_text, has_broken_quotes, split_fields
+from nextpick.functions.delimited import has_broken_quotes, split_fields
 from nextpick.functions.numbers import finite_number, whole_number
 from nextpick.functions.text import fingerprint, joined_text, split_tokens
 from nextpick.functions.vectors import dot, is_vector, one_hot_vector, unit_vector
@@ -21,7 +21,8 @@ def evaluate(spark, kind, expression, inputs):
 
 def test_finite_number_accepts_only_plain_decimals(spark):
     numbers = {"12": 12.0, " 4.5 ": 4.5, "-0.31": -0.31, "1.2E3": 1200.0, "+.5": 0.5, "7.": 7.0}
-    others = [None, "", ".", "4,5", "3.0 h", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1\n", "1 2"]
+    others = [None, "", ".", "4,5", "3.0 h", "NaN", "Infinity", "1e999"]
+    others += ["1d", "0x1p3", "1\n", "1 2"]
     assert evaluate(spark, "string", finite_number, numbers) == list(numbers.values())
     assert set(evaluate(spark, "string", finite_number, others)) == {None}
 
@@ -39,10 +40,11 @@ def test_fields_survive_being_written_and_split_again(spark):
         return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text
 
     dice = random.Random(1)
-    texts = ["".join(dice.choices('a,"\\ é', k=dice.randint(0, 6))).rstrip("\\") for _ in range(900)]
+    texts = ["".join(dice.choices('a,"\\ é', k=dice.randint(0, 6))) for _ in range(900)]
+    texts = [text.rstrip("\\") for text in texts]
     lines = [",".join(map(written, texts[n : n + 3])) for n in range(0, 900, 3)]
-    fields = evaluate(spark, "string", lambda x: F.transform(split_fields(x, ","), field_text), lines)
-    assert sum(fields, []) == [text or None for text in texts]
+    fields = evaluate(spark, "string", lambda x: split_fields(x, ","), lines)
+    assert sum(fields, []) == texts
     assert not any(evaluate(spark, "string", lambda x: has_broken_quotes(x, ","), lines))
 
 
@@ -80,7 +82,7 @@ def test_is_vector(spark):
 @pytest.mark.parametrize("size", [8, 100])
 def test_dot_works_in_double_precision(spark, size):
     vector = np.random.default_rng(0).normal(size=size).astype(np.float32).tolist()
-    found = evaluate(spark, "array<float>", lambda x: dot(x, x, size), [vector, None])
+    found = evaluate(spark, "array<float>", lambda _: dot("x", "x", size), [vector, None])
     assert found == [pytest.approx(np.dot(vector, vector), rel=1e-14), None]
 
 

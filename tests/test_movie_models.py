@@ -1,5 +1,7 @@
 """Word vectors and taste models: what they must keep exact, and that they learn."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
@@ -87,13 +89,15 @@ def test_recommended_movies_are_unrated_and_of_well_rated_genres(spark, large_sa
     assert not best.title.isin(ratings.title).any()
     examples = movies.merge(ratings.dropna())
     genres = best.merge(movies).drop_duplicates("rank").genre
-    assert (genres.map(examples.groupby("genre").rating.mean()) > examples.rating.mean()).mean() > 0.7
+    genre_means = examples.groupby("genre").rating.mean()
+    assert (genres.map(genre_means) > examples.rating.mean()).mean() > 0.7
 
 
 def test_enriched_text_joins_the_named_columns(spark, awkward):
     best = movie_taste.recommend_movies_enriched_text(spark, awkward).toPandas()
     text = "genre || ' ' || writer_1 || ' ' || description AS full_description"
-    assert len(best.merge(records(awkward, f"SELECT DISTINCT title, {text} FROM movie_catalog"))) == 20
+    known = records(awkward, f"SELECT DISTINCT title, {text} FROM movie_catalog")
+    assert len(best.merge(known)) == 20
 
 
 def test_a_saved_model_predicts_the_same_again(spark, awkward, tmp_path):
@@ -138,7 +142,8 @@ def test_every_viewer_gets_every_unrated_target(spark, awkward, any_limits):
             SELECT viewer_id, count(*) AS n_examples, min(rating) AS low, max(rating) AS high
             FROM embedded JOIN viewer_ratings USING (title)
             WHERE isfinite(rating) AND viewer_id IS NOT NULL GROUP BY ALL),
-        offers AS (FROM viewers, (SELECT title FROM embedded INTERSECT SELECT title FROM lookup_targets))
+        targets AS (SELECT title FROM embedded INTERSECT SELECT title FROM lookup_targets),
+        offers AS (FROM viewers, targets)
         FROM offers ANTI JOIN viewer_ratings USING (viewer_id, title)"""
     expected = records(awkward, sql)
     predicted = movie_taste.taste_models_per_viewer(spark, awkward).toPandas()
@@ -165,7 +170,8 @@ def test_the_small_forest_is_as_accurate_as_mllibs(spark):
     rows = pd.DataFrame({"title": "A", "vector": list(vectors), "rating": ratings, "copies": 1})
     model = fit_taste_model(spark.createDataFrame(rows[:300]))
     theirs = predict_taste(model, spark.createDataFrame(rows[300:])).toPandas().prediction.values
-    ours = Forest(vectors[:300], ratings[:300], np.ones(300, int), 100, 10, 4, 1).predict(vectors[300:])
+    forest = Forest(vectors[:300], ratings[:300], np.ones(300, int), **asdict(ForestSettings()))
+    ours = forest.predict(vectors[300:])
     assert np.std(ours - truth[300:]) < min(1.15 * np.std(theirs - truth[300:]), 0.5 * truth.std())
     assert np.corrcoef(ours, theirs)[0, 1] > 0.98
 
@@ -181,5 +187,6 @@ def test_the_small_forest_is_as_accurate_as_mllibs(spark):
 def test_the_small_forest_stays_within_its_ratings(examples):
     table = np.array(examples)
     vectors, ratings, copies = table[:, :2], table[:, 2] / 2, table[:, 3].astype(int)
-    predicted = Forest(vectors, ratings, copies, 10, 10, 4, 1).predict(np.vstack([vectors, [99, 99]]))
+    forest = Forest(vectors, ratings, copies, **asdict(ForestSettings(trees=10)))
+    predicted = forest.predict(np.vstack([vectors, [99, 99]]))
     assert ratings.min() - 1e-9 <= predicted.min() <= predicted.max() <= ratings.max() + 1e-9

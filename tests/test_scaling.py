@@ -55,7 +55,7 @@ def test_a_huge_library_becomes_bounded_tiles_on_many_tasks(spark):
         "1L AS user_id", "string(id) AS game", "1L AS n", "1D AS total", "1D AS squares"
     )
     with session_settings(spark, {TILE_GAMES.setting: 100}):
-        tiles = library_tiles(cells).selectExpr("size(firsts) AS a", "size(seconds) AS b")
+        tiles = library_tiles(materialize(cells)).selectExpr("size(xs) AS a", "size(ys) AS b")
     longest, covered = tiles.selectExpr("max(greatest(a, b))", "sum(a * b)").first()
     assert longest < 150
     assert covered == 2000**2
@@ -76,7 +76,8 @@ def test_a_hot_group_of_identical_rows_is_numbered_by_many_tasks(spark):
     with session_settings(spark, settings):
         numbered = number_within(rows, ["group"], ["value"], "number")
         assert largest_task_share(numbered) < 0.6
-    expected = [(group, 0, n + 1) for group in range(101) for n in range(10 if group < 100 else 5000)]
+    sizes = [10] * 100 + [5000]
+    expected = [(group, 0, n + 1) for group, size in enumerate(sizes) for n in range(size)]
     assert rows_of(numbered) == expected
 
 
@@ -113,7 +114,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         inner = stored_file()
         assert inner.exists()
     assert outer.exists() and not inner.exists()
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in (inner, outer))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert outer.is_relative_to(shared) and inner.is_relative_to(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -42,6 +42,7 @@ def test_upserts_replace_and_remove_keys_across_rewrites(spark, tmp_path, monkey
     for written, removed in [(("a", 1), "b"), (("b", None), "a"), (("c", 3), "x"), (("a", 4), "c")]:
         with store.publish() as release:
             table = release.upsert("t", pairs(spark, written), ["key"], pairs(spark, (removed, 0)))
-        expected = sorted([written, *(row for row in expected if row[0] not in (written[0], removed))])
+        untouched = [row for row in expected if row[0] not in (written[0], removed)]
+        expected = sorted([written, *untouched])
         assert rows_of(table) == rows_of(store.read("t")) == expected
     assert [len(paths) for paths in store.paths_of("t")] == [1, 1]

@@ -85,8 +85,8 @@ def test_a_later_row_withdraws_a_like(spark, tmp_path):
 def test_rejected_lines_are_quarantined_with_their_place(spark, tmp_path):
     # Made-up lines; all but the first are corrupted on purpose.
     lines = ['1,"A, B",play, 2.5 ,0', '1,"open,play,1,0', '1,"A"B,play,1,0', "x,A,play,1,0"]
-    inbox = {"file_name": ["f"] * 4, "kind": ["log"] * 4, "line_no": [1, 2, 3, 4], "line_text": lines}
-    write_tables(tmp_path, inbox_lines=inbox)
+    inbox = {"file_name": ["f"] * 4, "kind": ["log"] * 4, "line_no": [1, 2, 3, 4]}
+    write_tables(tmp_path, inbox_lines=inbox | {"line_text": lines})
     assert rows_of(stream_ingest_play_log(spark, tmp_path, tmp_path / "output")) == [("f", 1, 3)]
     store = Store(spark, tmp_path / "output")
     assert rows_of(store.read("play_log")) == [(1, "A, B", "play", 2.5, "f", 1)]

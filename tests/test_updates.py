@@ -17,7 +17,8 @@ def halves(awkward, tmp_path):
     feed = pq.read_table(awkward / "play_feed.parquet").sort_by([("reported_at", "descending")])
     write_tables(tmp_path, newer=feed[: len(feed) // 2], older=feed[len(feed) // 2 :])
     return [
-        Locations(awkward, {"play_feed": f"{tmp_path}/{half}.parquet"}) for half in ("newer", "older")
+        Locations(awkward, {"play_feed": f"{tmp_path}/{half}.parquet"})
+        for half in ("newer", "older")
     ]
 
 
@@ -40,11 +41,12 @@ def test_dictionary_ids_stay_put_and_stay_dense(spark, awkward, halves, tmp_path
 
 
 def test_refresh_recovers_sums_that_an_extreme_rating_had_swallowed(spark, tmp_path):
-    plays = [(user, game, 1.0 + user * hours) for user in range(12) for game, hours in zip("AB", (1, 2))]
+    plays = [(user, "A", str(1 + user)) for user in range(12)]
+    plays += [(user, "B", str(1 + 2 * user)) for user in range(12)]
     # A mean of almost zero rates game A at about minus a hundred billion.
-    plays += [(99, "A", -1.0), (99, "B", 1.0000000001)]
+    plays += [(99, "A", "-1"), (99, "B", "1.0000000001")]
     users, games, hours = zip(*plays)
-    log = {"user_id": users, "game": games, "behavior": ["play"] * 26, "hours": list(map(str, hours))}
+    log = {"user_id": users, "game": games, "behavior": ["play"] * 26, "hours": hours}
     feed = {"event_id": [1], "user_id": [99], "game": ["A"], "behavior": ["play"], "hours": ["2"]}
     feed["reported_at"] = pa.nulls(1, pa.timestamp("us", "UTC"))
     write_tables(tmp_path, play_log=log, play_feed=feed)

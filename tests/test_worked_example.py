@@ -4,9 +4,11 @@ import pytest
 
 from nextpick.operators import factors, profiles
 from nextpick.operators.dictionary import decode_items, index_items, item_dictionary
-from nextpick.operators.evaluation import blend_lists, list_quality, rmse
+from nextpick.operators.evaluation import list_quality, rmse
+from nextpick.operators.filters import complete_plays
 from nextpick.operators.item_based import recommend_item_based
-from nextpick.operators.ratings import complete_plays, known_ratings, liked_items, rating_cells
+from nextpick.operators.lists import blend_lists, exclude_played
+from nextpick.operators.ratings import known_ratings, liked_items, rating_cells
 from nextpick.operators.similarity import is_strong, item_neighbors, item_similarity, strong_pairs
 from nextpick.runtime import materialize
 from nextpick.settings import Thresholds
@@ -100,14 +102,15 @@ def test_both_thresholds_are_strict(spark):
 def test_recommendations(cells, score_above, exclude, expected):
     liked = liked_items(cells)
     neighbors = item_neighbors(strong_pairs(cells, Thresholds(score_above, support_above=1)))
-    lists = rows_of(recommend_item_based(liked, neighbors, liked if exclude == "liked" else cells))
+    lists = rows_of(recommend_item_based(liked if exclude == "liked" else cells, neighbors))
     assert [f"{user}{game}" for user, _, game, _ in lists] == expected.split()
     assert all(score == 0.811534 for user, _, _, score in lists if user == 2)
 
 
 def test_unknown_users_are_left_out_of_the_error(spark, model):
     rows = [(1, "A", 5), (2, "C", 1), (9, "A", 3)]
-    predicted = factors.predict(model, frame(spark, "user_id long, game string, rating double", rows))
+    ratings = frame(spark, "user_id bigint, game string, rating double", rows)
+    predicted = factors.predict(model, ratings)
     assert [row[-1] for row in rows_of(predicted)] == [4.0, 3.0, None]
     assert rows_of(predicted.agg(rmse("rating"))) == [(1.581139,)]
 
@@ -116,15 +119,15 @@ def test_played_games_leave_gaps_or_are_replaced(log, model):
     top = factors.top_n_for_users(model, 3)
     assert "".join(row[2] for row in rows_of(top)) == "ABD" + "CAB"
     played = complete_plays(log)
-    assert rows_of(factors.exclude_played(top, played)) == [(1, 3, "D", 1.0)]
+    assert rows_of(exclude_played(top, played)) == [(1, 3, "D", 1.0)]
     refilled = rows_of(factors.top_unplayed(model, played, 2))
     assert refilled == [(1, 1, "D", 1.0), (1, 2, "C", 0.0), (2, 1, "D", 1.0)]
 
 
 def test_list_quality_counts_users_without_a_list(spark):
     lists = frame(spark, LISTS, [(1, 1, "A"), (1, 2, "B"), (2, 1, "A")])
-    started = [(1, "A"), (1, "C"), (1, "D"), (2, "A"), (3, "B")]
-    quality = list_quality(lists, frame(spark, "user_id bigint, game string", started), 2, n_games=5)
+    started = frame(spark, "user_id bigint, game string", zip([1, 1, 1, 2, 3], "ACDAB"))
+    quality = list_quality(lists, started, 2, n_games=5)
     assert rows_of(quality) == [(3, 2, 0.333333, 0.444444, 0.4)]
 
 
