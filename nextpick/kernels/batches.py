@@ -10,6 +10,24 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 Matcher = Callable[[pa.RecordBatch, Batches], Batches]
 
+_READ_AHEAD_BYTES = 64 * 1024 * 1024
+
+
+def incoming(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """A task's non-empty batches, read a bounded way ahead.
+
+    Input and output share one socket. Taking input in long stretches keeps the two directions
+    from being full at once, which can stall the connection.
+    """
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _READ_AHEAD_BYTES:
+            yield from waiting
+            waiting, size = [], 0
+    yield from waiting
+
 
 def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
     """A non-empty array of lists of equal length, one per matrix row."""
@@ -41,7 +59,7 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Bat
     """Stream batches that are sorted by ``key``, one key at a time."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in filter(len, batches):
+        for batch in incoming(batches):
             keys = np.asarray(batch[key])
             for start, end in pairwise(run_bounds(keys)):
                 yield keys[start], batch.slice(start, end - start)
@@ -52,7 +70,7 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Bat
 
 def match_broadcast(matcher: Matcher, held, batches: Batches) -> Batches:
     """Run a matcher over a task's rows, holding a broadcast batch."""
-    return matcher(held.value, filter(len, batches))
+    return matcher(held.value, incoming(batches))
 
 
 def match_tiled(matcher: Matcher, batches: Batches) -> Batches:

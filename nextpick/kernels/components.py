@@ -1,13 +1,13 @@
 """Shortening chains of links within one batch."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 
+from nextpick.kernels.batches import Batches, incoming
+
 
-def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract_links(batches: Batches) -> Batches:
     """Replace each batch by links from every node to the least node it reaches in that batch."""
-    for batch in batches:
+    for batch in incoming(batches):
         parents: dict[str, str] = {}
         for ends in zip(*(column.to_pylist() for column in batch.columns)):
             low, high = sorted(_root(parents, node) for node in ends)

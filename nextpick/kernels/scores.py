@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from nextpick.kernels.batches import Batches, side_by_side, to_lists, to_matrix
+from nextpick.kernels.batches import Batches, incoming, side_by_side, to_lists, to_matrix
 from nextpick.kernels.cells import CellTree
 
 # Scores are computed in slabs of about this many, which stay in the processor's cache.
@@ -63,23 +63,21 @@ def best_in_cell(
         kept = score >= floor[query]
         last = kept & (rank == depth)
         floor[query[last]] = score[last]
-        order = -np.rint(score[kept] * 10.0**decimals) + 0.0
-        found = side_by_side(
-            pa.record_batch({"order": order}), labels.take(item[kept]), score=score[kept]
-        )
+        order = pa.record_batch({"order": -_compared(score[kept], decimals)})
+        found = side_by_side(order, labels.take(item[kept]), score=score[kept])
         lists = to_lists(found.to_struct_array(), np.bincount(query[kept], minlength=len(queries)))
         yield side_by_side(queries, floor=floor, found=lists)
 
 
 def add_home_cell(tree: CellTree, batches: Batches) -> Batches:
     """Add the ``cell`` that each vector's direction falls in."""
-    for batch in filter(len, batches):
+    for batch in incoming(batches):
         yield side_by_side(batch, cell=tree.home_cells(to_matrix(batch["vector"])))
 
 
 def add_other_cells(tree: CellTree, reach: float, batches: Batches) -> Batches:
     """Repeat each unit vector for every other ``cell`` that may hold a score above its floor."""
-    for batch in filter(len, batches):
+    for batch in incoming(batches):
         radius = reach * np.sqrt(np.maximum(2 - 2 * np.asarray(batch["floor"]), 0))
         row, cell = tree.other_cells(to_matrix(batch["vector"]), radius)
         yield side_by_side(batch.take(row), cell=cell)
@@ -98,11 +96,16 @@ def _best(
         cuts = len(items) - depths[rows]
         same_cut = cuts.min() == cuts.max()
         ordered = np.partition(scores, cuts[0], axis=1) if same_cut else np.sort(scores, axis=1)
-        floors = np.take_along_axis(ordered, cuts[:, None], axis=1) - tolerance
-        query, item = np.divmod(np.flatnonzero(scores >= floors), len(items))
+        floors = np.take_along_axis(ordered, cuts[:, None], axis=1)
+        contenders = scores >= floors - tolerance
+        if np.count_nonzero(contenders) > 4 * depths[rows].sum():
+            # Masses of ties would be costly to sort, and only the first few can make the list.
+            keys, floors = _compared(scores, decimals), _compared(floors, decimals)
+            tied = keys == floors
+            contenders = (keys > floors) | (tied & (tied.cumsum(axis=1) <= depths[rows, None]))
+        query, item = np.divmod(np.flatnonzero(contenders), len(items))
         score = scores[query, item]
-        key = score if decimals is None else np.rint(score * 10.0**decimals)
-        order = np.lexsort((-key, query))
+        order = np.lexsort((-_compared(score, decimals), query))
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         kept = rank <= depths[rows][query]
         best = order[kept]
@@ -110,6 +113,10 @@ def _best(
     return [np.concatenate(part) for part in zip(*found)]
 
 
+def _compared(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    return scores if decimals is None else np.rint(scores * 10.0**decimals)
+
+
 def _slabs(rows: int, width: int, at_least: int = 1) -> Iterator[slice]:
     step = max(at_least, _SLAB // width)
     return (slice(start, start + step) for start in range(0, rows, step))

@@ -32,12 +32,13 @@ def _sides(movies: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
         "vector",
     )
     catalog = movies.select("title", "row_index", "vector")
-    return materialize(as_directions(targets)), as_directions(catalog)
+    return as_directions(targets), as_directions(catalog)
 
 
 def pair_with_targets(movies: DataFrame, titles: DataFrame) -> DataFrame:
     """The ``score`` of every movie against each target movie; null if a vector is all zeros."""
-    pairs = score_vector_pairs(*_sides(movies, titles)).drop("movie_id")
+    targets, catalog = _sides(movies, titles)
+    pairs = score_vector_pairs(materialize(targets), catalog).drop("movie_id")
     return pairs.withColumn("score", clipped_cosine(F.col("score")))
 
 
@@ -49,9 +50,11 @@ def similar_by_content(
     If several movies bear the title, the pairs of all of them compete for its one list.
     """
     targets, catalog = (require(side, "vector") for side in _sides(movies, titles))
+    # Further copies of a target movie would only repeat pairs that already fill the list.
+    targets = top_k(targets, ["target", "vector"], ["movie_id"], length).drop("rank")
     sign = -1.0 if least_similar else 1.0
     targets = targets.withColumn("vector", F.transform("vector", lambda x: x * sign))
-    pairs = nearest(targets, catalog, length).drop("rank")
+    pairs = nearest(materialize(targets), catalog, length).drop("rank")
     best = top_k(pairs, ["target"], by_score("title", "row_index"), length)
     score = clipped_cosine(F.col("score") * sign).alias("score")
     return best.select("target", "rank", "title", "row_index", score)

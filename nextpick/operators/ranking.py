@@ -34,7 +34,7 @@ def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int | Column) ->
 def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of the whole table, with their ``rank`` from 1."""
     rank = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(k).withColumn("rank", rank)
+    return rows.orderBy(*order).limit(k).coalesce(1).withColumn("rank", rank)
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from nextpick.functions.numbers import is_finite
 from nextpick.functions.vectors import vector_columns
 from nextpick.operators import catalog, taste
 from nextpick.operators.content import lookup_vectors
+from nextpick.operators.filters import require
 from nextpick.operators.ranking import top_overall
 from nextpick.operators.skew import skew_join
 from nextpick.operators.text import fit_word_vectors
@@ -45,16 +46,13 @@ def recommend_movies_by_taste(
     embedded = fit_word_vectors(texts, words).embed(texts)
     movies = materialize(embedded.select("title", "text", "vector"))
     model = taste.fit_taste_model(materialize(taste.counted_examples(movies, ratings)), forest)
-    scored = (
-        taste.predict_taste(model, taste.unseen_items(movies, ratings).distinct())
-        .withColumnRenamed("prediction", "score")
-        .dropna(subset="score")
-    )
+    scored = taste.predict_taste(model, taste.unseen_items(movies, ratings).distinct())
+    best = top_overall(scored, [F.desc("prediction"), "title", "text"], length)
     text_name = text_columns[0] if len(text_columns) == 1 else "full_description"
-    best = top_overall(scored, [F.desc("score"), "title", "text"], length).select(
-        "rank", "title", F.col("text").alias(text_name), "score"
+    listed = require(best, "prediction").select(
+        "rank", "title", F.col("text").alias(text_name), F.col("prediction").alias("score")
     )
-    return publish_table(best, output, "recommendations")
+    return publish_table(listed, output, "recommendations")
 
 
 def recommend_movies_enriched_text(

@@ -15,6 +15,7 @@ from nextpick.operators.families import connected_families
 from nextpick.operators.filters import user_history
 from nextpick.operators.lists import fill_lists
 from nextpick.operators.ratings import liked_items
+from nextpick.operators.sampled_similarity import estimated_similarity
 from nextpick.operators.skew import skew_join
 from nextpick.plans.common import read_cells, read_played, stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
@@ -137,7 +138,7 @@ def approx_game_similarity(
 ) -> DataFrame:
     """Estimate well-supported similarities, sampling users only for pairs that have plenty."""
     cells = read_cells(spark, source)
-    return similarity.estimated_similarity(cells, support_above, user_share, min_sample)
+    return estimated_similarity(cells, support_above, user_share, min_sample)
 
 
 def similarity_threshold_sweep(

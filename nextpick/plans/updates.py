@@ -13,6 +13,7 @@ from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
 from nextpick.operators.filters import user_history
 from nextpick.operators.ratings import known_ratings, rating_cells
 from nextpick.operators.similarity import PAIR, SUMS
+from nextpick.operators.similarity_updates import updated_sums
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
 from nextpick.sources.store import Output, Store
@@ -82,7 +83,7 @@ def refresh_game_similarity(
             new_log = release.upsert("play_log", changes, LOG_KEY)
             their_cells = [_cells(user_history(log, touched)) for log in (old_log, new_log)]
             old, new = map_concurrently(spark, materialize, their_cells)
-            sums = similarity.updated_sums(store.read("pair_sums"), old, new, _cells(new_log))
+            sums = updated_sums(store.read("pair_sums"), old, new, _cells(new_log))
             gone = F.col("support") == 0
             release.upsert("pair_sums", sums.where(~gone), PAIR, removed=sums.where(gone))
 

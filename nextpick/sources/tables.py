@@ -25,7 +25,7 @@ _STREAM_SCHEMAS = {
         "event_id bigint, user_id bigint, game string, behavior string, hours string, "
         "reported_at timestamp"
     ),
-    "inbox_lines": "file_name string, kind string, line_no int, line_text string",
+    "inbox_lines": "file_name string, kind string, line_no bigint, line_text string",
     "movie_catalog": ", ".join(f"{name} string" for name in CATALOG_LAYOUT.fields),
 }
 _TARGET_TYPES = {"user_id": "bigint", "game": "string", "title": "string"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nextpick.runtime import apply_defaults, materialize, scratch_scope, task_count
+from nextpick.runtime import apply_defaults, materialize, no_rows, scratch_scope, task_count
 from nextpick.settings import StreamSettings
 from nextpick.sources.store import Release, Store
 
@@ -54,6 +54,11 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    latest = store.latest()
+    if latest is None or latest.number == 0:
+        # No file has arrived yet. Readers should find the tables empty rather than missing.
+        with store.publish(0) as release:
+            apply_batch(no_rows(spark, stream.schema), release)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -4,7 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nextpick.runtime import BROADCAST_BYTES, FOREST_EXAMPLES, GROUP_ROWS, TILE_GAMES
+from nextpick.runtime import (
+    BROADCAST_BYTES,
+    FOREST_EXAMPLES,
+    GROUP_ROWS,
+    STARTUP_SETTINGS,
+    TILE_GAMES,
+)
 from tests.awkward_tables import build_tables
 from tests.support import session_settings, write_tables
 
@@ -14,8 +20,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.ui.enabled": "false",
+    settings = STARTUP_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
@@ -24,7 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.unix.domain.socket.enabled": "true",
         # Far from UTC, to catch any job that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

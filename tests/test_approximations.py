@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nextpick.operators.similarity import PAIR, estimated_similarity, item_similarity
+from nextpick.operators.sampled_similarity import estimated_similarity
+from nextpick.operators.similarity import PAIR, item_similarity
 from nextpick.operators.vector_search import nearest_by_shortlist, nearest_neighbors
 from nextpick.plans.common_sql import FACTORS, LOG, MOVIE_VECTORS, PLAYS
 from nextpick.plans.movie_search import approx_similar_movies

@@ -78,6 +78,7 @@ def test_a_later_row_withdraws_a_like(spark, tmp_path):
         write_tables(log, **{part: pa.Table.from_pylist(rows)})
         return rows_of(stream_liked_games(spark, tmp_path, tmp_path / "output"))
 
+    assert stream_liked_games(spark, tmp_path, tmp_path / "output").isEmpty()
     assert likes_after("first", {"A": "9", "B": "3"}) == [(1, "A", 4.5)]
     assert likes_after("second", {"C": "60"}) == [(1, "C", 5.0)]
 
