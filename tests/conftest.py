@@ -1,18 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from nextpick.runtime import (
-    BROADCAST_BYTES,
-    FOREST_EXAMPLES,
-    GROUP_ROWS,
-    STARTUP_SETTINGS,
-    TILE_GAMES,
-)
+from nextpick.runtime import STARTUP_SETTINGS
 from tests.awkward_tables import build_tables
-from tests.support import session_settings, write_tables
+from tests.support import TIGHT_LIMITS, session_settings, write_tables
 
 # The optimizing compiler costs more than it gains on inputs this small.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -62,15 +57,7 @@ def empty(tmp_path_factory) -> Path:
 @pytest.fixture
 def tight_limits(spark):
     """Make tiny inputs take the plans that are meant for huge ones."""
-    limits = {
-        BROADCAST_BYTES.setting: 900,
-        GROUP_ROWS.setting: 5,
-        TILE_GAMES.setting: 6,
-        FOREST_EXAMPLES.setting: 20,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 
@@ -79,3 +66,26 @@ def any_limits(request):
     """Run a test once with each kind of plan."""
     if request.param == "tight_limits":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Run ``check(session, name)`` for all selected cases of a test at once, and report each.
+
+    Small jobs mostly wait for planning, so several fit on the cores together. Each has its own
+    session.
+    """
+    outcomes = {}
+
+    def run(request, check):
+        test = request.function
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                outcomes[test] = {
+                    case: pool.submit(check, spark.newSession(), case.callspec.params["name"])
+                    for case in cases
+                }
+        outcomes[test][request.node].result()
+
+    return run

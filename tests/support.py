@@ -17,6 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nextpick.cli import JOBS
+from nextpick.runtime import BROADCAST_BYTES, FOREST_EXAMPLES, GROUP_ROWS, TILE_GAMES
+
+TIGHT_LIMITS = {
+    BROADCAST_BYTES.setting: 900,
+    GROUP_ROWS.setting: 5,
+    TILE_GAMES.setting: 14,
+    FOREST_EXAMPLES.setting: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 def sql_of(job_name: str) -> str | None:

@@ -3,20 +3,26 @@
 import pytest
 
 from nextpick.cli import JOBS
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import TIGHT_LIMITS, assert_same_rows, run_sql, session_settings, sql_of
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample, name):
-    expected = run_sql(sample, sql_of(name))
+def assert_matches_sql(spark, folder, name):
+    expected = run_sql(folder, sql_of(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample), expected)
+    assert_same_rows(JOBS[name](spark, folder), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_the_plans_for_huge_inputs(spark, awkward, tight_limits, name):
-    expected = run_sql(awkward, sql_of(name))
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward), expected)
+def test_on_sample_tables(request, side_by_side, sample, name):
+    side_by_side(request, lambda spark, job: assert_matches_sql(spark, sample, job))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_tables_with_the_plans_for_huge_inputs(request, side_by_side, awkward, name):
+    def check(spark, job):
+        with session_settings(spark, TIGHT_LIMITS):
+            assert_matches_sql(spark, awkward, job)
+
+    side_by_side(request, check)

@@ -1,5 +1,8 @@
 """Streams fed in several batches, stopped at the worst moments, and resumed."""
 
+from functools import partial
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -34,39 +37,48 @@ class Arrivals:
     def __init__(self, tables, table, folder):
         self.rows = pq.read_table(tables / f"{table}.parquet")
         self.folder = folder / "arrivals"
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
         self.source = Locations(tables, {table: str(self.folder)})
 
     def deliver(self, third):
         write_tables(self.folder, **{f"part{third}": self.rows[third::3]})
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_stops_before_and_after_publishing_lose_and_repeat_nothing(spark, awkward, tmp_path, name):
-    arrivals = Arrivals(awkward, STREAMED_TABLES[name], tmp_path)
+@pytest.fixture
+def stops(monkeypatch):
+    """Maps an output folder to where its job is stopped: "before" or "after" publishing."""
+    planned = {}
     mark_published = filesystem.create_empty_file
 
-    def run():
-        return JOBS[name](spark, arrivals.source, tmp_path / "output", pace=FILE_BY_FILE)
+    def publish_or_stop(spark, marker):
+        stop = planned.pop(Path(marker).parent.parent, None)
+        if stop != "before":
+            mark_published(spark, marker)
+        if stop:
+            raise InterruptedError
 
-    def stop_before(*_):
-        raise InterruptedError
+    monkeypatch.setattr(filesystem, "create_empty_file", publish_or_stop)
+    return planned
 
-    def stop_after(*location):
-        mark_published(*location)
-        raise InterruptedError
 
-    arrivals.deliver(0)
-    run()
-    arrivals.deliver(1)
-    arrivals.deliver(2)
-    for stop in (stop_before, stop_after):
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(filesystem, "create_empty_file", stop)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_stops_lose_and_repeat_nothing(request, side_by_side, stops, awkward, tmp_path, name):
+    def check(spark, job):
+        arrivals = Arrivals(awkward, STREAMED_TABLES[job], tmp_path / job)
+        output = tmp_path / job / "output"
+        run = partial(JOBS[job], spark, arrivals.source, output, pace=FILE_BY_FILE)
+        arrivals.deliver(0)
+        run()
+        arrivals.deliver(1)
+        arrivals.deliver(2)
+        for moment in ("before", "after"):
+            stops[output] = moment
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 run()
-    assert_same_rows(run(), run_sql(awkward, sql_of(name)))
-    assert Store(spark, tmp_path / "output").latest().number == 3
+        assert_same_rows(run(), run_sql(awkward, sql_of(job)))
+        assert Store(spark, output).latest().number == 3
+
+    side_by_side(request, check)
 
 
 def test_a_later_row_withdraws_a_like(spark, tmp_path):
