@@ -90,10 +90,11 @@ def _plays_at(plays: DataFrame, levels: DataFrame, game_name: str, hours_name: s
 def with_user_favorites(plays: DataFrame) -> DataFrame:
     """Each play beside each favorite and second favorite of its user.
 
-    Ties multiply rows, and users with one distinct hours value drop out.
+    Ties multiply rows. Users with one distinct hours value drop out, and do so before the join to
+    their plays, every one of which is a favorite.
     """
-    with_first = skew_join(plays, favorite_items(plays), "user_id")
-    return skew_join(with_first, second_favorite_items(plays), "user_id")
+    favorites = skew_join(favorite_items(plays), second_favorite_items(plays), "user_id")
+    return skew_join(plays, favorites, "user_id")
 
 
 def top_predicted_with_favorites(predicted: DataFrame, length: int = 5) -> DataFrame:

@@ -32,7 +32,7 @@ def _parsed(spark: SparkSession, source: Source, layout: Layout, files: str | No
     if files is None:
         origin, lines = "line_id", inbox_lines_of(read_table(spark, source, "inbox_lines"), layout)
     else:
-        origin, lines = "file_name", read_lines(spark, files, layout)
+        origin, lines = "file_name", read_lines(spark.read, files, layout)
     return parse_lines(lines, layout).select(origin, *layout.fields, "malformed")
 
 

@@ -89,8 +89,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @cache
-def _session_scratch(spark: SparkSession) -> str:
-    folder = new_folder(spark, "scratch")
+def _session_scratch(spark: SparkSession, parent: str) -> str:
+    """A folder of this session's own, which is removed when the application ends."""
+    folder = f"{parent}/nextpick-scratch-{uuid.uuid4().hex}"
     system, path = filesystem.locate(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
@@ -117,7 +118,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     its true size. It is read back in ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scoped_scratch.get() or _session_scratch(spark)}/{uuid.uuid4().hex}"
+    folder = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,12 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from nextpick.functions.delimited import has_broken_quotes, is_blank, split_fields
 from nextpick.functions.numbers import finite_number, whole_number
 
+Reader = DataFrameReader | DataStreamReader
+
 # The fields of a catalog line, in order.
 CATALOG_COLUMNS = (
     "row_index",
@@ -87,16 +90,16 @@ def inbox_lines_of(inbox: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(F.col("line_no") != 1) if layout.has_header else lines
 
 
-def read_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_lines(reader: Reader, path: str, layout: Layout) -> DataFrame:
     """``file_name`` and ``line_text`` of a file or a folder of files, without their headers."""
     if layout.has_header:
         # Only the CSV reader skips a header per file. These options keep it from splitting lines.
-        lines = spark.read.csv(path, "line_text string", sep=_NO_SEPARATOR, quote="", header=True)
+        lines = reader.csv(path, "line_text string", sep=_NO_SEPARATOR, quote="", header=True)
     else:
-        lines = spark.read.text(path).withColumnRenamed("value", "line_text")
+        lines = reader.text(path).withColumnRenamed("value", "line_text")
     return lines.select(F.col("_metadata.file_name").alias("file_name"), "line_text")
 
 
-def read_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The typed fields of a file or a folder of files."""
-    return parse_lines(read_lines(spark, path, layout), layout).select(*layout.fields)
+def read_files(reader: Reader, path: str, layout: Layout) -> DataFrame:
+    """The typed fields of a file or a folder of files, in batch or as a stream."""
+    return parse_lines(read_lines(reader, path, layout), layout).select(*layout.fields)

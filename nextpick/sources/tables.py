@@ -67,7 +67,7 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """An input table as it was delivered."""
     locations = _locations(source)
     if table in locations.text:
-        return read_files(spark, locations.text[table], TEXT_LAYOUTS[table])
+        return read_files(spark.read, locations.text[table], TEXT_LAYOUTS[table])
     if table in locations.published:
         return Store(spark, locations.published[table]).read(table)
     return spark.read.parquet(locations.path_of(table))
@@ -76,14 +76,22 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet table as a stream of its present and future files."""
-    path = _locations(source).path_of(table).rstrip("/")
-    reader = spark.readStream.schema(_STREAM_SCHEMAS[table])
+    """An input table as a stream of its present and future files."""
+    locations = _locations(source)
+    if table in locations.published:
+        raise ValueError(f"the published table {table} cannot be read as a stream")
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses a single file, but accepts a pattern that matches only that name.
-    parent, slash, name = path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if table in locations.text:
+        return read_files(reader, _as_pattern(locations.text[table]), TEXT_LAYOUTS[table])
+    return reader.schema(_STREAM_SCHEMAS[table]).parquet(_as_pattern(locations.path_of(table)))
+
+
+def _as_pattern(path: str) -> str:
+    """A stream refuses a single file, but accepts a pattern that matches only that name."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def typed_interactions(log: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def read_ratings(spark: SparkSession, source: Source, table: str = "personal_rat
 def read_stop_words(spark: SparkSession, source: Source) -> DataFrame:
     """The source's stop words, or Spark's English list if it has no such table."""
     locations = _locations(source)
-    if "stop_words" in locations.parquet or (
+    if "stop_words" in {*locations.parquet, *locations.published} or (
         locations.folder is not None and filesystem.exists(spark, locations.path_of("stop_words"))
     ):
         return read_table(spark, source, "stop_words")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nextpick.operators.evaluation import rmse
 from nextpick.operators.factorization import fit_als
+from nextpick.operators.factors import predict
 from nextpick.operators.ratings import mark_held_out
 from nextpick.plans import comparisons, factor_training, stored_factors
 from nextpick.plans.common_sql import FACTORS, LOG, PLAYS, RATINGS_OVER_PLAYS
@@ -159,6 +160,19 @@ def test_implicit_factors_rank_played_games_high(spark, sample):
     assert (played > np.nanmedian(scores, axis=1)[rows])[plays.hours > 0].mean() > 0.95
 
 
+def test_absurd_hours_leave_the_rest_of_the_model_alone(spark, awkward):
+    def scores(plays):
+        rows = spark.createDataFrame(plays.reset_index())
+        model = fit_als(rows, "implicit", AlsSettings(iterations=3))
+        return predict(model, rows).toPandas().set_index("index").prediction
+
+    plays = records(awkward, PLAYS_SQL)
+    usual = scores(plays)
+    plays.loc[:2, "hours"] = [1e300, -1e300, 1e18]
+    shift = (scores(plays) - usual).abs()
+    assert np.isfinite(shift).all() and shift.quantile(0.99) < 0.05
+
+
 def test_published_factors_serve_a_later_job(spark, awkward, tmp_path):
     fitted = factor_training.fit_explicit_factors(spark, awkward, tmp_path, als=BRIEF)
     source = Locations(published={"user_factors": tmp_path, "game_factors": tmp_path})

@@ -83,6 +83,15 @@ def test_movie_job_on_text_files(spark, text_files):
     assert sorted(best.toPandas()["rank"]) == list(range(1, 8))
 
 
+def test_streams_read_text_files(spark, awkward, text_files):
+    counted = run(spark, "stream_game_popularity", text_files["play_log"])
+    named = f"FROM ({sql_of('stream_game_popularity')}) WHERE game <> ''"
+    assert_same_rows(counted, run_sql(awkward, named))
+    inputs = "--input", awkward, text_files["movie_catalog"]
+    movies = run(spark, "clean_movie_catalog", *inputs).select("title", "description").distinct()
+    assert run(spark, "stream_embed_new_movies", *inputs).count() == movies.count()
+
+
 def test_stop_words_default_to_sparks_english_list(spark):
     assert read_stop_words(spark, Locations()).where("word = 'the'").count() == 1
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextpick.cli import JOBS
 from nextpick.operators.families import connected_families
+from nextpick.operators.profiles import with_user_favorites
 from nextpick.operators.ranking import number_within, top_k, with_position
 from nextpick.operators.ratings import derive_ratings, rating_cells
 from nextpick.operators.similarity import library_tiles
@@ -81,6 +82,13 @@ def test_a_hot_group_of_identical_rows_is_numbered_by_many_tasks(spark):
     assert rows_of(numbered) == expected
 
 
+def test_a_hot_user_whose_plays_all_tie_is_dropped_before_their_rows_multiply(spark):
+    plays = spark.range(300_002).selectExpr(
+        "id div 300000 AS user_id", "'A' AS game", "double(greatest(id, 299999)) AS hours"
+    )
+    assert with_user_favorites(materialize(plays)).count() == 2
+
+
 def test_families_follow_a_long_chain_and_a_large_star(spark):
     chain = [(f"c{n * 37 % 201:03d}", f"c{(n + 1) * 37 % 201:03d}") for n in range(200)]
     star = [(f"s{n:03d}", "s999") for n in range(100)]
