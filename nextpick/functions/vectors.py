@@ -25,14 +25,21 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _add_square(total: Column, value: Column) -> Column:
+    return total + value.cast("double") * value
+
+
+def length_of(values: Column) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), _add_square))
+
+
 def unit_vector(values: Column) -> Column:
     """The vector scaled to length 1, so that dot products are cosines; null if it is all zeros."""
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda squares, value: squares + value.cast("double") * value,
-        lambda squares: F.when(squares > 0, F.transform(values, lambda x: x / F.sqrt(squares))),
-    )
+
+    def scaled(squares: Column) -> Column:
+        return F.when(squares > 0, F.transform(values, lambda x: x / F.sqrt(squares)))
+
+    return F.aggregate(values, F.lit(0.0), _add_square, scaled)
 
 
 def clipped_cosine(cosine: Column) -> Column:

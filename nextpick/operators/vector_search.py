@@ -8,12 +8,12 @@ Both are read more than once, so callers materialize those that are costly.
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nextpick.functions.numbers import COMPARED_DECIMALS, hash_bucket, hash_fraction
-from nextpick.functions.vectors import clipped_cosine
+from nextpick.functions.numbers import COMPARED_DECIMALS, comparable, hash_bucket, hash_fraction
+from nextpick.functions.vectors import clipped_cosine, length_of
 from nextpick.kernels import scores
 from nextpick.kernels.batches import to_matrix
 from nextpick.kernels.cells import CellTree
@@ -22,6 +22,7 @@ from nextpick.operators.ranking import by_score, top_k
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import BROADCAST_BYTES, map_concurrently, materialize, task_count
 
+_LENGTH_ACCURACY = 100_000
 _SAMPLE_PER_CELL = 32
 _MAX_TREE_LEVELS = 15
 _VECTORS_PER_CELL = 400
@@ -56,10 +57,49 @@ def nearest(
     streams past it.
     """
     spark = queries.sparkSession
-    decimals = COMPARED_DECIMALS if rounded else None
-    schema = _scored_schema(queries, items).add("rank", "integer")
+    limit = BROADCAST_BYTES.of(spark)
     query_bytes, item_bytes = map_concurrently(spark, size_in_bytes, [queries, items])
+    if min(query_bytes, item_bytes) <= limit:
+        return _search(queries, query_bytes, items, item_bytes, depth, rounded)
+
+    # No item scores more than its length times the query's. So the longest items are searched
+    # first, and a query whose list they fill above that bound never has to meet the others.
+    longest, bound = _longest(items, limit / item_bytes / 2)
+    first = materialize(
+        _search(queries, query_bytes, longest, size_in_bytes(longest), depth, rounded)
+    )
+    key = _labels(queries)
+    last_listed = first.where(F.col("rank") == _cut(depth)).join(queries, key)
+    unbeatable = comparable("score") > comparable(length_of(F.col("vector")) * bound) + 1
+    settled = materialize(last_listed.where(unbeatable).select(*key))
+    rest = materialize(queries.join(settled, key, "left_anti"))
+    found = _search(rest, size_in_bytes(rest), items, item_bytes, depth, rounded)
+    return found.unionByName(first.join(settled, key, "left_semi"))
+
+
+def _longest(items: DataFrame, share: float) -> tuple[DataFrame, float]:
+    """About that share of the items, and a length that none of the others exceeds."""
+    length = length_of(F.col("vector"))
+    bound = items.agg(F.percentile_approx(length, 1 - share, _LENGTH_ACCURACY)).first()[0]
+    return materialize(items.where(length > bound)), bound
+
+
+def _cut(depth: int | str) -> Column | int:
+    return F.col(depth) if isinstance(depth, str) else depth
+
+
+def _search(
+    queries: DataFrame,
+    query_bytes: int,
+    items: DataFrame,
+    item_bytes: int,
+    depth: int | str,
+    rounded: bool,
+) -> DataFrame:
+    spark = queries.sparkSession
     limit = BROADCAST_BYTES.of(spark)
+    decimals = COMPARED_DECIMALS if rounded else None
+    schema = _scored_schema(queries, items).add("rank", "integer")
     if item_bytes <= query_bytes:
         if query_bytes <= limit:
             # Few bytes make few input splits, but every row here is a lot of work.
@@ -72,8 +112,7 @@ def nearest(
         matcher = partial(scores.best_for_held_queries, depth, decimals)
         found = match_all(items, queries, query_bytes, matcher, schema)
     order = by_score(*_labels(items)) if rounded else [F.desc("score"), *_labels(items)]
-    cut = F.col(depth) if isinstance(depth, str) else depth
-    return top_k(found.drop("rank"), _labels(queries), order, cut)
+    return top_k(found.drop("rank"), _labels(queries), order, _cut(depth))
 
 
 def _fit_cells(rows: DataFrame, count: int, per_cell: int) -> CellTree:

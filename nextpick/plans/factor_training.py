@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators import factors, profiles
-from nextpick.operators.evaluation import holdout_errors
+from nextpick.operators.evaluation import holdout_errors, rmse
 from nextpick.operators.factorization import LABELS, fit_als
 from nextpick.operators.filters import complete_plays, user_history
 from nextpick.operators.lists import exclude_played, stack
@@ -53,7 +53,7 @@ def recommend_games_als(
     """Split, train, evaluate, and publish the unplayed games among each user's top scores.
 
     Played games are struck after ranking, so ranks have gaps. Beside the lists, the release holds
-    the most played games, the active held-out users, the model's errors and, if ``users`` are
+    the most played games, the active held-out users, the held-out error and, if ``users`` are
     given, what those users played.
     """
     ratings = _split(spark, source, split)
@@ -61,15 +61,16 @@ def recommend_games_als(
     targets = None if users is None else read_targets(spark, source, "user_id", users)
     history = user_history(ratings, targets)
     top = factors.top_n_for_users(model, length, targets, rounded=False)
+    held_out = ratings.where("held_out")
     tables = {
-        "recommendations": exclude_played(top, history).select(
-            "user_id", "game", "score", "rank"
-        ),
+        "recommendations": exclude_played(top, history).select("user_id", "game", "score", "rank"),
         "top_games": profiles.top_items(complete_plays(read_interactions(spark, source))),
-        "active_held_out_users": profiles.user_counts(
-            ratings.where("held_out"), profiles.ACTIVE_ABOVE
+        "active_held_out_users": profiles.user_counts(held_out, profiles.ACTIVE_ABOVE),
+        "held_out_error": factors.predict(model, held_out).agg(
+            F.count("*").alias("n_held_out"),
+            F.count("prediction").alias("n_scored"),
+            rmse(LABELS[feedback]).alias("rmse"),
         ),
-        "errors": holdout_errors(factors.predict(model, ratings), LABELS[feedback]),
     }
     if targets is not None:
         tables["user_history"] = history

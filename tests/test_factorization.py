@@ -143,7 +143,9 @@ def test_implicit_job_lists_unplayed_games_and_reports(spark, sample, tmp_path):
     counts = held_out.user_id.value_counts()
     assert dict(rows_of(store.read("active_held_out_users"))) == counts[counts > 2].to_dict()
     scored = held_out.user_id.isin(trained.user_id) & held_out.game.isin(trained.game)
-    assert store.read("errors").first()[:3] == (len(split), len(held_out), scored.sum())
+    # Scores lie near 0 and 1, so their error against hours is about the size of the hours.
+    size = pytest.approx(np.sqrt((held_out.hours[scored] ** 2).mean()), abs=1)
+    assert tuple(store.read("held_out_error").first()) == (len(held_out), scored.sum(), size)
     assert store.read("top_games").count() == 10
 
 

@@ -1,4 +1,4 @@
-"""The exact search kernel against a plain sort, on vectors that tie often."""
+"""Exact vector search against a plain sort."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextpick.kernels.scores import best_of_held_items
+from nextpick.operators import vector_search
+from nextpick.runtime import BROADCAST_BYTES
+from tests.support import rows_of, session_settings
 
 # The last two differ by less than the six decimals that are compared.
 VECTORS = st.lists(st.sampled_from([-1.0, 0.0, 1.0, 1 + 2**-24]), min_size=2, max_size=2)
@@ -31,3 +34,28 @@ def test_best_items_are_those_of_a_full_sort(queries, items, copies, decimals):
     held = pa.record_batch({"name": list(named), "vector": list(named.values())})
     (found,) = best_of_held_items("depth", decimals, held, iter([asked]))
     assert [(row["query"], row["name"], row["rank"]) for row in found.to_pylist()] == expected
+
+
+def test_only_the_queries_that_need_the_long_tail_meet_it(spark, monkeypatch):
+    dice = np.random.default_rng(0)
+    # Only the very shortest items have negative values, which the last queries want.
+    long, medium = dice.uniform(0, 1, (100, 4)), dice.uniform(0.05, 0.1, (200, 4))
+    items = np.vstack([long, medium, dice.normal(0, 0.01, (2800, 4))])
+    queries = np.vstack([dice.uniform(0, 1, (1000, 4)), -np.ones((3, 4)), np.zeros((2, 4))])
+    searched = []
+    search = vector_search._search
+
+    def counted_search(queries, query_bytes, items, *rest):
+        searched.append((queries.count(), items.count()))
+        return search(queries, query_bytes, items, *rest)
+
+    def table(name, matrix):
+        columns = {name: np.arange(len(matrix)), "vector": matrix.tolist()}
+        return spark.createDataFrame(pa.table(columns))
+
+    monkeypatch.setattr(vector_search, "_search", counted_search)
+    with session_settings(spark, {BROADCAST_BYTES.setting: 20_000}):
+        found = vector_search.nearest(table("query", queries), table("item", items), 5)
+    best = np.argsort(-queries @ items.T, axis=1, kind="stable")[:, :5]
+    assert [row[2] for row in rows_of(found.select("query", "rank", "item"))] == list(best.flat)
+    assert searched[0][1] < 300 and searched[1] == (5, 3100)
