@@ -22,8 +22,8 @@ from nextpick.operators.skew import skew_join
 from nextpick.runtime import FOREST_EXAMPLES, map_concurrently, materialize, task_count
 from nextpick.settings import ForestSettings
 
-# With fewer rows, MLlib's bootstrap leaves some trees empty, and those predict zero.
-_MIN_TRAINING_ROWS = 16
+# A tree's bootstrap sample misses any one row a third of the time, but never this many rows.
+_SURE_DRAWS = 16
 _MIN_EXAMPLES_PER_TASK = 500
 _MAX_EXAMPLES_PER_TASK = 500_000
 
@@ -91,21 +91,24 @@ def fit_taste_model(
     if count == 0:
         return PipelineModel([_prediction_stage("CAST(NULL AS DOUBLE)")])
 
-    repeats = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_MIN_TRAINING_ROWS / count))))
+    # Copies are drawn one by one, or in equal lots once they are many. A tiny training set is
+    # repeated, since a tree that draws nothing predicts zero.
+    lots = F.least("copies", F.lit(_SURE_DRAWS)) * math.ceil(_SURE_DRAWS / count)
     tasks = min(
         math.ceil(count / _MIN_EXAMPLES_PER_TASK),
         task_count(examples.sparkSession, count, _MAX_EXAMPLES_PER_TASK),
     )
     # The bootstrap draws by position, so a fixed order makes it repeatable and safe to retry.
     training = (
-        examples.withColumn("repeat", repeats)
+        examples.withColumn("weight", F.col("copies") / lots)
+        .withColumn("lot", F.explode(F.sequence(F.lit(1), lots)))
         .repartition(tasks, "title", "vector", "rating")
         .sortWithinPartitions("title", "vector", "rating")
     )
     regressor = RandomForestRegressor(
         featuresCol="indexed",
         labelCol="rating",
-        weightCol="copies",
+        weightCol="weight",
         predictionCol="estimate",
         numTrees=forest.trees,
         maxDepth=forest.depth,

@@ -47,12 +47,25 @@ def similar_movies_stored_vectors(
     titles: Sequence[str] | None = None,
     dimensions: int = DIMENSIONS,
     length: int = 30,
-    least_similar: bool = False,
 ) -> DataFrame:
     """Find exactly the movies most like each requested title, with the stored word vectors."""
     movies = materialize(read_movie_vectors(spark, source, dimensions))
     targets = read_targets(spark, source, "title", titles)
-    return content.similar_by_content(movies, targets, length, least_similar)
+    return content.similar_by_content(movies, targets, length)
+
+
+def least_similar_movies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    titles: Sequence[str] | None = None,
+    dimensions: int = DIMENSIONS,
+    length: int = 30,
+) -> DataFrame:
+    """Find the movies least like each requested title, for someone who wants a change."""
+    movies = materialize(read_movie_vectors(spark, source, dimensions))
+    targets = read_targets(spark, source, "title", titles)
+    return content.similar_by_content(movies, targets, length, least_similar=True)
 
 
 def score_movies_against_targets(

@@ -12,3 +12,8 @@ SIMILAR_MOVIES_STORED_VECTORS = f"""
 SELECT target, {ranked("target", "round(score, 6) DESC, title, row_index")} AS rank,
        title, row_index, score
 FROM ({SCORE_MOVIES_AGAINST_TARGETS}) WHERE score IS NOT NULL QUALIFY rank <= 30"""
+
+LEAST_SIMILAR_MOVIES = f"""
+SELECT target, {ranked("target", "round(score, 6), title, row_index")} AS rank,
+       title, row_index, score
+FROM ({SCORE_MOVIES_AGAINST_TARGETS}) WHERE score IS NOT NULL QUALIFY rank <= 30"""

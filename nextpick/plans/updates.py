@@ -12,7 +12,7 @@ from nextpick.operators.dictionary import item_dictionary, new_dictionary_entrie
 from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
 from nextpick.operators.filters import user_history
 from nextpick.operators.ratings import known_ratings, rating_cells
-from nextpick.operators.similarity import PAIR, SUMS
+from nextpick.operators.similarity import PAIR
 from nextpick.operators.similarity_updates import updated_sums
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
@@ -65,15 +65,14 @@ def refresh_game_similarity(
 ) -> DataFrame:
     """Update the stored similarities by pairing again only the users whose rows the feed changes.
 
-    The sums of all pairs are stored, weak ones too, since the feed may lift them over the
+    All pairs are stored with their sums, weak ones too, since the feed may lift them over the
     thresholds. The strong pairs are returned, and equal those of a full rebuild.
     """
     store = Store(spark, output)
     if store.latest() is None:
         with store.publish() as release:
             log = release.write("play_log", tracked_log(read_interactions(spark, source)))
-            pairs = similarity.item_similarity(materialize(_cells(log)))
-            release.write("pair_sums", pairs.select(*PAIR, *SUMS))
+            release.write("similarity", similarity.item_similarity(materialize(_cells(log))))
 
     old_log = store.read("play_log")
     changes = materialize(feed_changes(old_log, read_feed(spark, source)))
@@ -83,9 +82,9 @@ def refresh_game_similarity(
             new_log = release.upsert("play_log", changes, LOG_KEY)
             their_cells = [_cells(user_history(log, touched)) for log in (old_log, new_log)]
             old, new = map_concurrently(spark, materialize, their_cells)
-            sums = updated_sums(store.read("pair_sums"), old, new, _cells(new_log))
-            gone = F.col("support") == 0
-            release.upsert("pair_sums", sums.where(~gone), PAIR, removed=sums.where(gone))
+            sums = updated_sums(store.read("similarity"), old, new, _cells(new_log))
+            rescored = sums.where("support > 0").withColumn("score", similarity.cosine())
+            release.upsert("similarity", rescored, PAIR, removed=sums.where("support = 0"))
 
-    scored = store.read("pair_sums").withColumn("score", similarity.cosine())
-    return scored.where(similarity.is_strong(thresholds)).select(*PAIR, "score", "support")
+    strong = store.read("similarity").where(similarity.is_strong(thresholds))
+    return strong.select(*PAIR, "score", "support")

@@ -126,6 +126,14 @@ def test_two_examples_are_enough_even_for_unseen_categories(spark):
     assert (first, second) == pytest.approx((4, 5), abs=0.1) and 4 <= unseen <= 5
 
 
+def test_every_tree_sees_a_much_repeated_example(spark):
+    schema = "title string, vector array<double>, rating double, copies bigint"
+    rows = [(str(n), [n], 5 if n == 20 else 1, 10**6 if n == 20 else 1) for n in range(40)]
+    examples = frame(spark, schema, rows)
+    predicted = predict_taste(fit_taste_model(examples, SMALL_FOREST), examples)
+    assert predicted.where("title = '20'").first().prediction == pytest.approx(5, abs=0.01)
+
+
 def test_cross_validation_beats_guessing_the_mean(spark, large_sample):
     result = movie_taste.cross_validate_taste_model(spark, large_sample, forest=SMALL_FOREST)
     expected = run_sql(large_sample, MOVIE_TRAINING_SET).select(["title", "rating"])
