@@ -94,10 +94,7 @@ def fit_taste_model(
     # Copies are drawn one by one, or in equal lots once they are many. A tiny training set is
     # repeated, since a tree that draws nothing predicts zero.
     lots = F.least("copies", F.lit(_SURE_DRAWS)) * math.ceil(_SURE_DRAWS / count)
-    tasks = min(
-        math.ceil(count / _MIN_EXAMPLES_PER_TASK),
-        task_count(examples.sparkSession, count, _MAX_EXAMPLES_PER_TASK),
-    )
+    tasks = task_count(examples.sparkSession, count, _MAX_EXAMPLES_PER_TASK, _MIN_EXAMPLES_PER_TASK)
     # The bootstrap draws by position, so a fixed order makes it repeatable and safe to retry.
     training = (
         examples.withColumn("weight", F.col("copies") / lots)

@@ -147,10 +147,7 @@ def fit_word_vectors(
 
     capacity = BROADCAST_BYTES.of(spark) // (_TRAINER_BYTES_PER_WORD + 8 * settings.dimensions)
     slots = None if n_words <= capacity else max(capacity, 2)
-    trainers = min(
-        max(n_tokens // _MIN_TOKENS_PER_TRAINER, 1),
-        task_count(spark, n_tokens, _MAX_TOKENS_PER_TRAINER),
-    )
+    trainers = task_count(spark, n_tokens, _MAX_TOKENS_PER_TRAINER, _MIN_TOKENS_PER_TRAINER)
     model = Word2Vec(
         inputCol="units",
         outputCol="mean",

@@ -66,9 +66,15 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
-def task_count(spark: SparkSession, work: float = 0, per_task: float = 1) -> int:
-    """Enough tasks to keep every core busy and give none more than ``per_task`` of the work."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))
+def task_count(spark: SparkSession, work: float = 0, most: float = 1, least: float = 0) -> int:
+    """Enough tasks to keep every core busy, and to give none more than ``most`` of the work.
+
+    Work that cannot give every core the ``least`` worth a task's overhead gets fewer, down to two.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if least:
+        cores = min(cores, max(2, math.ceil(work / least)))
+    return max(cores, math.ceil(work / most))
 
 
 def shared_folder(spark: SparkSession) -> str:
