@@ -19,14 +19,24 @@ def incoming(batches: Iterable[pa.RecordBatch]) -> Batches:
     Input and output share one socket. Taking input in long stretches keeps the two directions
     from being full at once, which can stall the connection.
     """
+    return chain.from_iterable(_stretches(batches, _READ_AHEAD_BYTES))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
+    """A task's rows in batches of about ``limit`` bytes, however few rows Spark sends at once."""
+    return map(pa.concat_batches, _stretches(batches, limit))
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
     waiting, size = [], 0
     for batch in filter(len, batches):
         waiting.append(batch)
         size += batch.nbytes
-        if size >= _READ_AHEAD_BYTES:
-            yield from waiting
+        if size >= limit:
+            yield waiting
             waiting, size = [], 0
-    yield from waiting
+    if waiting:
+        yield waiting
 
 
 def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:

@@ -1,27 +1,34 @@
-"""Shortening chains of links within one batch."""
+"""Connected components of the links that one task holds."""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from nextpick.kernels.batches import Batches, incoming
+from nextpick.kernels.batches import Batches, gathered
+
+_LINK_BYTES = 16 * 1024 * 1024
+
+
+def least_connected(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``nodes`` numbered nodes, the least node that the links let it reach.
+
+    Each pass hooks every tree under its least neighbor and flattens the trees by pointer jumping.
+    """
+    roots = np.arange(nodes)
+    while (apart := first != second).any():
+        first, second = first[apart], second[apart]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        first, second = roots[first], roots[second]
+    return roots
 
 
 def contract_links(batches: Batches) -> Batches:
-    """Replace each batch by links from every node to the least node it reaches in that batch."""
-    for batch in incoming(batches):
-        parents: dict[str, str] = {}
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted(_root(parents, node) for node in ends)
-            if low != high:
-                parents[high] = low
-        nodes = list(parents)
-        roots = [_root(parents, node) for node in nodes]
-        yield pa.record_batch([nodes, roots], schema=batch.schema)
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    path = []
-    while node in parents:
-        path.append(node)
-        node = parents[node]
-    parents.update(dict.fromkeys(path, node))
-    return node
+    """Replace each stretch of links by links from every node to the least one it reaches there."""
+    for batch in gathered(batches, _LINK_BYTES):
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        ends = (np.asarray(pc.index_in(column, nodes)) for column in batch.columns)
+        roots = least_connected(len(nodes), *ends)
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(moved), nodes.take(roots[moved])], schema=batch.schema)

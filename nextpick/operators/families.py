@@ -1,49 +1,16 @@
-"""Families of games: the connected components of the similarity graph.
-
-Links are rewired by alternating large-star and small-star steps (Kiveris et al., "Connected
-Components in MapReduce and Beyond", 2014) until every game points at the first of its family.
-That takes a logarithmic number of steps even for one long chain. A link always points from a
-``game`` to a ``family`` that sorts before it.
-"""
+"""Families of games: the connected components of the similarity graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.kernels.components import contract_links
+from nextpick.operators.components import connected_components
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
 
 
 def connected_families(pairs: DataFrame) -> DataFrame:
     """``game``, ``family`` and ``family_size`` for every game in ``pairs``."""
-    links = _contract(materialize(pairs.select("game_b", "game_a").toDF("game", "family")))
-    while not _are_stars(links):
-        links = _contract(_small_star(materialize(_large_star(links))))
-    members = links.union(links.select("family", "family")).distinct()
+    links = connected_components(materialize(pairs.select("game_b", "game_a")))
+    members = links.union(links.select("root", "root")).distinct().toDF("game", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return skew_join(members, sizes, "family").select("game", "family", "family_size")
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    """Shorten the chains within each batch, which saves steps and removes redundant links."""
-    return materialize(links.hint("rebalance").mapInArrow(contract_links, links.schema))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link at the first game that its end is linked to."""
-    firsts = links.groupBy("game").agg(F.min("family")).toDF("family", "first")
-    moved = skew_join(links, firsts, "family", "left")
-    return moved.select("game", F.coalesce("first", "family").alias("family")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each game, and the games that it points at, at the first of those."""
-    firsts = links.groupBy("game").agg(F.min("family").alias("first"))
-    moved = skew_join(links, firsts, "game").where(F.col("family") != F.col("first"))
-    return firsts.union(moved.select("family", "first")).toDF("game", "family").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if no game points at two others, or both points and is pointed at."""
-    claims = links.union(links.select("family", "family")).distinct()
-    return claims.groupBy("game").count().where(F.col("count") > 1).isEmpty()
