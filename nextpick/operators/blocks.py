@@ -16,8 +16,12 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from nextpick.functions.numbers import hash_bucket
 from nextpick.kernels.batches import Matcher, match_broadcast, match_tiled
+from nextpick.operators.skew import skew_join
 from nextpick.runtime import BROADCAST_BYTES, no_rows, task_count
 
+# A join's hash table takes several times the bytes of the narrow rows in it.
+_JOIN_TABLE_OVERHEAD = 6
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """An upper estimate of the memory taken by rows of numbers, text and arrays of numbers."""
@@ -36,6 +40,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def lookup_join(rows: DataFrame, stored: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a narrow stored table, leaving them in place if it can be broadcast."""
+    if _JOIN_TABLE_OVERHEAD * size_in_bytes(stored) <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(stored), on, how)
+    return skew_join(rows, stored, on, how)
+
+
 def collect_batch(rows: DataFrame) -> pa.RecordBatch:
     """Collect a table whose size the caller has checked or bounded."""
     table = rows.toArrow()

@@ -63,10 +63,16 @@ def number_within(rows: DataFrame, per: Sequence[str], order: Order, name: str)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     # Stored rows get the same id when a lost task reads them again.
     told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
-    placed = with_position(told_apart, [*per, *order, "_copy"], name)
+    placed = position_within(told_apart, per, [*order, "_copy"], name)
+    return placed.select(*rows.columns, (F.col(name) + 1).alias(name))
+
+
+def position_within(rows: DataFrame, per: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of groups of any size from 0 in ``order``, which must leave no ties."""
+    placed = with_position(rows, [*per, *order], name)
     firsts = placed.groupBy(*per).agg(F.min(name).alias("_first"))
-    number = F.col(name) - F.col("_first") + 1
-    return skew_join(placed, firsts, per).select(*rows.columns, number.alias(name))
+    position = F.col(name) - F.col("_first")
+    return skew_join(placed, firsts, per).select(*rows.columns, position.alias(name))
 
 
 def _has_large_group(rows: DataFrame, per: Sequence[str]) -> bool:

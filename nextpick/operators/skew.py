@@ -1,11 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.runtime import SKEW_DEFAULTS, apply_defaults
+from nextpick.functions.numbers import hash_bucket
+from nextpick.runtime import GROUP_ROWS, map_concurrently, materialize, task_count
+
+_PRODUCT_ROWS_PER_TASK = 20_000_000
 
 
 def skew_join(
@@ -16,9 +20,49 @@ def skew_join(
     Spark splits a skewed partition only if both sides were shuffled for the join itself. A side
     that was just grouped by the key, such as a mean per user, is used where it lies, and all rows
     of a hot key then meet in one task. Restating the key hides that partitioning. A side that
-    proves small at run time is still broadcast.
+    proves small at run time is still broadcast. Where both sides repeat keys, use ``product_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    apply_defaults(left.sparkSession, SKEW_DEFAULTS)
     restated = {key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys}
     return left.withColumns(restated).join(right.withColumns(restated), keys, how)
+
+
+def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner equi-join that is split by the rows it makes, not by the bytes it reads.
+
+    A key that both sides repeat makes a product far larger than its input, which adaptive
+    execution cannot see. Both sides are counted, and a large product is cut into tiles: each row
+    joins one stripe of its own side and is repeated for every stripe of the other.
+    """
+    spark = left.sparkSession
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = map_concurrently(spark, materialize, (left, right))
+    limit = GROUP_ROWS.of(spark)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    products = sides.dropna(subset=keys).groupBy(*keys).agg(
+        (n_left.cast("double") * n_right).alias("_product"),
+        F.ceil(n_left / math.isqrt(limit)).alias("_rows"),
+        F.ceil(n_right / math.isqrt(limit)).alias("_columns"),
+    )
+    hot = materialize(products.where(F.col("_product") > limit))
+    hot_rows = hot.agg(F.sum("_product")).first()[0]
+    if hot_rows is None:
+        return skew_join(left, right, keys)
+
+    tile = [*keys, "_row", "_column"]
+    tasks = 4 * task_count(spark, hot_rows, 4 * _PRODUCT_ROWS_PER_TASK)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        stripes, repeats = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        # Stored rows get the same id when a lost task reads them again.
+        told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
+        return (
+            skew_join(told_apart, hot, keys, "left")
+            .withColumn(own, hash_bucket(stripes, "_copy"))
+            .select(*rows.columns, own, F.explode(F.sequence(F.lit(0), repeats - 1)).alias(other))
+            .repartition(tasks, *tile)
+        )
+
+    joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")

@@ -36,15 +36,17 @@ TILE_GAMES = Limit("spark.nextpick.maxTileGames", 512)
 FOREST_EXAMPLES = Limit("spark.nextpick.maxForestExamples", 5_000)
 
 # Rows here are narrow and costly, so partitions are split at far fewer bytes than Spark's default.
-SKEW_DEFAULTS = {
+_SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
-# Settings that only take effect when a session is created.
-STARTUP_SETTINGS = {
+# What a session for these jobs should be created with. No job changes its caller's session.
+STARTUP_SETTINGS = _SKEW_SETTINGS | {
+    # Loopback TCP between an executor and its Python workers can stall under load.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Beyond 2,000 partitions, Spark otherwise averages the sizes that would reveal a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording the Python call site of every expression triples the time to build a plan.

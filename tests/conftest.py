@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.unix.domain.socket.enabled": "true",
         # Far from UTC, to catch any job that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -34,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+def sample(samples) -> Path:
+    return samples / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample(samples) -> Path:
+    return samples / "sf0.1"
 
 
 @pytest.fixture(scope="session")
