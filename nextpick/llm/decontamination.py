@@ -94,10 +94,11 @@ def _report(texts: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
         )
     )
     n_hit = F.aggregate("spans.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    item_ids = F.array_compact(F.array_distinct("item_ids"))
     share = Fraction(rule.share).limit_denominator()
     enough = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator
     return (
-        gathered.withColumns({"spans": _merged_spans(), "item_ids": F.array_distinct("item_ids")})
+        gathered.withColumns({"spans": _merged_spans(), "item_ids": item_ids})
         .select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
         .withColumn("contaminated", (F.col("n_hit") > 0) & enough)
     )
