@@ -13,8 +13,10 @@ from nextpick.kernels.batches import Batches, to_matrix, to_vectors
 from nextpick.llm.kernels.words import ALPHANUMERIC, hash_words, slice_bounds, slices, split_words
 
 _SLICE_BYTES = 1024 * 1024
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 _SWEEPS = 40
+# Most weights stay zero, and are visited only this often.
+_FULL_SWEEP_EVERY = 8
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _RIDGE = 0.01
@@ -47,10 +49,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = split_words(texts, ALPHANUMERIC)
     rows, ids = np.divmod(sorted_set(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
-    stems = pc.binary_slice(words.vocabulary, 0, _STEM_BYTES)
+    stems = (pc.binary_slice(words.vocabulary, 0, length) for length in _STEM_BYTES)
     cells = [
         rows << 32 | (hash_words(forms) >> 32).view(np.int64)[ids]
-        for forms in (words.vocabulary, stems)
+        for forms in (words.vocabulary, *stems)
     ]
     n_words = np.diff(words.offsets) + 1
     word_bytes = np.diff(offsets_of(words.ends - words.starts)[words.offsets])
@@ -122,6 +124,8 @@ def _fit_link(
     A feature's penalty falls with its log odds ratio, so that a rare slur costs less than a common
     word that merely tends to come with one.
     """
+    if not (targets == 1).any():
+        return Link(np.zeros(0, int), np.zeros(0), np.zeros(earlier.shape[1]), -np.inf)
     chosen, log_odds = _telling_columns(rows, columns, targets, max_features)
     labelled = ~np.isnan(targets)
     cells = np.flatnonzero(np.isin(columns, chosen, kind="table") & labelled[rows])
@@ -133,8 +137,9 @@ def _fit_link(
         terms.append((rows[cells[start:end]], 1.0, penalty / abs(odds)))
 
     weights, margins = np.zeros(len(terms)), np.zeros(len(targets))
-    for _ in range(_SWEEPS):
-        for term, (members, values, cost) in enumerate(terms):
+    for sweep in range(_SWEEPS):
+        for term in np.flatnonzero((weights != 0) | (sweep % _FULL_SWEEP_EVERY == 0)):
+            members, values, cost = terms[term]
             fitted = _sigmoid(margins[members])
             slope = (values * (fitted - targets[members])).sum() + _RIDGE * weights[term]
             curvature = (values**2 * fitted * (1 - fitted)).sum() + _RIDGE

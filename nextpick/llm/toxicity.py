@@ -7,7 +7,7 @@ is fitted to a bounded sample of the labelled documents, and then scores whole t
 Scoring looks only at ``text``, so null and repeated ids pass through. A null or blank text has
 probability 0 in every category. In training, a null label says nothing about its category, and
 copies of a text are one example, which is positive if any copy is. A category without positive
-examples scores below one half, and a chain without any examples scores 0.
+examples scores 0.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,9 @@ from nextpick.llm.kernels.chains import Link, chain_probabilities, fit_chain
 from nextpick.llm.sampling import sample_rows, within_bytes
 from nextpick.runtime import materialize
 
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+REJECT_ABOVE = 0.25
+
 _LINKS = "features array<int>, weights array<double>, earlier array<double>, intercept double"
 
 
@@ -36,7 +39,7 @@ class ChainSettings:
     max_bytes: int = 32 * 1024 * 1024
     folds: int = 3
     max_features: int = 1000
-    penalty: float = 1.0
+    penalty: float = 0.3
 
     def __post_init__(self) -> None:
         if self.folds < 2 or min(self.max_examples, self.max_bytes, self.max_features) < 1:
@@ -87,7 +90,9 @@ def fit_classifier_chain(
     return ClassifierChain(tuple(categories), tuple(Link(*row) for row in links.collect()))
 
 
-def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ClassifierChain, threshold: float = REJECT_ABOVE
+) -> DataFrame:
     """``doc_id``, ``p_<category>`` for each category, and whether the document is ``rejected``.
 
     The last category, which sees all others, decides: it rejects above ``threshold``.
@@ -97,6 +102,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     return scored.select("doc_id", *each, (F.element_at("all", -1) > threshold).alias("rejected"))
 
 
-def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, chain: ClassifierChain, threshold: float = REJECT_ABOVE
+) -> DataFrame:
     """The rows of ``docs`` that ``score_toxicity`` doesn't reject."""
     return docs.where(F.element_at(chain.probabilities(), -1) <= threshold)
