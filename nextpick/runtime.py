@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import cache
@@ -60,12 +60,29 @@ Result = TypeVar("Result")
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Set those of ``defaults`` that the session's owner has left unset, and name them."""
-    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, defaults[setting])
-    return unset
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings inside the block, and leave the session as it was found."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each query in the block as it ends, for jobs that store each step.
+
+    Spark otherwise keeps them until a garbage collection happens to notice.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {cleanup: "true"})
 
 
 def task_count(spark: SparkSession, work: float = 0, most: float = 1, least: float = 0) -> int:
@@ -126,8 +143,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     its true size. It is read back in ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
+    return _stored(rows, spark, _scratch_path(spark))
+
+
+class ScratchSlot:
+    """Holds one step of an iteration at a time, and removes the table of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """``materialize``. Whatever the slot returned before must not be read after this."""
+        spent, self._path = self._path, _scratch_path(self._spark)
+        stored = _stored(rows, self._spark, self._path)
+        if spent is not None:
+            system, path = filesystem.locate(self._spark, spent)
+            system.delete(path, True)
+        return stored
+
+
+def _scratch_path(spark: SparkSession) -> str:
     folder = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
-    path = f"{folder}/{uuid.uuid4().hex}"
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -14,6 +14,15 @@ class Thresholds:
     support_above: int = 10
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """A ``share`` of estimates must be this close in ``score``, and relatively in ``support``."""
+
+    score: float = 0.05
+    support: float = 0.25
+    share: float = 0.98
+
+
 @dataclass(frozen=True)
 class AlsSettings:
     """Alternating least squares. ``operators.factorization`` explains the two solvers."""
@@ -59,12 +68,29 @@ class ForestSettings:
     seed: int = 1
 
 
+@dataclass(frozen=True)
+class HybridSettings:
+    """How many ratings' worth of doubt hold a viewer's taste, and a title's correction, near zero."""
+
+    viewer_shrinkage: float = 3.0
+    title_shrinkage: float = 10.0
+
+    def __post_init__(self) -> None:
+        if min(self.viewer_shrinkage, self.title_shrinkage) <= 0:
+            raise ValueError("shrinkage must be positive")
+
+
 @dataclass(frozen=True)
 class StreamSettings:
-    """The pace of a stream.
+    """The pace and the size of a stream.
 
     Without an ``interval``, such as "1 minute", the stream handles what has arrived and stops.
+    ``state_partitions`` and ``table_parts`` are fixed at its first start, so choose them for the
+    size it will reach. The former defaults to the session's shuffle partitions, if those are set,
+    and otherwise to the latter.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
+    table_parts: int = 32

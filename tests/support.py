@@ -2,8 +2,7 @@
 
 import importlib
 import importlib.util
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -105,18 +104,3 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)))
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

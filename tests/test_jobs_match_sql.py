@@ -3,7 +3,8 @@
 import pytest
 
 from nextpick.cli import JOBS
-from tests.support import TIGHT_LIMITS, assert_same_rows, run_sql, session_settings, sql_of
+from nextpick.runtime import session_settings
+from tests.support import TIGHT_LIMITS, assert_same_rows, run_sql, sql_of
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 

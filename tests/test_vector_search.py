@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from nextpick.kernels.scores import best_of_held_items
 from nextpick.operators import vector_search
-from nextpick.runtime import BROADCAST_BYTES
-from tests.support import rows_of, session_settings
+from nextpick.runtime import BROADCAST_BYTES, session_settings
+from tests.support import rows_of
 
 # The last two differ by less than the six decimals that are compared.
 VECTORS = st.lists(st.sampled_from([-1.0, 0.0, 1.0, 1 + 2**-24]), min_size=2, max_size=2)
