@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whatever storage Spark itself can reach."""
 
-from collections.abc import Iterator
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,14 +19,31 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    system, path = locate(spark, location)
-    system.create(path, False).close()
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names that match a glob."""
+    system, path = locate(spark, pattern)
+    return [entry.getPath().getName() for entry in system.globStatus(path) or []]
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names that match a glob, last first. They are fetched only as far as they are read."""
-    system, path = locate(spark, pattern)
-    entries = system.globStatus(path) or []
-    for index in reversed(range(len(entries))):
-        yield entries[index].getPath().getName()
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a place that must be free."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears with all its text at once."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    system, path = locate(spark, draft)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,152 +1,266 @@
 """Publishing results as numbered releases of plain Parquet tables.
 
-Each run of a job, and each batch of a stream, writes a new folder and marks it published last::
+Each run of a job, and each batch of a stream, writes a new folder and then a manifest::
 
-    <output>/release-0000000002-5f3a9c1e/recommendations/part-*.parquet
-    <output>/release-0000000002-5f3a9c1e/_PUBLISHED
+    <output>/_releases/0000000002-5f3a9c1e/recommendations/part-*.parquet
+    <output>/_manifests/0000000002.json
+    <output>/current/recommendations/part-*.parquet
 
-Readers see the newest published release. So a new run replaces the earlier one all at once, the
-tables of one run always match, and a run that stops halfway changes nothing. Nothing is ever
-overwritten or deleted.
+The newest manifest names the folders of every table. So a new run replaces the earlier one all at
+once, the tables of one run always match, and a run that stops halfway changes nothing. Nothing is
+ever overwritten or deleted.
+
+For readers without this library, ``current`` has a copy of the tables that were last written whole.
+Tables that are kept up by appends and upserts are read through ``Store.read``. They may be cut into
+parts by an expression of their key, so that a batch reads and rewrites only the parts it touches.
 """
 
+import json
 import logging
-import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextpick import filesystem
-from nextpick.operators.skew import skew_join
-from nextpick.runtime import map_concurrently, new_folder
+from nextpick.runtime import map_concurrently, new_folder, no_rows
 
 Output = str | PathLike | None
 
-# After this many releases of changes a table is written whole again, which keeps reads short.
+# More folders of changes, or of appended rows, than this are merged, which keeps reads short.
 MAX_PENDING_CHANGES = 24
 
-_RELEASE_NAME = re.compile(r"release-(\d{10})-\w+")
-_MARKER = "_PUBLISHED"
-_APPENDED = ".appended"
-_CHANGED = ".changed"
+_WHOLE = "all"
 
 _log = logging.getLogger(__name__)
 
 
+def hash_parts(column: str, parts: int) -> str:
+    """An expression that cuts a table into that many parts by one column of its key."""
+    return f"pmod(xxhash64({column}), {parts:d})"
+
+
+@dataclass
+class _Table:
+    """A manifest's entry: for each part, its folders of ``rows`` and of later ``changes``."""
+
+    schema: str
+    part_by: str | None = None
+    key: list[str] = field(default_factory=list)
+    appends: int = 0
+    rows: dict[str, list[str]] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
+
+    def row_type(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema)).toNullable()
+
+    def change_type(self) -> StructType:
+        row = self.row_type()
+        values = StructType([column for column in row if column.name not in self.key])
+        keys = StructType([row[name] for name in self.key])
+        return keys.add("new_values", values).add("release", "long")
+
+
 class Store:
     """An output folder. Without a ``folder``, a new one is made in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: Output = None):
         self.spark = spark
+        self.has_other_readers = folder is not None
         self.folder = new_folder(spark, "output") if folder is None else str(folder).rstrip("/")
 
     def releases(self) -> Iterator["Release"]:
         """The published releases, newest first."""
-        for name in filesystem.names_descending(self.spark, f"{self.folder}/release-*"):
-            match = _RELEASE_NAME.fullmatch(name)
-            if match and filesystem.exists(self.spark, f"{self.folder}/{name}/{_MARKER}"):
-                yield Release(self, int(match[1]), f"{self.folder}/{name}")
+        for place in reversed(range(self._manifest_count())):
+            manifest = json.loads(filesystem.read_text(self.spark, self._manifest(place)))
+            tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+            yield Release(self, manifest["number"], manifest["name"], tables)
 
     def latest(self) -> "Release | None":
         return next(self.releases(), None)
 
+    def read(self, table: str) -> DataFrame:
+        """The table as of the newest published release."""
+        return (self.latest() or Release(self, 0, "", {})).read(table)
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator["Release"]:
         """Open the next release. Readers see it once the block ends without an error."""
+        manifest, latest = self._manifest(self._manifest_count()), self.latest()
         if number is None:
-            latest = self.latest()
             number = 0 if latest is None else latest.number + 1
-        folder = f"{self.folder}/release-{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield Release(self, number, folder)
-        filesystem.create_empty_file(self.spark, f"{folder}/{_MARKER}")
-        _log.info("published %s", folder)
-
-    def read(self, table: str) -> DataFrame:
-        """The table as of the newest published release."""
-        row_paths, change_paths = self.paths_of(table)
-        if not row_paths:
-            raise FileNotFoundError(f"no table {table} is published in {self.folder}")
-        rows = self.spark.read.parquet(*row_paths)
-        if change_paths:
-            rows = _apply_changes(rows, self.spark.read.parquet(*change_paths))
-        return rows
-
-    def paths_of(self, table: str) -> tuple[list[str], list[str]]:
-        """The folders that hold a table's current rows, and those with later changes to them."""
-        row_paths, change_paths = [], []
-        for release in self.releases():
-            path = release.path_of(table)
-            if filesystem.exists(self.spark, path):
-                return [*row_paths, path], change_paths
-            if filesystem.exists(self.spark, path + _APPENDED):
-                row_paths.append(path + _APPENDED)
-            elif filesystem.exists(self.spark, path + _CHANGED):
-                change_paths.append(path + _CHANGED)
-        return row_paths, change_paths
+        name = f"_releases/{number:010d}-{uuid.uuid4().hex[:8]}"
+        release = Release(self, number, name, latest.tables if latest else {})
+        yield release
+
+        staged = self._stage_copies(release)
+        tables = {table: asdict(entry) for table, entry in release.tables.items()}
+        content = json.dumps({"number": number, "name": name, "tables": tables})
+        filesystem.create_text(self.spark, manifest, content)
+        if staged:
+            current = f"{self.folder}/current"
+            if filesystem.exists(self.spark, current):
+                filesystem.rename(self.spark, current, release.path_of("_replaced"))
+            filesystem.rename(self.spark, staged, current)
+        _log.info("published %s/%s", self.folder, name)
+
+    def _stage_copies(self, release: "Release") -> str | None:
+        if not (self.has_other_readers and release.whole_tables):
+            return None
+        staged = release.path_of("_staged")
+        map_concurrently(
+            self.spark,
+            lambda table: release.read(table).write.parquet(f"{staged}/{table}"),
+            release.whole_tables,
+        )
+        return staged
+
+    def _manifest(self, place: int) -> str:
+        return f"{self.folder}/_manifests/{place:010d}.json"
+
+    def _manifest_count(self) -> int:
+        """Manifests are numbered without gaps, so bisection finds the last without a listing."""
+
+        def is_missing(place: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest(place))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=is_missing)
 
 
 @dataclass(frozen=True)
 class Release:
-    """The tables that one run, or one batch of a stream, publishes together."""
+    """The tables as of one run, or one batch of a stream. Its reads include its own writes."""
 
     store: Store
     number: int
-    folder: str
+    name: str
+    tables: dict[str, _Table]
+    whole_tables: list[str] = field(default_factory=list)
 
     def path_of(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return f"{self.store.folder}/{self.name}/{name}"
+
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The table, or only those of its parts that the rows of ``near`` fall in."""
+        if table not in self.tables:
+            raise FileNotFoundError(f"no table {table} is published in {self.store.folder}")
+        entry = self.tables[table]
+        if near is None or entry.part_by is None:
+            return self._read_parts(entry, {*entry.rows, *entry.changes})
+        parts = near.selectExpr(f"string({entry.part_by})").distinct().collect()
+        return self._read_parts(entry, {part for (part,) in parts})
+
+    def read_or_empty(self, table: str, like: DataFrame, near: DataFrame) -> DataFrame:
+        """``read``, but a table that doesn't exist yet is empty, with the columns of ``like``."""
+        return self.read(table, near) if table in self.tables else like.limit(0)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table, and return it as stored."""
-        rows.write.parquet(self.path_of(table))
-        return self.store.spark.read.schema(rows.schema).parquet(self.path_of(table))
+        """Replace a table that is always written whole, and return it as stored."""
+        self.whole_tables.append(table)
+        return self.restart(table, rows)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once."""
         stored = map_concurrently(self.store.spark, lambda item: self.write(*item), tables.items())
         return dict(zip(tables, stored))
 
+    def restart(self, table: str, rows: DataFrame, part_by: str | None = None) -> DataFrame:
+        """Replace a table that later releases amend. ``part_by`` is SQL for an integer."""
+        self._start(table, rows, part_by)
+        return self.read(table)
+
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that is only ever appended to."""
-        rows.write.parquet(self.path_of(table) + _APPENDED)
+        """Add rows to a table that is only ever appended to.
 
-    def previous(self, table: str, like: DataFrame) -> DataFrame:
-        """The table before this release; empty, with the columns of ``like``, if it is new."""
-        row_paths, _ = self.store.paths_of(table)
-        return self.store.read(table) if row_paths else like.limit(0)
+        Folders merge as the digits of a counter carry, so a row is rewritten a logarithmic number
+        of times, and as few folders are left.
+        """
+        entry = self.tables.setdefault(table, _Table(rows.schema.json()))
+        entry.appends += 1
+        folders, count = entry.rows.setdefault(_WHOLE, []), entry.appends
+        while count % (MAX_PENDING_CHANGES + 1) == 0:
+            count //= MAX_PENDING_CHANGES + 1
+            rows = rows.unionByName(self._scan(folders[-MAX_PENDING_CHANGES:], entry.row_type()))
+            del folders[-MAX_PENDING_CHANGES:]
+        folders += self._save(table, rows, None)[_WHOLE]
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace all rows of each key in ``rows``, drop the ``removed`` keys, return the table.
-
-        Only the changes are written. A key must be non-null and occur in them once.
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        part_by: str | None = None,
+    ) -> None:
+        """Replace all rows of each key in ``rows``, and drop the ``removed`` keys.
+
+        Only the changes are written, until a part has gathered too many. A key must be non-null
+        and occur in them once. ``part_by`` counts only when the table is new.
         """
-        row_paths, change_paths = self.store.paths_of(table)
-        if not row_paths:
-            return self.write(table, rows)
-        values = F.struct(*(name for name in rows.columns if name not in key))
+        if table not in self.tables:
+            return self._start(table, rows, part_by)
+        entry = self.tables[table]
+        entry.key = list(key)
+        values = F.struct(*entry.change_type()["new_values"].dataType.names)
         changes = rows.select(*key, values.alias("new_values"))
         if removed is not None:
             changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
         changes = changes.withColumn("release", F.lit(self.number).cast("bigint"))
-        if len(change_paths) >= MAX_PENDING_CHANGES:
-            return self.write(table, _apply_changes(self.store.read(table), changes))
-        return _apply_changes(self.store.read(table), self.write(table + _CHANGED, changes))
-
-
-def _apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        for part, folders in self._save(f"{table}.changed", changes, entry.part_by).items():
+            entry.changes.setdefault(part, []).extend(folders)
+
+        if due := {part for part, own in entry.changes.items() if len(own) > MAX_PENDING_CHANGES}:
+            merged = self._save(table, self._read_parts(entry, due), entry.part_by)
+            for part in due:
+                entry.rows[part] = merged.get(part, [])
+                del entry.changes[part]
+
+    def _start(self, table: str, rows: DataFrame, part_by: str | None) -> None:
+        saved = self._save(table, rows, part_by)
+        self.tables[table] = _Table(rows.schema.json(), part_by, rows=saved)
+
+    def _save(self, name: str, rows: DataFrame, part_by: str | None) -> dict[str, list[str]]:
+        """Write rows, and return the folder of each part that has any."""
+        if part_by is None:
+            rows.write.parquet(self.path_of(name))
+            return {_WHOLE: [f"{self.name}/{name}"]}
+        parted = rows.withColumn("part", F.expr(part_by)).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self.path_of(name))
+        folders = filesystem.names(self.store.spark, f"{self.path_of(name)}/part=*")
+        return {own.removeprefix("part="): [f"{self.name}/{name}/{own}"] for own in folders}
+
+    def _read_parts(self, entry: _Table, parts: set[str]) -> DataFrame:
+        def folders(listed: Mapping[str, list[str]], chosen: Iterable[str]) -> list[str]:
+            return [folder for part in sorted(chosen) for folder in listed.get(part, ())]
+
+        amended = parts & entry.changes.keys()
+        settled = self._scan(folders(entry.rows, parts - amended), entry.row_type())
+        if not amended:
+            return settled
+        rows = self._scan(folders(entry.rows, amended), entry.row_type())
+        changes = self._scan(folders(entry.changes, amended), entry.change_type())
+        return settled.unionByName(_apply_changes(rows, changes, entry.key))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self.store.spark
+        paths = [f"{self.store.folder}/{folder}" for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def _apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """``rows`` under each key's newest change. Null ``new_values`` remove the key."""
-    key = changes.drop("new_values", "release").columns
     newest = changes.groupBy(*key).agg(F.max_by("new_values", "release").alias("new_values"))
     written = newest.where(F.col("new_values").isNotNull()).select(*key, "new_values.*")
-    untouched = skew_join(rows, changes.select(*key), key, "left_anti")
-    return untouched.select(*rows.columns).unionByName(written)
+    return rows.join(changes.select(*key), key, "left_anti").unionByName(written)
 
 
 def publish_table(rows: DataFrame, output: Output, table: str) -> DataFrame:

@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from nextpick.sources import store as store_module
-from nextpick.sources.store import Store, publish_table
+from nextpick.sources.store import Store, hash_parts, publish_table
 from tests.support import frame, rows_of
 
 
@@ -9,6 +11,10 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value int", rows)
 
 
+def folders_read(table):
+    return {Path(file).parent for file in table.inputFiles()}
+
+
 def test_a_new_run_replaces_the_earlier_one_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     first = publish_table(pairs(spark, ("a", 1)), tmp_path, "t")
@@ -17,6 +23,13 @@ def test_a_new_run_replaces_the_earlier_one_and_deletes_nothing(spark, tmp_path)
     assert rows_of(first) == [("a", 1)] and (tmp_path / "notes.txt").exists()
 
 
+def test_other_readers_find_only_the_newest_run_at_one_place(spark, tmp_path):
+    for row in [("a", 1), ("b", 2)]:
+        publish_table(pairs(spark, row), tmp_path, "t")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/current/t")) == [row]
+        assert rows_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [row]
+
+
 def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, tmp_path):
     store = Store(spark, tmp_path)
     publish_table(pairs(spark, ("a", 1)), tmp_path, "t")
@@ -24,6 +37,7 @@ def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, tmp_path):
         release.write("t", pairs(spark, ("b", 2)))
         raise InterruptedError
     assert rows_of(store.read("t")) == [("a", 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/current/t")) == [("a", 1)]
     publish_table(pairs(spark, ("c", 3)), tmp_path, "t")
     assert rows_of(store.read("t")) == [("c", 3)]
     assert [release.number for release in store.releases()] == [1, 0]
@@ -41,8 +55,39 @@ def test_upserts_replace_and_remove_keys_across_rewrites(spark, tmp_path, monkey
     publish_table(pairs(spark, *expected), tmp_path, "t")
     for written, removed in [(("a", 1), "b"), (("b", None), "a"), (("c", 3), "x"), (("a", 4), "c")]:
         with store.publish() as release:
-            table = release.upsert("t", pairs(spark, written), ["key"], pairs(spark, (removed, 0)))
+            release.upsert("t", pairs(spark, written), ["key"], pairs(spark, (removed, 0)))
+            table = release.read("t")
         untouched = [row for row in expected if row[0] not in (written[0], removed)]
         expected = sorted([written, *untouched])
         assert rows_of(table) == rows_of(store.read("t")) == expected
-    assert [len(paths) for paths in store.paths_of("t")] == [1, 1]
+    assert len(folders_read(store.read("t"))) == 2
+
+
+def test_only_the_parts_that_change_are_read_and_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
+    store, rows = Store(spark, tmp_path), {str(number): 0 for number in range(40)}
+    with store.publish() as release:
+        first = folders_read(release.restart("t", pairs(spark, *rows.items()), hash_parts("key", 4)))
+    for value in (1, 2, 3):
+        with store.publish() as release:
+            release.upsert("t", pairs(spark, ("7", value)), ["key"])
+    assert dict(rows_of(store.read("t"))) == rows | {"7": 3}
+    assert len(folders_read(store.read("t")) & first) == 3
+    assert len(folders_read(store.latest().read("t", near=pairs(spark, ("7", 0))))) == 1
+
+
+def test_appended_rows_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
+    store = Store(spark, tmp_path)
+    for number in range(13):
+        with store.publish() as release:
+            release.append("t", pairs(spark, ("a", number)))
+    assert rows_of(store.read("t")) == [("a", number) for number in range(13)]
+    assert len(folders_read(store.read("t"))) == 3
+
+
+def test_of_two_runs_at_once_only_one_publishes(spark, tmp_path):
+    with pytest.raises(FileExistsError), Store(spark, tmp_path).publish() as release:
+        release.write("t", pairs(spark, ("slow", 1)))
+        publish_table(pairs(spark, ("fast", 2)), tmp_path, "t")
+    assert rows_of(Store(spark, tmp_path).read("t")) == [("fast", 2)]
