@@ -1,26 +1,29 @@
 """From descriptions to tokens, word vectors and one vector per text."""
 
-from dataclasses import dataclass
+import math
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import hash_bucket
 from nextpick.functions.text import split_tokens
 from nextpick.functions.vectors import is_vector
+from nextpick.kernels.skip_gram import Training, train_shards
+from nextpick.operators.blocks import collect_batch
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import BROADCAST_BYTES, materialize, task_count
 from nextpick.settings import WordVectorSettings
 
 # A literal list travels inside the plan, so it gets a small share of the broadcast limit.
 _PLAN_BYTES_PER_WORD = 32 * 1024
-# What MLlib's trainer keeps per word besides its vectors: the text and two paths of 40 steps.
-_TRAINER_BYTES_PER_WORD = 450
-_MIN_TOKENS_PER_TRAINER = 25_000
-_MAX_TOKENS_PER_TRAINER = 50_000_000
-_WHOLE_TEXT = 1 << 24
+_TOKENS_PER_SHARD = 1_000_000
+_SHARDS_PER_TASK = 16
+_ANCHOR_WORDS = 20_000
+# Learned numbers are multiples of this, so that they add up to the same in any order.
+_RESOLUTION = 2.0**-24
+_TRAINED = "word string, occurrences long, embedding array<double>, context array<double>"
 
 
 def tokenize(rows: DataFrame, text: str = "description") -> DataFrame:
@@ -89,74 +92,50 @@ def embed_items(texts: DataFrame, word_vectors: DataFrame, dimensions: int) -> D
     )
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """Learned word vectors. With ``slots``, words were hashed to that many shared vectors."""
-
-    model: Word2VecModel | None
-    dimensions: int
-    words: DataFrame
-    slots: int | None
-
-    def word_vectors(self) -> DataFrame:
-        """``word``, ``occurrences`` and ``embedding`` of every word that was learned."""
-        if self.model is None:
-            return self.words.withColumn("embedding", self._zeros())
-        vectors = self.model.getVectors().select(
-            F.col("word").alias("unit"), vector_to_array("vector").alias("embedding")
-        )
-        units = self.words.withColumn("unit", _unit(F.col("word"), self.slots))
-        return units.join(vectors, "unit").drop("unit")
-
-    def embed(self, texts: DataFrame) -> DataFrame:
-        """Add ``vector``: the mean of the vectors of ``tokens``, or zeros without any."""
-        if self.model is None:
-            return texts.withColumn("vector", self._zeros())
-        averaged = self.model.transform(_with_units(texts, self.slots))
-        return averaged.select(*texts.columns, vector_to_array("mean").alias("vector"))
-
-    def _zeros(self) -> Column:
-        return F.array_repeat(F.lit(0.0), self.dimensions)
-
-
-def _unit(word: Column, slots: int | None) -> Column:
-    return word if slots is None else hash_bucket(slots, word).cast("string")
-
-
-def _with_units(texts: DataFrame, slots: int | None) -> DataFrame:
-    return texts.withColumn("units", F.transform("tokens", lambda word: _unit(word, slots)))
-
-
 def fit_word_vectors(
     texts: DataFrame, settings: WordVectorSettings = WordVectorSettings()
-) -> WordModel:
-    """Learn skip-gram vectors from ``tokens``, which are read several times.
-
-    The corpus is spread over as many trainers as it can feed, where MLlib's default is one. MLlib
-    broadcasts the model, so a vocabulary beyond the broadcast limit is hashed down to fit: every
-    word still gets a vector, but some share one.
+) -> DataFrame:
+    """``word``, ``occurrences`` and a skip-gram ``embedding`` for each word of ``tokens``.
+
+    The texts are dealt by ``movie_id`` into shards of a fixed size, which tasks train on their
+    own, and a word's vectors are then averaged by its occurrences. So no machine holds the
+    vocabulary, and the result doesn't depend on the cluster. One shard goes first, and the others
+    start from its most frequent words, which gives all of them the same axes. Words below
+    ``min_count`` serve as context but get no row.
     """
     spark = texts.sparkSession
-    counts = texts.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    words = materialize(
-        counts.where(F.col("count") >= settings.min_count).withColumnRenamed("count", "occurrences")
+    texts = texts.select("movie_id", "tokens").where(F.size("tokens") > 0)
+    shards = math.ceil((texts.agg(F.sum(F.size("tokens"))).first()[0] or 1) / _TOKENS_PER_SHARD)
+    texts = texts.withColumn("shard", hash_bucket(shards, "movie_id"))
+    training = Training(settings.dimensions, settings.window, settings.passes, settings.seed)
+
+    def train(rows: DataFrame, tasks: int, start: Broadcast | None) -> DataFrame:
+        ordered = rows.repartition(tasks, "shard").sortWithinPartitions("shard", "movie_id")
+        return ordered.mapInArrow(partial(train_shards, training, start), _TRAINED)
+
+    first = texts.agg(F.min("shard")).first()[0] if shards > 1 else 0
+    trained = materialize(train(texts.where(F.col("shard") == first), 1, None))
+    if shards > 1:
+        anchors = trained.orderBy(F.desc("occurrences"), "word").limit(_ANCHOR_WORDS)
+        start = spark.sparkContext.broadcast(collect_batch(anchors))
+        tasks = task_count(spark, shards, _SHARDS_PER_TASK)
+        trained = trained.union(train(texts.where(F.col("shard") != first), tasks, start))
+
+    def mean(dim: int) -> Column:
+        steps = F.sum(F.rint(F.get("embedding", dim) / _RESOLUTION) * F.col("occurrences"))
+        return F.rint(steps / F.sum("occurrences")) * _RESOLUTION
+
+    words = trained.groupBy("word").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.array(*map(mean, range(settings.dimensions))).alias("embedding"),
     )
-    n_words, n_tokens = words.agg(F.count("*"), F.sum("occurrences")).first()
-    if n_words < 2:
-        return WordModel(None, settings.dimensions, words, None)
-
-    capacity = BROADCAST_BYTES.of(spark) // (_TRAINER_BYTES_PER_WORD + 8 * settings.dimensions)
-    slots = None if n_words <= capacity else max(capacity, 2)
-    trainers = task_count(spark, n_tokens, _MAX_TOKENS_PER_TRAINER, _MIN_TOKENS_PER_TRAINER)
-    model = Word2Vec(
-        inputCol="units",
-        outputCol="mean",
-        vectorSize=settings.dimensions,
-        windowSize=settings.window,
-        minCount=settings.min_count,
-        maxIter=settings.passes,
-        seed=settings.seed,
-        numPartitions=trainers,
-        maxSentenceLength=_WHOLE_TEXT,
-    ).fit(_with_units(texts, slots))
-    return WordModel(model, settings.dimensions, words, slots)
+    return words.where(F.col("occurrences") >= settings.min_count)
+
+
+def with_learned_vectors(
+    texts: DataFrame, settings: WordVectorSettings = WordVectorSettings()
+) -> DataFrame:
+    """Learn word vectors, and replace ``tokens`` by ``n_tokens`` and their mean ``vector``."""
+    words = materialize(fit_word_vectors(texts, settings))
+    vectors = embed_items(texts.select("movie_id", "tokens"), words, settings.dimensions)
+    return texts.drop("tokens").join(vectors.drop("n_known"), "movie_id")

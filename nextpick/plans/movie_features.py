@@ -59,9 +59,8 @@ def learn_word_vectors(
     words: WordVectorSettings = WordVectorSettings(),
 ) -> DataFrame:
     """Learn word vectors from the descriptions, and publish them for later jobs to embed with."""
-    corpus = materialize(read_tokenized_movies(spark, source).select("tokens"))
-    model = text.fit_word_vectors(corpus, words)
-    return publish_table(model.word_vectors(), output, "word_vectors")
+    corpus = materialize(read_tokenized_movies(spark, source).select("movie_id", "tokens"))
+    return publish_table(text.fit_word_vectors(corpus, words), output, "word_vectors")
 
 
 def learn_movie_vectors(
@@ -72,11 +71,9 @@ def learn_movie_vectors(
     words: WordVectorSettings = WordVectorSettings(),
 ) -> DataFrame:
     """Learn word vectors, and publish every movie's mean of them as a plain array."""
-    movies = materialize(read_tokenized_movies(spark, source).drop("movie_id", "text"))
-    embedded = text.fit_word_vectors(movies, words).embed(movies)
-    exported = embedded.select(
-        "row_index", "title", F.size("tokens").alias("n_tokens"), F.col("vector").alias("embedding")
-    )
+    movies = materialize(read_tokenized_movies(spark, source).drop("text"))
+    embedded = text.with_learned_vectors(movies, words)
+    exported = embedded.select("row_index", "title", "n_tokens", F.col("vector").alias("embedding"))
     return publish_table(exported, output, "movie_vectors")
 
 

@@ -13,7 +13,7 @@ from nextpick.operators.content import lookup_vectors
 from nextpick.operators.filters import require
 from nextpick.operators.ranking import top_overall
 from nextpick.operators.skew import skew_join
-from nextpick.operators.text import fit_word_vectors
+from nextpick.operators.text import with_learned_vectors
 from nextpick.plans.common import (
     DIMENSIONS,
     embed_with_stored_vectors,
@@ -43,8 +43,7 @@ def recommend_movies_by_taste(
     """
     ratings = read_ratings(spark, source)
     texts = materialize(read_tokenized_movies(spark, source, text_columns))
-    embedded = fit_word_vectors(texts, words).embed(texts)
-    movies = materialize(embedded.select("title", "text", "vector"))
+    movies = materialize(with_learned_vectors(texts, words).select("title", "text", "vector"))
     model = taste.fit_taste_model(materialize(taste.counted_examples(movies, ratings)), forest)
     scored = taste.predict_taste(model, taste.unseen_items(movies, ratings).distinct())
     best = top_overall(scored, [F.desc("prediction"), "title", "text"], length)
@@ -61,9 +60,14 @@ def recommend_movies_enriched_text(
     output: Output = None,
     *,
     text_columns: Sequence[str] = catalog.ENRICHED_TEXT_COLUMNS,
+    words: WordVectorSettings = WordVectorSettings(),
+    forest: ForestSettings = ForestSettings(),
+    length: int = 20,
 ) -> DataFrame:
     """Run ``recommend_movies_by_taste`` on genre, first writer and description together."""
-    return recommend_movies_by_taste(spark, source, output, text_columns=text_columns)
+    return recommend_movies_by_taste(
+        spark, source, output, text_columns=text_columns, words=words, forest=forest, length=length
+    )
 
 
 def movie_training_set(
