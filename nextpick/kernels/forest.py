@@ -1,4 +1,4 @@
-"""Small regression forests, one per row of packed examples.
+"""Small regression forests, one per viewer.
 
 MLlib fits one forest per Spark job, which cannot serve millions of viewers. Here all trees of a
 forest grow together, a level at a time, by MLlib's rules: bootstrap samples, a third of the
@@ -6,12 +6,14 @@ dimensions per node, the split that most reduces variance, and categories ordere
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from nextpick.kernels.batches import Batches, run_bounds, side_by_side, to_matrix
+from nextpick.kernels.arrays import scramble
+from nextpick.kernels.batches import Batches, run_bounds, runs, side_by_side, to_matrix
 
 _MIN_GAIN = 1e-9
 _MOVIES_PER_STEP = 4096
@@ -28,54 +30,58 @@ class _Level(NamedTuple):
 
 
 def predict_per_viewer(
-    depth: int, max_categories: int, movies: pa.RecordBatch, viewer_batches: Batches
+    trees: int, depth: int, max_categories: int, movies: pa.RecordBatch, batches: Batches
 ) -> Batches:
-    """Fit a forest to each row's ``examples``, and predict every one of ``movies`` with it."""
+    """Grow each ``lot`` of a viewer's trees, and give its part of the prediction of each movie."""
     targets = to_matrix(movies["vector"])
     steps = np.array_split(targets, math.ceil(len(targets) / _MOVIES_PER_STEP))
     labels = movies.drop_columns(["vector"])
-    for viewers in viewer_batches:
-        owners = viewers.drop_columns(["examples", "trees", "seed"])
-        for row in range(len(viewers)):
-            trees, seed = viewers["trees"][row].as_py(), viewers["seed"][row].as_py()
-            examples = viewers["examples"][row].values
-            vectors = to_matrix(examples.field("vector"))
-            ratings = np.asarray(examples.field("rating"))
-            copies = np.asarray(examples.field("copies"))
-            forest = Forest(vectors, ratings, copies, trees, depth, max_categories, seed)
-            predicted = np.concatenate([forest.predict(step) for step in steps])
-            owner = owners.take(np.full(len(targets), row))
-            yield side_by_side(owner, labels, prediction=predicted)
+    for _, pieces in runs(batches, "lot"):
+        rows = pa.concat_batches(list(pieces))
+        first, lots, seed = (rows[name][0].as_py() for name in ("first_tree", "lots", "seed"))
+        vectors = to_matrix(rows["vector"])
+        ratings, copies = np.asarray(rows["rating"]), np.asarray(rows["copies"])
+        order = np.lexsort([*vectors.T, ratings, copies])
+        examples = vectors[order], ratings[order], copies[order]
+        forest = Forest(*examples, range(first, trees, lots), depth, max_categories, seed)
+        part = np.concatenate([forest.predict(step) for step in steps]) * forest.trees / trees
+        viewer = rows.select(["viewer_id"]).take(np.zeros(len(targets), int))
+        yield side_by_side(viewer, labels, prediction=part)
 
 
 class Forest:
-    """A forest fitted to distinct examples that each stand for ``copies`` equal ones."""
+    """Numbered ``trees`` fitted to distinct examples that each stand for ``copies`` equal ones.
+
+    A tree depends only on the examples, the seed and its number, not on the trees grown with it.
+    """
 
     def __init__(
         self,
         vectors: np.ndarray,
         ratings: np.ndarray,
         copies: np.ndarray,
-        trees: int,
+        trees: Sequence[int],
         depth: int,
         max_categories: int,
         seed: int,
     ):
-        self.trees = trees
+        self.trees = len(trees)
         self.max_categories = max_categories
         self.values = [np.unique(column) for column in vectors.T]
         self.is_categorical = np.array([len(values) <= max_categories for values in self.values])
         self.levels: list[_Level] = []
 
-        random = np.random.default_rng(seed % 2**64)
-        drawn = random.multinomial(copies.sum(), copies / copies.sum(), size=trees)
+        seeds = scramble(scramble(np.array([seed])) + np.array(trees, np.uint64))
+        total, shares = copies.sum(), copies / copies.sum()
+        drawn = np.array([np.random.default_rng(own).multinomial(total, shares) for own in seeds])
         nodes, rows = np.nonzero(drawn)
         weights = drawn[nodes, rows].astype(float)
         features = self._encode(vectors)
         while len(rows):
             may_split = len(self.levels) < depth
-            level = self._split(nodes, features[rows], ratings[rows], weights, may_split, random)
+            level = self._split(nodes, features[rows], ratings[rows], weights, may_split, seeds)
             self.levels.append(level)
+            seeds = scramble(~seeds[level.child >= 0, None] + np.arange(2, dtype=np.uint64)).ravel()
             nodes, going_on = self._step(level, nodes, features, rows)
             rows, weights = rows[going_on], weights[going_on]
 
@@ -125,7 +131,7 @@ class Forest:
         ratings: np.ndarray,
         weights: np.ndarray,
         may_split: bool,
-        random: np.random.Generator,
+        seeds: np.ndarray,
     ) -> _Level:
         """Give every node of a level its mean rating and its best split, if it has one."""
         sizes = np.bincount(nodes, weights)
@@ -141,7 +147,8 @@ class Forest:
             category_means=np.zeros((count, codes)),
         )
         tries = math.ceil(width / 3) if may_split else 0
-        for tried in random.random((width, count)).argsort(axis=0)[:tries]:
+        draws = scramble(seeds + np.arange(width, dtype=np.uint64)[:, None])
+        for tried in draws.argsort(axis=0)[:tries]:
             dimensions = tried[nodes]
             values = features[np.arange(len(nodes)), dimensions]
             slots = nodes * codes + np.where(self.is_categorical[dimensions], values, 0).astype(int)
@@ -175,6 +182,8 @@ def _best_cuts(
     # Each node's residuals add up to zero, so the running sum restarts by itself.
     gains = np.cumsum(residuals[order]) ** 2 * sizes[nodes] / (left * np.maximum(right, 1))
     gains[(right == 0) | (following == keys)] = 0
+    # Rounding keeps the noise that earlier nodes leave in the running sum from breaking ties.
+    gains = gains.astype(np.float32)
     starts = run_bounds(nodes)[:-1]
     best = np.maximum.reduceat(gains, starts)
     cuts = np.maximum.reduceat(np.where(gains == best[nodes], np.arange(len(nodes)), 0), starts)

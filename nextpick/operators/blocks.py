@@ -54,29 +54,36 @@ def collect_batch(rows: DataFrame) -> pa.RecordBatch:
 
 
 def match_all(
-    streamed: DataFrame, held: DataFrame, held_bytes: int, matcher: Matcher, schema: StructType
+    streamed: DataFrame,
+    held: DataFrame,
+    held_bytes: int,
+    matcher: Matcher,
+    schema: StructType,
+    together: Sequence[str] = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """Let every row of ``streamed`` meet every row of ``held`` in ``matcher`` exactly once.
 
     A ``held`` table within the broadcast limit goes to every task as a single block, and nothing
-    is shuffled. A larger one is cut into blocks, and the rows are sent to each block.
+    is shuffled. A larger one is cut into blocks, and the rows are sent to each block. Streamed
+    rows that agree in the columns ``together`` arrive in a row, in one of at least ``tasks`` tasks.
     """
     spark = streamed.sparkSession
     blocks = math.ceil(held_bytes / BROADCAST_BYTES.of(spark))
     if blocks == 0:
         return no_rows(spark, schema)
     if blocks == 1:
+        if together:
+            streamed = streamed.repartition(tasks, *together).sortWithinPartitions(*together)
         shared = spark.sparkContext.broadcast(collect_batch(held))
         return streamed.mapInArrow(partial(match_broadcast, matcher, shared), schema)
 
-    stripes = math.ceil(4 * task_count(spark) / blocks)
-    streamed = streamed.select("*", _spread(stripes).alias("stripe"), _each(blocks).alias("block"))
-    held = held.select("*", _spread(blocks).alias("block"), _each(stripes).alias("stripe"))
-    return match_within(streamed, held, ["block", "stripe"], matcher, schema, blocks * stripes)
-
-
-def _spread(ways: int) -> Column:
-    return hash_bucket(ways, "*")
+    stripes = max(tasks, math.ceil(4 * task_count(spark) / blocks))
+    stripe = hash_bucket(stripes, *(together or ["*"])).alias("stripe")
+    streamed = streamed.select("*", stripe, _each(blocks).alias("block"))
+    held = held.select("*", hash_bucket(blocks, "*").alias("block"), _each(stripes).alias("stripe"))
+    tile = ["block", "stripe"]
+    return match_within(streamed, held, tile, matcher, schema, blocks * stripes, together)
 
 
 def _each(ways: int) -> Column:
@@ -90,10 +97,12 @@ def match_within(
     matcher: Matcher,
     schema: StructType,
     tasks: int,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``matcher`` on each tile: the rows of both tables that agree ``on`` one or two numbers.
 
-    Only a tile's held rows must fit in memory. The matcher doesn't see the ``on`` columns.
+    Only a tile's held rows must fit in memory; the others stream past in ``order``. The matcher
+    doesn't see the ``on`` columns.
     """
     tile = reduce(lambda high, low: high * (1 << 32) + low, (F.col(n).cast("bigint") for n in on))
 
@@ -104,6 +113,6 @@ def match_within(
         packed(held, "held")
         .unionByName(packed(streamed, "streamed"), allowMissingColumns=True)
         .repartition(tasks, "tile")
-        .sortWithinPartitions("tile", F.col("held").isNull())
+        .sortWithinPartitions("tile", F.col("held").isNull(), *map("streamed.{}".format, order))
         .mapInArrow(partial(match_tiled, matcher), schema)
     )

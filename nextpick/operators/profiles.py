@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import comparable
 from nextpick.operators.ranking import top_k, top_overall, with_position
-from nextpick.operators.skew import skew_join
+from nextpick.operators.skew import product_join, skew_join
 from nextpick.runtime import materialize
 
 ACTIVE_ABOVE = 2
@@ -93,8 +93,8 @@ def with_user_favorites(plays: DataFrame) -> DataFrame:
     Ties multiply rows. Users with one distinct hours value drop out, and do so before the join to
     their plays, every one of which is a favorite.
     """
-    favorites = skew_join(favorite_items(plays), second_favorite_items(plays), "user_id")
-    return skew_join(plays, favorites, "user_id")
+    favorites = product_join(favorite_items(plays), second_favorite_items(plays), "user_id")
+    return product_join(plays, favorites, "user_id")
 
 
 def top_predicted_with_favorites(predicted: DataFrame, length: int = 5) -> DataFrame:

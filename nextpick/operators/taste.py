@@ -18,19 +18,18 @@ from nextpick.functions.numbers import hash_bucket, is_finite
 from nextpick.kernels.forest import predict_per_viewer
 from nextpick.operators.blocks import match_all, size_in_bytes
 from nextpick.operators.filters import require
-from nextpick.operators.skew import skew_join
+from nextpick.operators.skew import product_join, skew_join
 from nextpick.runtime import FOREST_EXAMPLES, map_concurrently, materialize, task_count
 from nextpick.settings import ForestSettings
 
-# A tree's bootstrap sample misses any one row a third of the time, but never this many rows.
-_SURE_DRAWS = 16
 _MIN_EXAMPLES_PER_TASK = 500
 _MAX_EXAMPLES_PER_TASK = 500_000
+_TASKS_FOR_FEW_EXAMPLES = 8
 
 
 def rated_features(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The examples. Repeated titles and repeated ratings multiply."""
-    return skew_join(movies, ratings.where(is_finite("rating")), "title")
+    return product_join(movies, ratings.where(is_finite("rating")), "title")
 
 
 def counted_examples(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -87,33 +86,43 @@ def fit_taste_model(
 
     Predictions stay within the range of the ratings. Without examples they are null.
     """
-    count, low, high = examples.agg(F.count("*"), F.min("rating"), F.max("rating")).first()
-    if count == 0:
+    count, total, low, high = examples.selectExpr(
+        "sum(copies)", "sum(rating * copies)", "min(rating)", "max(rating)"
+    ).first()
+    if count is None:
         return PipelineModel([_prediction_stage("CAST(NULL AS DOUBLE)")])
 
-    # Copies are drawn one by one, or in equal lots once they are many. A tiny training set is
-    # repeated, since a tree that draws nothing predicts zero.
-    lots = F.least("copies", F.lit(_SURE_DRAWS)) * math.ceil(_SURE_DRAWS / count)
-    tasks = task_count(examples.sparkSession, count, _MAX_EXAMPLES_PER_TASK, _MIN_EXAMPLES_PER_TASK)
-    # The bootstrap draws by position, so a fixed order makes it repeatable and safe to retry.
-    training = (
-        examples.withColumn("weight", F.col("copies") / lots)
-        .withColumn("lot", F.explode(F.sequence(F.lit(1), lots)))
-        .repartition(tasks, "title", "vector", "rating")
-        .sortWithinPartitions("title", "vector", "rating")
-    )
+    # The trees learn deviations, so one whose bootstrap draws nothing predicts the mean, not zero.
+    mean = total / count
     regressor = RandomForestRegressor(
         featuresCol="indexed",
-        labelCol="rating",
-        weightCol="weight",
+        labelCol="deviation",
         predictionCol="estimate",
         numTrees=forest.trees,
         maxDepth=forest.depth,
         seed=forest.seed,
     )
-    within_range = _prediction_stage(f"least(greatest(estimate, {low!r}D), {high!r}D)")
+    within_range = _prediction_stage(f"least(greatest(estimate + {mean!r}D, {low!r}D), {high!r}D)")
     stages = [_indexer(forest.max_categories), regressor, within_range]
-    return Pipeline(stages=stages).fit(_with_features(materialize(training)))
+    training = _every_copy(examples, count).withColumn("deviation", F.col("rating") - mean)
+    return Pipeline(stages=stages).fit(_with_features(training))
+
+
+def _every_copy(examples: DataFrame, count: int) -> DataFrame:
+    """One row for each of the ``count`` copies, in partitions and an order that the data fix.
+
+    The bootstrap draws by position, so this makes it repeatable on any cluster and safe to retry.
+    """
+    few = min(math.ceil(count / _MIN_EXAMPLES_PER_TASK), _TASKS_FOR_FEW_EXAMPLES)
+    tasks = max(few, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
+    lot, place = F.ceil(F.sqrt("copies")), ["title", "vector", "rating", "first"]
+    last = F.least(F.col("first") + lot - 1, "copies")
+    return (
+        examples.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", lot)))
+        .repartition(tasks, *place)
+        .sortWithinPartitions(*place)
+        .select("vector", "rating", F.explode(F.sequence("first", last)))
+    )
 
 
 def _prediction_stage(expression: str) -> SQLTransformer:
@@ -153,41 +162,38 @@ def predict_for_viewers(
 ) -> DataFrame:
     """Fit a forest per ``viewer_id``, and predict each title of the ``targets`` movies.
 
-    A title's ``prediction`` is the highest among its movies. A viewer with too many distinct
-    examples for one task is cut into shares, each of which grows its part of the trees (Chawla
-    et al., "Learning Ensembles from Bites", 2004). So every example still counts.
+    A title's ``prediction`` is the highest among its movies. Every tree draws from all of its
+    viewer's examples and is seeded by the viewer and its number. The trees of a viewer with many
+    examples are grown in lots on many tasks, which changes no prediction.
     """
     spark = movies.sparkSession
     examples = materialize(counted_examples(movies, require(ratings, "viewer_id")))
+    lots = F.least(F.ceil(F.count("*") / FOREST_EXAMPLES.of(spark)), F.lit(forest.trees))
     viewers = examples.groupBy("viewer_id").agg(
         F.sum("copies").alias("n_examples"),
-        F.ceil(F.count("*") / FOREST_EXAMPLES.of(spark)).alias("shares"),
+        lots.alias("lots"),
         F.min("rating").alias("low"),
         F.max("rating").alias("high"),
     )
-    tasks = task_count(spark, examples.count(), _MAX_EXAMPLES_PER_TASK)
-    shares = (
-        skew_join(examples, viewers, "viewer_id")
-        .withColumn("share", hash_bucket(F.col("shares"), "title", "vector", "rating"))
-        .repartition(tasks, "viewer_id", "share")
-        .groupBy(*viewers.columns, "share")
-        .agg(
-            F.sum("copies").alias("weight"),
-            F.sort_array(F.collect_list(F.struct("vector", "rating", "copies"))).alias("examples"),
-        )
-        .withColumn("trees", F.ceil(forest.trees / F.col("shares")))
-        .withColumn("seed", F.xxhash64(F.lit(forest.seed), "viewer_id", "share"))
-        .drop("shares", "share")
+    dealt = (
+        skew_join(examples.drop("title"), viewers.select("viewer_id", "lots"), "viewer_id")
+        .withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .withColumn("lot", F.concat_ws("/", "viewer_id", "first_tree"))
+        .withColumn("seed", F.xxhash64(F.lit(forest.seed), "viewer_id"))
     )
     wanted = targets.select("title", F.xxhash64("vector").alias("movie"), "vector").distinct()
-    schema = shares.drop("examples", "trees", "seed").schema.toNullable()
+    schema = dealt.select("viewer_id").schema.toNullable()
     schema.add("title", "string").add("movie", "long").add("prediction", "double")
-    kernel = partial(predict_per_viewer, forest.depth, forest.max_categories)
-    mean = F.sum(F.col("prediction") * F.col("weight")) / F.sum("weight")
+    kernel = partial(predict_per_viewer, forest.trees, forest.depth, forest.max_categories)
+    tasks = task_count(spark, examples.count(), _MAX_EXAMPLES_PER_TASK)
+    # Only rounding can take a mean of ratings beyond their range.
+    within_range = F.least(F.greatest("prediction", "low"), "high").alias("prediction")
     return (
-        match_all(shares, wanted, size_in_bytes(wanted), kernel, schema)
-        .groupBy("viewer_id", "title", "n_examples", "movie")
-        .agg(F.least(F.greatest(mean, F.min("low")), F.max("high")).alias("prediction"))
-        .groupBy("viewer_id", "title", "n_examples")
+        match_all(dealt, wanted, size_in_bytes(wanted), kernel, schema, ["lot"], tasks)
+        .groupBy("viewer_id", "title", "movie")
+        .agg(F.sum("prediction").alias("prediction"))
+        .groupBy("viewer_id", "title")
         .agg(F.max("prediction").alias("prediction"))
+        .join(viewers, "viewer_id")
+        .select("viewer_id", "title", "n_examples", within_range)
     )

@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextpick.cli import JOBS
+from nextpick.kernels import components
 from nextpick.operators.families import connected_families
 from nextpick.operators.profiles import with_user_favorites
 from nextpick.operators.ranking import number_within, top_k, with_position
 from nextpick.operators.ratings import derive_ratings, rating_cells
 from nextpick.operators.similarity import library_tiles
-from nextpick.runtime import GROUP_ROWS, TILE_GAMES, materialize, scratch_scope, shared_folder
-from tests.support import frame, rows_of, session_settings
+from nextpick.operators.taste import rated_features
+from nextpick.runtime import (
+    GROUP_ROWS,
+    TILE_GAMES,
+    materialize,
+    scratch_scope,
+    session_settings,
+    shared_folder,
+)
+from tests.support import frame, rows_of
 
 
 def plan_of(rows, capsys):
@@ -89,7 +98,35 @@ def test_a_hot_user_whose_plays_all_tie_is_dropped_before_their_rows_multiply(sp
     assert with_user_favorites(materialize(plays)).count() == 2
 
 
-def test_families_follow_a_long_chain_and_a_large_star(spark):
+def test_the_product_of_a_users_tied_favorites_is_made_by_many_tasks(spark):
+    plays = spark.range(2400).selectExpr(
+        "greatest(id div 2, 199) AS user_id", "'A' AS game", "double(id % 2) AS hours"
+    )
+    rows = with_user_favorites(materialize(plays))
+    assert rows.count() == 400 * 200 * 200 + 2000
+    assert largest_task_share(rows) < 0.25
+
+
+def test_the_product_of_a_placeholder_title_is_made_by_many_tasks(spark):
+    titles = spark.range(100_000).selectExpr("string(greatest(id, 2999)) AS title")
+    examples = rated_features(titles, titles.withColumn("rating", F.lit(3.0)))
+    assert examples.count() == 3000**2 + 97_000
+    assert largest_task_share(examples) < 0.25
+
+
+@pytest.mark.parametrize("name", ["recommend_games_item_based", "stream_game_popularity"])
+def test_a_job_leaves_the_session_as_it_found_it(spark, awkward, name):
+    session = spark.newSession()
+    for setting in session.conf.getAll:
+        if setting.startswith(("spark.sql.adaptive", "spark.sql.shuffle")):
+            session.conf.unset(setting)
+    before = session.conf.getAll
+    JOBS[name](session, awkward).count()
+    assert session.conf.getAll == before
+
+
+def test_families_follow_a_long_chain_and_a_large_star(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINK_BYTES", 1)
     chain = [(f"c{n * 37 % 201:03d}", f"c{(n + 1) * 37 % 201:03d}") for n in range(200)]
     star = [(f"s{n:03d}", "s999") for n in range(100)]
     pairs = frame(spark, "game_a string, game_b string", map(sorted, [*chain, *star, ("x", "y")]))
