@@ -21,11 +21,23 @@ def filter_behavior(log: DataFrame, behavior: str = PLAY) -> DataFrame:
     return log.where(F.col("behavior") == behavior)
 
 
+def play_rows_of_games(log: DataFrame) -> DataFrame:
+    """The play rows that name a game, whatever their user and hours."""
+    return require(filter_behavior(log), "game")
+
+
 def complete_plays(log: DataFrame) -> DataFrame:
     """``user_id``, ``game`` and ``hours`` of the play rows that have all three."""
     return require(filter_behavior(log), *USER_AND_GAME, "hours").select(*USER_AND_GAME, "hours")
 
 
+def unplayed_purchases(log: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``game`` with a purchase row but no play row, whatever the hours."""
+    owned = require(log, *USER_AND_GAME).where(F.col("behavior").isin(PLAY, PURCHASE))
+    played = owned.groupBy(*USER_AND_GAME).agg(F.bool_or(F.col("behavior") == PLAY).alias("played"))
+    return played.where("NOT played").drop("played")
+
+
 def user_history(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     """The rows of the given users, or everyone's."""
     if users is None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.operators import profiles
-from nextpick.operators.filters import complete_plays, filter_behavior, require, user_history
+from nextpick.operators.filters import complete_plays, play_rows_of_games, require, user_history
 from nextpick.operators.ratings import (
     LIKED_RATING,
     derive_ratings,
@@ -21,18 +21,14 @@ def _plays(spark: SparkSession, source: Source) -> DataFrame:
     return complete_plays(read_interactions(spark, source))
 
 
-def _play_rows_of_games(spark: SparkSession, source: Source) -> DataFrame:
-    return require(filter_behavior(read_interactions(spark, source)), "game")
-
-
 def game_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Count every game's play rows and distinct players, whatever the hours."""
-    return profiles.item_audience(_play_rows_of_games(spark, source))
+    return profiles.item_audience(play_rows_of_games(read_interactions(spark, source)))
 
 
 def top_played_games(spark: SparkSession, source: Source, *, length: int = 10) -> DataFrame:
     """List the games with the most play rows."""
-    return profiles.top_items(_play_rows_of_games(spark, source), length)
+    return profiles.top_items(play_rows_of_games(read_interactions(spark, source)), length)
 
 
 def approx_game_audience(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,9 +58,12 @@ def target_user_history(
     spark: SparkSession, source: Source, *, users: Sequence[int] | None = None
 ) -> DataFrame:
     """Show the requested users' plays, rated against their mean hours of play."""
-    targets = read_targets(spark, source, "user_id", users)
-    log = materialize(user_history(read_interactions(spark, source), targets))
-    return require(derive_ratings(log, mean_over="play"), "hours").drop("mean_hours")
+    log = read_interactions(spark, source)
+    if users is None:
+        log = user_history(log, read_targets(spark, source, "user_id"))
+    else:
+        log = log.where(log.user_id.isin(list(users)))
+    return require(derive_ratings(materialize(log), mean_over="play"), "hours").drop("mean_hours")
 
 
 def users_by_engagement(spark: SparkSession, source: Source) -> DataFrame:
