@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators import factors, profiles
+from nextpick.operators.dictionary import decode_items, index_items, item_dictionary
 from nextpick.operators.evaluation import holdout_errors, rmse
 from nextpick.operators.factorization import LABELS, fit_als
-from nextpick.operators.filters import complete_plays, user_history
+from nextpick.operators.filters import complete_plays, play_rows_of_games, user_history
 from nextpick.operators.lists import exclude_played, stack
 from nextpick.operators.ratings import known_ratings, mark_held_out
 from nextpick.operators.skew import skew_join
@@ -64,7 +65,7 @@ def recommend_games_als(
     held_out = ratings.where("held_out")
     tables = {
         "recommendations": exclude_played(top, history).select("user_id", "game", "score", "rank"),
-        "top_games": profiles.top_items(complete_plays(read_interactions(spark, source))),
+        "top_games": profiles.top_items(play_rows_of_games(read_interactions(spark, source))),
         "active_held_out_users": profiles.user_counts(held_out, profiles.ACTIVE_ABOVE),
         "held_out_error": factors.predict(model, held_out).agg(
             F.count("*").alias("n_held_out"),
@@ -84,10 +85,46 @@ def recommend_games_als_explicit(
     output: Output = None,
     *,
     als: AlsSettings = AlsSettings(),
+    split: SplitSettings = SplitSettings(),
     users: Sequence[int] | None = None,
+    length: int = 15,
 ) -> DataFrame:
     """Run ``recommend_games_als`` on the derived ratings instead of the hours."""
-    return recommend_games_als(spark, source, output, feedback="explicit", als=als, users=users)
+    return recommend_games_als(
+        spark, source, output, feedback="explicit", als=als, split=split, users=users, length=length
+    )
+
+
+def recommend_games_als_for_targets(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    feedback: Feedback = "implicit",
+    als: AlsSettings = AlsSettings(),
+    split: SplitSettings = SplitSettings(),
+    users: Sequence[int] | None = None,
+    length: int = 15,
+) -> DataFrame:
+    """Train on everyone, and publish what the requested users played beside what to try next.
+
+    The release holds the game ``dictionary`` and the ``recommendations`` by game id, as a serving
+    system takes them, and the ``report`` for people, in which the ids are names again.
+    """
+    ratings = _split(spark, source, split)
+    model = fit_als(ratings.where("NOT held_out"), feedback, als)
+    targets = read_targets(spark, source, "user_id", users)
+    history = user_history(ratings, targets)
+    unplayed = exclude_played(factors.top_n_for_users(model, length, targets, False), history)
+    with Store(spark, output).publish() as release:
+        dictionary = release.write("dictionary", item_dictionary(read_interactions(spark, source)))
+        by_id = release.write("recommendations", index_items(unplayed, dictionary).drop("game"))
+        played = index_items(history, dictionary).withColumn("kind", F.lit("played"))
+        recommended = decode_items(by_id, dictionary).withColumn("kind", F.lit("recommended"))
+        report = played.unionByName(recommended, allowMissingColumns=True).select(
+            "user_id", "kind", "game_id", "game", "hours", "rating", "score", "rank"
+        )
+        return release.write("report", report)
 
 
 def split_ratings(

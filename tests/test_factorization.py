@@ -1,20 +1,28 @@
 """The factor solvers against dense NumPy and against each other, and the training jobs."""
 
 import math
+from fractions import Fraction
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from nextpick.kernels import least_squares
+from nextpick.operators import factorization
 from nextpick.operators.evaluation import rmse
 from nextpick.operators.factorization import fit_als
 from nextpick.operators.factors import predict
 from nextpick.operators.ratings import mark_held_out
-from nextpick.plans import comparisons, factor_training, stored_factors
+from nextpick.plans import comparisons, factor_training, play_stats, stored_factors
 from nextpick.plans.common_sql import FACTORS, LOG, PLAYS, RATINGS_OVER_PLAYS
-from nextpick.settings import AlsSettings
+from nextpick.plans.ingest_sql import GAME_DICTIONARY
+from nextpick.runtime import scratch_scope
+from nextpick.settings import AlsSettings, SplitSettings
 from nextpick.sources.store import Store
 from nextpick.sources.tables import Locations
 from tests.support import assert_same_rows, records, rows_of
@@ -146,7 +154,76 @@ def test_implicit_job_lists_unplayed_games_and_reports(spark, sample, tmp_path):
     # Scores lie near 0 and 1, so their error against hours is about the size of the hours.
     size = pytest.approx(np.sqrt((held_out.hours[scored] ** 2).mean()), abs=1)
     assert tuple(store.read("held_out_error").first()) == (len(held_out), scored.sum(), size)
-    assert store.read("top_games").count() == 10
+    assert_same_rows(store.read("top_games"), play_stats.top_played_games(spark, sample))
+
+
+def trained_scores(spark, folder, feedback, split=SplitSettings()):
+    """The split ratings, and the score of each trained user and game by plain NumPy."""
+    ratings = factor_training.split_ratings(spark, folder, split=split)
+    model = fit_als(ratings.where("NOT held_out"), feedback, BRIEF)
+    users, games = (
+        pd.DataFrame(vectors_of(table, key)).rename_axis(columns=key)
+        for table, key in [(model.users, "user_id"), (model.games, "game")]
+    )
+    return ratings.toPandas(), (users.T @ games).stack().rename("score").reset_index()
+
+
+def unplayed_of_best(scores, ratings, length):
+    best = scores.sort_values(["score", "game"], ascending=[False, True])
+    best["rank"] = best.groupby("user_id").cumcount() + 1
+    best = best[best["rank"] <= length].merge(ratings, how="left")
+    return best[best.rating.isna()]
+
+
+def assert_same_lists(actual, expected):
+    actual, expected = (lists.sort_values(["user_id", "rank"]) for lists in (actual, expected))
+    columns = ["user_id", "rank", "game"]
+    assert len(expected) and actual[columns].values.tolist() == expected[columns].values.tolist()
+    np.testing.assert_allclose(actual.score, expected.score, atol=1e-4)
+
+
+def error_of(rows, label):
+    return pytest.approx(np.sqrt(((rows.score - rows[label]) ** 2).mean()), rel=1e-4)
+
+
+def test_explicit_job_ranks_strikes_and_reports(spark, awkward, tmp_path):
+    split = SplitSettings(held_out_share=0.3, seed=2)
+    lists = factor_training.recommend_games_als_explicit(
+        spark, awkward, tmp_path, als=BRIEF, split=split, length=7
+    )
+    ratings, scores = trained_scores(spark, awkward, "explicit", split)
+    assert_same_lists(lists.toPandas(), unplayed_of_best(scores, ratings, 7))
+
+    store, scored = Store(spark, tmp_path), ratings[ratings.held_out].merge(scores)
+    error = (ratings.held_out.sum(), len(scored), error_of(scored, "rating"))
+    assert tuple(store.read("held_out_error").first()) == error
+    assert_same_rows(store.read("top_games"), play_stats.top_played_games(spark, awkward))
+
+
+def test_requested_users_get_their_plays_and_lists_with_names_and_ids(spark, awkward, tmp_path):
+    job = factor_training.recommend_games_als_for_targets
+    report = job(spark, awkward, tmp_path, als=BRIEF).toPandas()
+    ratings, scores = trained_scores(spark, awkward, "implicit")
+    targets = records(awkward, "SELECT DISTINCT user_id FROM lookup_targets WHERE user_id NOTNULL")
+    played, recommended = (report[report.kind == kind] for kind in ("played", "recommended"))
+    assert_same_lists(recommended, unplayed_of_best(scores.merge(targets), ratings, 15))
+    columns = ["user_id", "game", "hours", "rating"]
+    expected = ratings.merge(targets)[columns]
+    assert_same_rows(pa.table(played[columns].reset_index(drop=True)), pa.table(expected))
+    assert recommended.rating.isna().all() and played.score.isna().all()
+    assert len(report.merge(records(awkward, GAME_DICTIONARY))) == len(report)
+    assert "game" not in Store(spark, tmp_path).read("recommendations").columns
+
+
+def test_explicit_factors_explain_all_ratings(spark, sample):
+    fitted = factor_training.fit_explicit_factors(spark, sample).toPandas().set_index("entity")
+    users, games = (fitted[fitted.kind == kind] for kind in ("user", "game"))
+    ratings = records(sample, RATINGS_SQL).astype({"user_id": str})
+    assert users.n_rows.to_dict() == ratings.user_id.value_counts().to_dict()
+    assert games.n_rows.to_dict() == ratings.game.value_counts().to_dict()
+    products = np.stack(users.factors[ratings.user_id]) * np.stack(games.factors[ratings.game])
+    assert products.shape[1] == 100
+    assert np.sqrt(((products.sum(axis=1) - ratings.rating) ** 2).mean()) < ratings.rating.std() / 2
 
 
 def test_implicit_factors_rank_played_games_high(spark, sample):
@@ -162,6 +239,69 @@ def test_implicit_factors_rank_played_games_high(spark, sample):
     assert (played > np.nanmedian(scores, axis=1)[rows])[plays.hours > 0].mean() > 0.95
 
 
+def solve_exactly(plays, entity, fixed):
+    """The implicit normal equations for two factors, in rational numbers."""
+    partner = "game" if entity == "user_id" else "user_id"
+    fixed = {key: np.array(list(map(Fraction, vector))) for key, vector in fixed.items()}
+    solved = {}
+    for key, rows in plays.groupby(entity):
+        own = [(Fraction(hours), fixed[other]) for hours, other in zip(rows.hours, rows[partner])]
+        left = sum(w * np.outer(y, y) for w, y in [*own, *((1, y) for y in fixed.values())])
+        (a, b), (c, d) = left + np.diag([Fraction(len(rows), 100)] * 2)
+        first, second = sum((1 + w) * y for w, y in own)
+        adjugated = np.array([d * first - b * second, a * second - c * first])
+        solved[key] = (adjugated / (a * d - b * c)).astype(float)
+    return solved
+
+
+@pytest.mark.parametrize("most_hours", [5e9, 1e300])
+def test_confidence_grows_with_the_hours_without_limit(spark, most_hours):
+    dice = np.random.default_rng(0)
+    users, names = np.divmod(np.arange(60), 6)
+    # Three huge values per user and game compete for two factors, so their ratios decide.
+    hours = dice.uniform(0.2, 1, 60) * np.where((users < 3) & (names < 3), most_hours, 10)
+    plays = pd.DataFrame({"user_id": users, "game": names.astype(str), "hours": hours})
+    games = {game: dice.normal(size=2) for game in plays.game.unique()}
+    start = spark.createDataFrame(pd.DataFrame(games.items(), columns=["game", "factors"]))
+    als = AlsSettings(rank=2, iterations=1)
+    model = fit_als(spark.createDataFrame(plays), "implicit", als, start, precision="double")
+    users = solve_exactly(plays, "user_id", games)
+    assert_close(vectors_of(model.users, "user_id"), users)
+    assert_close(vectors_of(model.games, "game"), solve_exactly(plays, "game", users))
+
+
+def test_a_large_catalog_joins_only_its_tail_and_frees_spent_tables(
+    spark, awkward, tight_limits, monkeypatch
+):
+    ratings = records(awkward, RATINGS_SQL)
+    joined, to_parts = [], factorization._joined_parts
+
+    def counted(problem, rows, entity):
+        joined.append(rows.count())
+        return to_parts(problem, rows, entity)
+
+    def tables_left(iterations):
+        with scratch_scope(spark):
+            als = AlsSettings(rank=6, iterations=iterations)
+            model = fit_als(spark.createDataFrame(ratings), "explicit", als)
+            return len(list(Path(urlparse(model.users.inputFiles()[0]).path).parents[1].iterdir()))
+
+    monkeypatch.setattr(factorization, "_joined_parts", counted)
+    assert tables_left(3) == tables_left(1)
+    players = ratings.groupby("game").user_id.nunique()
+    assert 0 < max(joined) <= players.sum() - 16 * players.median()
+
+
+def test_a_full_task_keeps_summing_its_most_played_games(monkeypatch):
+    monkeypatch.setattr(least_squares, "_MAX_HELD_NUMBERS", 40)
+    problem = least_squares.Problem(2, 0.01, implicit=False, dtype=np.float64, lanes=1)
+    terms = {"weight": 1.0, "target": 1.0, "n": 1, "factors": [1.0, 2.0]}
+    entities = ([0] * 9 + [step] * 4 for step in range(1, 60))
+    batches = (pa.RecordBatch.from_pylist([terms | {"entity": x} for x in own]) for own in entities)
+    parts = pa.Table.from_batches(least_squares.joined_parts(problem, batches)).to_pandas()
+    assert list(parts.n[parts.entity == 0]) == [9 * 59] and parts.n.sum() == 13 * 59
+
+
 def test_absurd_hours_leave_the_rest_of_the_model_alone(spark, awkward):
     def scores(plays):
         rows = spark.createDataFrame(plays.reset_index())
@@ -194,10 +334,13 @@ def test_explicit_model_fits_its_training_rows_and_skips_the_untrained(spark, sa
 
 
 def test_both_feedback_modes_are_measured_on_one_split(spark, awkward):
-    explicit, implicit = rows_of(factor_training.als_holdout_rmse(spark, awkward, als=BRIEF))
-    assert (explicit[0], implicit[0]) == ("explicit", "implicit")
-    assert explicit[1:4] == implicit[1:4]
-    assert explicit[1] == len(records(awkward, RATINGS_SQL))
+    expected = []
+    for feedback, label in {"explicit": "rating", "implicit": "hours"}.items():
+        ratings, scores = trained_scores(spark, awkward, feedback)
+        (_, training), (_, scored) = ratings.merge(scores).groupby("held_out")
+        counts = len(ratings), ratings.held_out.sum(), len(scored)
+        expected.append((feedback, *counts, error_of(training, label), error_of(scored, label)))
+    assert rows_of(factor_training.als_holdout_rmse(spark, awkward, als=BRIEF)) == expected
 
 
 def test_tuning_marks_the_lowest_held_out_error(spark, awkward):
