@@ -3,6 +3,9 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from nextpick.kernels.batches import Batches, incoming, side_by_side, to_matrix
 
 
 class CellTree(NamedTuple):
@@ -11,13 +14,14 @@ class CellTree(NamedTuple):
     normals: np.ndarray
     offsets: np.ndarray
     levels: int
+    first_cell: int = 0
 
     @classmethod
     def fit(cls, sample: np.ndarray, levels: int) -> "CellTree":
         """Halve a sample of vectors ``levels`` times, each time across its widest spread."""
         groups, normals, offsets = [_directions(sample)], [], []
         for node in range(2**levels - 1):
-            points = groups[node]
+            points = groups[node] if len(groups[node]) else groups[0][:1]
             centered = points - points.mean(axis=0)
             normal = np.linalg.eigh(centered.T @ centered).eigenvectors[:, -1]
             heights = points @ normal
@@ -26,16 +30,9 @@ class CellTree(NamedTuple):
             offsets.append(np.median(heights))
         return cls(np.array(normals), np.array(offsets), levels)
 
-    def home_cells(self, vectors: np.ndarray) -> np.ndarray:
-        return self._descend(_directions(vectors), np.zeros(len(vectors)))[1]
-
-    def other_cells(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and cell for each cell, other than its own, that a point's ball may reach into."""
-        rows, cells = self._descend(_directions(points), radius)
-        return rows[len(points) :], cells[len(points) :]
-
-    def _descend(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each point's side of every plane, and fork where the plane is within radius."""
+    def cells(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and cell for each vector's own cell, and each other that its ball may reach into."""
+        points = _directions(vectors)
         rows = np.arange(len(points))
         nodes = np.zeros(len(points), np.int64)
         for _ in range(self.levels):
@@ -44,7 +41,31 @@ class CellTree(NamedTuple):
             forks = np.abs(heights) < radius[rows]
             nodes = np.concatenate([2 * nodes + 1 + above, (2 * nodes + 2 - above)[forks]])
             rows = np.concatenate([rows, rows[forks]])
-        return rows, nodes - len(self.offsets)
+        return rows, nodes - len(self.offsets) + self.first_cell
+
+
+def place_in_tree(tree: CellTree, reach: float, batches: Batches) -> Batches:
+    """Add ``cell``, repeating a row for each cell within ``reach`` of a score above its floor."""
+    for batch in incoming(batches):
+        floors = np.asarray(batch["floor"]) if reach else np.ones(len(batch))
+        radius = reach * np.sqrt(np.maximum(2 - 2 * floors, 0))
+        row, cell = tree.cells(to_matrix(batch["vector"]), radius)
+        yield side_by_side(batch.take(row), cell=cell)
+
+
+def fit_subtree(sample: pa.Table, levels: int) -> pa.Table:
+    """One row with the tree that divides the ``cell`` of the sample further."""
+    cell = sample["cell"][0].as_py()
+    tree = CellTree.fit(to_matrix(sample.sort_by("draw")["vector"].combine_chunks()), levels)
+    flat = tree._replace(normals=tree.normals.ravel(), first_cell=cell << levels)
+    return pa.Table.from_pylist([{"cell": cell, **flat._asdict()}])
+
+
+def place_in_subtree(reach: float, held: pa.RecordBatch, batches: Batches) -> Batches:
+    flat = CellTree(**held.to_pylist()[0])
+    normals = np.reshape(flat.normals, (len(flat.offsets), -1))
+    tree = flat._replace(normals=normals, offsets=np.array(flat.offsets))
+    return place_in_tree(tree, reach, batches)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

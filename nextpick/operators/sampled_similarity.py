@@ -1,63 +1,85 @@
-"""Estimating game similarity from a sample of users, where that is safe."""
+"""Estimating game similarity from a sample of the pairs within each large library.
 
-import math
+A library is dealt at random into groups of about ``size`` games, and only games of one group are
+paired. With ``g`` groups each pair is drawn with a chance of 1 in ``g`` and counts ``g`` times, so
+the sums are unbiased and a library costs its length times ``size`` instead of its square.
+
+How small the groups may be depends on how much of the support large libraries give. So all sizes
+are first tried on the pairs among a random eighth of the games, against their exact values.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.numbers import hash_fraction
-from nextpick.operators.ranking import with_position
-from nextpick.operators.ratings import MAX_RATING
-from nextpick.operators.similarity import PAIR, item_neighbors, item_similarity
+from nextpick.functions.numbers import hash_bucket
+from nextpick.operators.similarity import (
+    PAIR,
+    co_rated_pairs,
+    cosine,
+    library_tiles,
+    name_pairs,
+    products,
+)
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
+from nextpick.settings import Tolerance
+
+_TRIAL_ONE_GAME_IN = 8
+_SMALLEST_GROUP = 32
 
 
 def estimated_similarity(
-    cells: DataFrame, support_above: int, user_share: float, min_sample: int, seed: int = 1
+    cells: DataFrame, support_above: int, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """``item_similarity`` with the pairs among the most played games estimated from a sample.
+    """``game_a``, ``game_b``, and their estimated ``score`` and ``support``.
 
-    Those pairs are most of the work, and have far more raters than a stable cosine needs. A game
-    is settled if a sample of ``user_share`` of the users holds ``min_sample`` pairs between it
-    and every more popular game. Only pairs of two settled games are estimated, with a relative
-    standard error of at most 1 / sqrt(min_sample). All others are exact.
-    """
-    needed = min_sample / user_share
-    raters = materialize(cells.groupBy("game").agg(F.count("*").alias("raters")))
-    popular = raters.where(F.col("raters") >= needed)
-    columns = [*PAIR, "score", F.round("support").cast("bigint").alias("support")]
-    if popular.count() < 2:
-        return item_similarity(cells, support_above).select(*columns)
-
-    popular = with_position(popular, [F.desc("raters"), "game"], "place").select("game", "place")
-    sample = _sample_users(skew_join(cells, popular, "game", "left_semi"), user_share, seed)
-    well_sampled = item_similarity(materialize(sample), math.ceil(needed))
-    estimates = materialize(well_sampled.select(*columns))
-    settled = materialize(_linked_to_all_before(popular, estimates))
-    for side in PAIR:
-        estimates = skew_join(estimates, settled.toDF(side), side, "left_semi")
-    exact = item_similarity(cells, support_above, raters.join(settled, "game", "left_anti"))
-    return exact.select(*columns).unionByName(estimates.where(F.col("support") > support_above))
-
-
-def _sample_users(cells: DataFrame, share: float, seed: int) -> DataFrame:
-    """Cells of sampled users, scaled so that sums of their products are unbiased.
-
-    A user whose repeats or extreme ratings weigh more is more likely to be taken.
+    A pair is listed if more than ``support_above`` of its rating pairs were actually drawn, so none
+    is listed for the weight of a few draws alone.
     """
-    weight = F.greatest(F.col("n"), F.col("squares") / MAX_RATING**2)
-    chance = F.least(F.lit(1.0), share * F.pow(F.max(weight), 2))
-    users = cells.groupBy("user_id").agg(chance.alias("chance"))
-    sampled = users.where(hash_fraction(seed, "user_id") < F.col("chance"))
-    scaled = {name: F.col(name) / F.sqrt("chance") for name in ("n", "total", "squares")}
-    return skew_join(cells, sampled, "user_id").withColumns(scaled)
-
-
-def _linked_to_all_before(games: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The games that have a pair with every game of a lower ``place``."""
-    links = skew_join(item_neighbors(pairs), games, "game")
-    links = skew_join(links, games.toDF("neighbor", "neighbor_place"), "neighbor")
-    earlier = F.count_if(F.col("neighbor_place") < F.col("place"))
-    counted = links.groupBy("game", "place").agg(earlier.alias("earlier"))
-    return counted.where(F.col("earlier") == F.col("place")).select("game")
+    lengths = cells.groupBy("user_id").agg(F.count("*").alias("length"))
+    cells = materialize(skew_join(cells, lengths, "user_id"))
+    sums = _sampled_sums(cells, [_group_size(cells, support_above, tolerance)], support_above)
+    return name_pairs(sums, cells).select(*PAIR, "score", "support")
+
+
+def _sampled_sums(cells: DataFrame, sizes: Sequence[int], support_above: int) -> DataFrame:
+    """The weighted sums of each pair, for each ``size``. A group stands in for a user."""
+    groups = F.ceil(F.col("length") / F.col("size"))
+    group = F.struct(
+        "user_id", "size", groups.alias("weight"), hash_bucket(groups, "user_id", "game")
+    )
+    dealt = cells.withColumn("size", F.explode(F.lit(list(sizes)))).withColumn("user_id", group)
+    return (
+        co_rated_pairs(library_tiles(dealt, support_above))
+        .groupBy("user_id.size", F.expr("x.game_key AS key_x"), F.expr("y.game_key AS key_y"))
+        .agg(F.expr("sum(x.n * y.n) AS drawn"), *products("user_id.weight"))
+        .where(F.col("drawn") > support_above)
+        .withColumn("score", cosine())
+    )
+
+
+def _group_size(cells: DataFrame, support_above: int, tolerance: Tolerance) -> int:
+    """The smallest size that the trial shows to keep the tolerance. Whole libraries always do."""
+    whole = cells.agg(F.max("length")).first()[0] or 1
+    sizes = [size for step in range(16) if (size := _SMALLEST_GROUP * 4**step) < whole]
+    trial = cells.where(hash_bucket(_TRIAL_ONE_GAME_IN, F.lit("trial"), "game") == 0)
+    sums = materialize(_sampled_sums(trial, [*sizes, whole], support_above))
+    truth = sums.where(F.col("size") == whole).selectExpr(
+        "key_x", "key_y", "score AS true_score", "support AS true_support"
+    )
+    is_needed = F.col("true_support") > 2 * support_above
+    is_close = (F.abs(F.col("score") - F.col("true_score")) <= tolerance.score) & (
+        F.abs(F.col("support") / F.col("true_support") - 1) <= tolerance.support
+    )
+    outcomes = sums.join(truth, ["key_x", "key_y"]).groupBy("size")
+    outcomes = outcomes.agg(F.count("*"), F.count_if(is_close), F.count_if(is_needed)).collect()
+    needed = max((found for *_, found in outcomes), default=0)
+    # One imagined failure more keeps a trial with few pairs from proving anything.
+    passed = (
+        size
+        for size, listed, close, found in outcomes
+        if min(close / (listed + 1), found / (needed + 1)) >= tolerance.share
+    )
+    return min(passed, default=whole)

@@ -27,14 +27,10 @@ SUMS = ("support", "xy", "xx", "yy")
 _PRODUCTS_PER_TASK = 200_000_000
 
 
-def products() -> list[Column]:
-    """The four sums, as aggregates over pairs of cells ``x`` and ``y``."""
-    return [
-        F.expr("sum(x.n * y.n) AS support"),
-        F.expr("sum(x.total * y.total) AS xy"),
-        F.expr("sum(x.squares * y.n) AS xx"),
-        F.expr("sum(x.n * y.squares) AS yy"),
-    ]
+def products(weight: str = "1") -> list[Column]:
+    """The four sums, over pairs of cells ``x`` and ``y`` that each count ``weight`` times."""
+    terms = ("x.n * y.n", "x.total * y.total", "x.squares * y.n", "x.n * y.squares")
+    return [F.expr(f"sum({term} * {weight}) AS {name}") for name, term in zip(SUMS, terms)]
 
 
 def cosine() -> Column:
@@ -62,6 +58,11 @@ def item_similarity(
         .where(F.col("support") > support_above)
         .withColumn("score", cosine())
     )
+    return name_pairs(sums, cells)
+
+
+def name_pairs(sums: DataFrame, cells: DataFrame) -> DataFrame:
+    """Replace ``key_x`` and ``key_y`` by the names of their games in ``cells``, in order."""
     names = game_names(cells)
     named = skew_join(sums, names.toDF("key_x", "game_x"), "key_x")
     return skew_join(named, names.toDF("key_y", "game_y"), "key_y").selectExpr(
@@ -155,8 +156,8 @@ def co_rated_pairs(tiles: DataFrame) -> DataFrame:
     They are meant to flow straight into partial sums, and never to reach a shuffle.
     """
     return (
-        tiles.selectExpr("explode(xs) AS x", "ys")
-        .selectExpr("x", "explode(ys) AS y")
+        tiles.selectExpr("user_id", "explode(xs) AS x", "ys")
+        .selectExpr("user_id", "x", "explode(ys) AS y")
         .where("x.game_key < y.game_key OR NOT y.wanted")
     )
 

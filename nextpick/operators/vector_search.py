@@ -15,19 +15,15 @@ from pyspark.sql.types import ArrayType, StructType
 from nextpick.functions.numbers import COMPARED_DECIMALS, comparable, hash_bucket, hash_fraction
 from nextpick.functions.vectors import clipped_cosine, length_of
 from nextpick.kernels import scores
-from nextpick.kernels.batches import to_matrix
-from nextpick.kernels.cells import CellTree
-from nextpick.operators.blocks import collect_batch, match_all, match_within, size_in_bytes
+from nextpick.operators.blocks import match_all, match_within, size_in_bytes
+from nextpick.operators.cells import Cells
 from nextpick.operators.ranking import by_score, top_k
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import BROADCAST_BYTES, map_concurrently, materialize, task_count
 
 _LENGTH_ACCURACY = 100_000
-_SAMPLE_PER_CELL = 32
-_MAX_TREE_LEVELS = 15
 _VECTORS_PER_CELL = 400
 _PILOTS_PER_CELL = 250
-_MAX_PILOTS = 2_000_000
 _SEARCHES_PER_TASK = 250_000
 _STRIPES_PER_TASK = 8
 
@@ -115,20 +111,6 @@ def _search(
     return top_k(found.drop("rank"), _labels(queries), order, _cut(depth))
 
 
-def _fit_cells(rows: DataFrame, count: int, per_cell: int) -> CellTree:
-    """Cells of at least ``per_cell`` rows, fitted to a sample of bounded size."""
-    levels = min(int(math.log2(max(count / per_cell, 1))), _MAX_TREE_LEVELS)
-    wanted = _SAMPLE_PER_CELL << levels
-    draw = hash_fraction(0, *_labels(rows))
-    sample = rows.where(draw < 2 * wanted / count).orderBy(draw).limit(wanted).select("vector")
-    return CellTree.fit(to_matrix(collect_batch(sample)["vector"]), levels)
-
-
-def _with_cell(rows: DataFrame, tree: CellTree) -> DataFrame:
-    schema = StructType(list(rows.schema)).add("cell", "long")
-    return rows.mapInArrow(partial(scores.add_home_cell, tree), schema)
-
-
 def nearest_by_shortlist(
     queries: DataFrame,
     items: DataFrame,
@@ -140,27 +122,27 @@ def nearest_by_shortlist(
 
     Queries that point the same way want the same items. Some of them, the pilots, are searched
     exactly, and the items found become the shortlist of their cell. The share of finds that only
-    one pilot made estimates what a further query would miss (Good and Turing, 1953). Where that
+    one pilot made estimates what a further query would miss (Good and Turing, 1953); one imagined
+    pilot with only new finds keeps a cell of few pilots from looking safe. Where the estimate
     exceeds ``max_missed``, the cell's queries are searched exactly instead.
     """
     spark = queries.sparkSession
     count = queries.count()
-    share = min(pilot_share, _MAX_PILOTS / max(count, 1))
-    if count * share < _PILOTS_PER_CELL:
+    if count == 0:
         return nearest(queries, items, depth)
 
-    is_pilot = hash_fraction(1, *_labels(queries)) < share
-    tree = _fit_cells(queries, count, math.ceil(_PILOTS_PER_CELL / share))
-    placed = materialize(_with_cell(queries, tree))
+    is_pilot = hash_fraction(1, *_labels(queries)) < pilot_share
+    cells = Cells.fit(queries, count, math.ceil(_PILOTS_PER_CELL / pilot_share))
+    placed = materialize(cells.place(queries))
     votes = materialize(
         nearest(placed.where(is_pilot), items, depth).groupBy("cell", *_labels(items)).count()
     )
-    queries_in_cell = F.sum("count") / depth / share
+    queries_in_cell = F.sum("count") / depth / pilot_share
     tasks = task_count(spark, count, _SEARCHES_PER_TASK)
     trusted = (
         votes.groupBy("cell")
         .agg(
-            (F.count_if(F.col("count") == 1) / F.sum("count")).alias("missed"),
+            ((F.count_if(F.col("count") == 1) + depth) / F.sum("count")).alias("missed"),
             F.ceil(queries_in_cell * _STRIPES_PER_TASK * tasks / count).alias("stripes"),
         )
         .where(F.col("missed") <= max_missed)
@@ -199,10 +181,10 @@ def nearest_neighbors(points: DataFrame, name: str, depth: int, reach: float = 1
     if count == 0:
         return nearest(points, points.withColumnRenamed(name, "neighbor"), depth)
 
-    tree = _fit_cells(items, count, max(_VECTORS_PER_CELL, 8 * kept))
-    items = _with_cell(items, tree)
+    cells = Cells.fit(items, count, max(_VECTORS_PER_CELL, 8 * kept))
+    items = cells.place(items)
     held = items.select("cell", F.col(name).alias("neighbor"), "vector")
-    searches = items.where(F.col("rank") == 1).select("cell", "vector", F.lit(-2.0).alias("floor"))
+    searches = items.where("rank = 1").selectExpr("cell", "cell AS home", "vector", "-2D AS floor")
     entry = StructType().add("order", "double").add("neighbor", points.schema[name].dataType)
     schema = searches.drop("cell").schema.toNullable()
     schema.add("found", ArrayType(entry.add("score", "double")))
@@ -215,11 +197,7 @@ def nearest_neighbors(points: DataFrame, name: str, depth: int, reach: float = 1
         tasks=task_count(points.sparkSession, count, _SEARCHES_PER_TASK),
     )
     at_home = materialize(search(searches))
-    unfinished = at_home.drop("found")
-    visits = unfinished.mapInArrow(
-        partial(scores.add_other_cells, tree, reach),
-        StructType(list(unfinished.schema)).add("cell", "long"),
-    )
+    visits = cells.place(at_home.drop("found"), reach).where("cell != home")
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, kept)
     lists = at_home.unionByName(search(visits)).groupBy("vector").agg(best.alias("found"))
     others = F.slice(F.filter("found", lambda found: found["neighbor"] != F.col(name)), 1, depth)

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from nextpick.operators import cells as cell_operators
+from nextpick.operators import sampled_similarity
 from nextpick.operators.sampled_similarity import estimated_similarity
 from nextpick.operators.similarity import PAIR, item_similarity
 from nextpick.operators.vector_search import nearest_by_shortlist, nearest_neighbors
@@ -13,7 +15,6 @@ from nextpick.plans.neighborhoods import approx_game_similarity
 from nextpick.plans.neighborhoods_sql import GAME_SIMILARITY
 from nextpick.plans.play_stats import approx_game_audience
 from nextpick.plans.stored_factors import approx_top_games_stored_factors
-from nextpick.plans.stored_factors_sql import TOP_GAMES_STORED_FACTORS
 from nextpick.runtime import materialize
 from tests.support import assert_same_rows, records, run_sql
 
@@ -56,34 +57,52 @@ def test_audience_estimates_are_close(spark, large_sample):
             assert first <= last and first - slack <= quantile * len(hours) <= last + slack
 
 
-def test_similarity_is_exact_where_raters_are_few(spark, awkward):
+def test_similarity_is_exact_where_a_trial_proves_nothing(spark, awkward):
     expected = run_sql(awkward, f"FROM ({GAME_SIMILARITY}) WHERE support > 10")
     assert_same_rows(approx_game_similarity(spark, awkward), expected)
 
 
-def test_similarity_samples_only_pairs_that_have_plenty_of_raters(spark):
-    dice = np.random.default_rng(0)
-    owned = dice.random((30_000, 12)) < [0.7] * 6 + [0.4, 0.3] + [0.003] * 4
-    owned[200:, 7] &= ~owned[200:, 6]
-    owned[0] = True
+def assert_within_tolerance(estimated, exact):
+    rows = estimated.merge(exact, on=list(PAIR), suffixes=("", "_true"))
+    assert len(rows) == len(estimated) and rows.support.min() > 10
+    assert (rows.support_true > 20).sum() >= 0.95 * (exact.support > 20).sum()
+    errors = (rows.score - rows.score_true).abs(), (rows.support / rows.support_true - 1).abs()
+    assert ((errors[0] <= 0.05) & (errors[1] <= 0.25)).mean() >= 0.95
+
+
+def cells_of(spark, owned):
     users, games = np.nonzero(owned)
-    rating, n = dice.uniform(0.1, 5, len(users)), np.where(users == 0, 300, 1)
-    columns = {"game": games.astype(str), "n": n, "total": n * rating, "squares": n * rating**2}
-    cells = materialize(spark.createDataFrame(pd.DataFrame({"user_id": users} | columns)))
+    rating = np.random.default_rng(1).uniform(2, 5, len(users))
+    columns = {"game": games.astype(str), "n": 1, "total": rating, "squares": rating**2}
+    return materialize(spark.createDataFrame(pd.DataFrame({"user_id": users} | columns)))
+
+
+def test_similarity_of_the_sample_is_within_tolerance(spark, large_sample):
+    estimated = approx_game_similarity(spark, large_sample).toPandas()
+    assert_within_tolerance(estimated, records(large_sample, GAME_SIMILARITY))
+
 
-    exact, estimated = (
-        pairs.toPandas().set_index(list(PAIR)).sort_index()
-        for pairs in (item_similarity(cells, 10), estimated_similarity(cells, 10, 0.1, 300))
-    )
-    assert estimated.index.equals(exact.index)
-    assert 15 <= (estimated.support != exact.support).sum() <= 28
-    np.testing.assert_allclose(estimated.support, exact.support, rtol=0.1)
-    np.testing.assert_allclose(estimated.score, exact.score, atol=0.03)
+def test_a_few_huge_libraries_cost_far_fewer_products(spark, monkeypatch):
+    # Each of 100 series has 120 fans, and three collectors own all 2,400 games.
+    owned = np.arange(12_000)[:, None] % 100 == np.arange(2400) % 100
+    owned[:3] = True
+    made, pair = [], sampled_similarity.co_rated_pairs
 
-    # Without the user who repeats everything, popular games 6 and 7 hardly meet.
-    ordinary = cells.where("user_id > 0")
-    rare = estimated_similarity(ordinary, 10, 0.1, 300).where("game_a = '6' AND game_b = '7'")
-    assert rare.first().support == (owned[1:, 6] & owned[1:, 7]).sum()
+    def counted(tiles):
+        made.append(pair(tiles).count())
+        return pair(tiles)
+
+    monkeypatch.setattr(sampled_similarity, "co_rated_pairs", counted)
+    cells, lengths = cells_of(spark, owned), owned.sum(axis=1)
+    exact = item_similarity(cells, 10).toPandas()
+    assert_within_tolerance(estimated_similarity(cells, 10).toPandas(), exact)
+    products = lengths * (lengths - 1) // 2
+    assert sum(made) - products[3:].sum() < 0.3 * products[:3].sum()
+
+
+def test_libraries_that_give_all_the_support_are_not_thinned(spark):
+    cells = cells_of(spark, np.ones((25, 300), bool))
+    assert estimated_similarity(cells, 10).where("support = 25").count() == 300 * 299 // 2
 
 
 def test_shortlists_find_nearly_all_top_games(spark, large_sample):
@@ -102,9 +121,11 @@ def test_shortlists_give_way_to_exact_search_where_they_would_miss(spark):
     assert share_found(nearest_by_shortlist(*tables, 15).toPandas(), queries, items, 15) > 0.95
 
 
-def test_few_users_are_searched_exactly(spark, awkward):
-    expected = run_sql(awkward, TOP_GAMES_STORED_FACTORS)
-    assert_same_rows(approx_top_games_stored_factors(spark, awkward), expected)
+def test_few_users_get_nearly_all_top_games_too(spark, awkward):
+    users = records(awkward, f"WITH {FACTORS} FROM users").set_index("user_id").u
+    games = records(awkward, f"WITH {FACTORS} FROM games").set_index("game").g
+    lists = approx_top_games_stored_factors(spark, awkward).toPandas()
+    assert share_found(lists, users, games, 15) > 0.95
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"])
@@ -118,7 +139,17 @@ def test_nearly_all_similar_movies_are_found(spark, request, tables):
     assert share_found(lists, units, units.rename_axis("neighbor"), 30, skip_self=True) > 0.98
 
 
-def test_full_reach_misses_no_neighbor_despite_a_mass_of_copies(spark):
+def test_cells_stay_small_beyond_the_first_layer_of_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(cell_operators, "_LEVELS_PER_LAYER", 2)
+    points = vectors(np.random.default_rng(0).normal(size=(6400, 5)), "title")
+    rows = materialize(spark.createDataFrame(points.reset_index()))
+    sizes = cell_operators.Cells.fit(rows, 6400, 200).place(rows).toPandas().cell.value_counts()
+    assert len(sizes) == 32 and sizes.sum() == 6400 and sizes.max() < 400
+
+
+@pytest.mark.parametrize("levels_per_layer", [12, 1])
+def test_full_reach_misses_no_neighbor_despite_copies(spark, monkeypatch, levels_per_layer):
+    monkeypatch.setattr(cell_operators, "_LEVELS_PER_LAYER", levels_per_layer)
     dice = np.random.default_rng(0)
     clump = 1 + 1e-4 * dice.normal(size=(1000, 5))
     matrix = np.vstack([dice.normal(size=(3000, 5)), clump, np.ones((2000, 5))])
