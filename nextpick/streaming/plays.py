@@ -12,7 +12,7 @@ from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
 from nextpick.settings import StreamSettings
 from nextpick.sources.files import LOG_LAYOUT, inbox_lines_of, parse_lines
-from nextpick.sources.store import Output, Release, Store
+from nextpick.sources.store import Output, Release, Store, hash_parts
 from nextpick.sources.tables import Source, stream_table, typed_interactions
 from nextpick.streaming.runner import first_arrivals, run_stream
 
@@ -112,11 +112,12 @@ def stream_liked_games(
 
     def revise_likes(changed: DataFrame, release: Release) -> None:
         users = changed.select("user_id").distinct()
-        all_totals = release.upsert("hour_totals", changed, USER_AND_GAME)
-        likes = materialize(_likes_of(user_history(all_totals, users)))
-        earlier = user_history(release.previous("likes", like=likes), users)
+        by_user = hash_parts("user_id", pace.table_parts)
+        release.upsert("hour_totals", changed, USER_AND_GAME, part_by=by_user)
+        likes = materialize(_likes_of(user_history(release.read("hour_totals", users), users)))
+        earlier = user_history(release.read_or_empty("likes", like=likes, near=users), users)
         withdrawn = earlier.join(likes, USER_AND_GAME, "left_anti")
-        release.upsert("likes", likes, USER_AND_GAME, removed=withdrawn)
+        release.upsert("likes", likes, USER_AND_GAME, withdrawn, by_user)
 
     store = Store(spark, output)
     run_stream(totals, store, revise_likes, pace)
@@ -149,10 +150,10 @@ def stream_daily_top_games(
     def revise_days(new_events: DataFrame, release: Release) -> None:
         key = ["play_date", "game"]
         added = materialize(new_events.groupBy(*key).agg(F.count("*").alias("n_events")))
-        before = release.previous("daily_counts", like=added).join(added, key, "left_semi")
-        changed = added.unionByName(before).groupBy(*key).agg(F.sum("n_events").alias("n_events"))
-        counts = release.upsert("daily_counts", changed, key)
-        days = skew_join(counts, added.select("play_date").distinct(), "play_date", "left_semi")
+        before = release.read_or_empty("daily_counts", like=added, near=added)
+        days = added.unionByName(before).groupBy(*key).agg(F.sum("n_events").alias("n_events"))
+        changed = days.join(added, key, "left_semi")
+        release.upsert("daily_counts", changed, key, part_by="unix_date(play_date)")
         lists = top_k(days, ["play_date"], [F.desc("n_events"), "game"], length)
         release.upsert("daily_top_games", nest_recommendations(lists, "play_date"), ["play_date"])
 

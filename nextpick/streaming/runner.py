@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nextpick.runtime import apply_defaults, materialize, no_rows, scratch_scope, task_count
+from nextpick.runtime import materialize, no_rows, scratch_scope, session_settings
 from nextpick.settings import StreamSettings
 from nextpick.sources.store import Release, Store
 
@@ -49,6 +49,7 @@ def run_stream(
         .option("checkpointLocation", f"{store.folder}/_checkpoint")
         .trigger(**trigger)
         .foreachBatch(publish_batch),
+        pace,
     )
     try:
         query.awaitTermination()
@@ -61,15 +62,14 @@ def run_stream(
             apply_batch(no_rows(spark, stream.schema), release)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with the state defaults. The stream copies them, so the session needn't keep them."""
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    applied = apply_defaults(spark, STATE_DEFAULTS | one_store_per_core)
-    try:
+def _start(spark: SparkSession, writer: DataStreamWriter, pace: StreamSettings) -> StreamingQuery:
+    """Start with the state's settings. The stream copies them, so the session needn't keep them."""
+    partitions = "spark.sql.shuffle.partitions"
+    defaults = STATE_DEFAULTS | {partitions: str(pace.table_parts)}
+    settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+    settings[partitions] = pace.state_partitions or settings[partitions]
+    with session_settings(spark, settings):
         return writer.start()
-    finally:
-        for setting in applied:
-            spark.conf.unset(setting)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

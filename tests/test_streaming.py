@@ -1,5 +1,6 @@
 """Streams fed in several batches, stopped at the worst moments, and resumed."""
 
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from nextpick import filesystem
 from nextpick.cli import JOBS
 from nextpick.plans.updates_sql import MERGE_FEED_INTO_LOG
 from nextpick.settings import AlsSettings, StreamSettings
-from nextpick.sources.store import Store
+from nextpick.sources import store
+from nextpick.sources.store import Release, Store
 from nextpick.sources.tables import Locations
 from nextpick.streaming.plays import stream_ingest_play_log, stream_liked_games
 from nextpick.streaming.serving import stream_retrain_factors
@@ -29,6 +31,7 @@ STREAMED_TABLES = {
     "stream_embed_new_movies": "movie_catalog",
 }
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
+BRIEF = AlsSettings(rank=4, iterations=2)
 
 
 class Arrivals:
@@ -48,16 +51,16 @@ class Arrivals:
 def stops(monkeypatch):
     """Maps an output folder to where its job is stopped: "before" or "after" publishing."""
     planned = {}
-    mark_published = filesystem.create_empty_file
+    mark_published = filesystem.create_text
 
-    def publish_or_stop(spark, marker):
+    def publish_or_stop(spark, marker, text):
         stop = planned.pop(Path(marker).parent.parent, None)
         if stop != "before":
-            mark_published(spark, marker)
+            mark_published(spark, marker, text)
         if stop:
             raise InterruptedError
 
-    monkeypatch.setattr(filesystem, "create_empty_file", publish_or_stop)
+    monkeypatch.setattr(filesystem, "create_text", publish_or_stop)
     return planned
 
 
@@ -108,7 +111,7 @@ def test_rejected_lines_are_quarantined_with_their_place(spark, tmp_path):
 
 def test_retraining_publishes_a_version_per_batch_and_resumes(spark, awkward, tmp_path):
     arrivals = Arrivals(awkward, "play_feed", tmp_path)
-    settings = {"als": AlsSettings(rank=4, iterations=2), "refresh_iterations": 1}
+    settings = {"als": BRIEF, "refresh_iterations": 1, "retrain_every": 1}
 
     def run():
         return stream_retrain_factors(spark, arrivals.source, tmp_path / "output", **settings)
@@ -124,3 +127,62 @@ def test_retraining_publishes_a_version_per_batch_and_resumes(spark, awkward, tm
     assert set(lists.model_version) == {2}
     assert lists.user_id.value_counts().to_dict() == dict.fromkeys(plays.user_id, 10)
     assert lists.merge(plays, on=["user_id", "game"]).empty
+
+
+def test_between_trainings_only_touched_users_change_even_after_stops(
+    spark, awkward, stops, tmp_path
+):
+    arrivals, output = Arrivals(awkward, "play_feed", tmp_path), tmp_path / "output"
+    pace = StreamSettings(table_parts=4)
+    run = partial(stream_retrain_factors, spark, arrivals.source, output, als=BRIEF, pace=pace)
+    arrivals.deliver(0)
+    before = run().toPandas()
+    games = Store(spark, output).read("game_factors").inputFiles()
+
+    user, game = before[before["rank"] == 1][["user_id", "game"]].values[0]
+    event = {"event_id": 10**9, "user_id": user, "game": game, "behavior": "play", "hours": "9"}
+    write_tables(arrivals.folder, later=pa.Table.from_pylist([event], arrivals.rows.schema))
+    for moment in ("before", "after"):
+        stops[output] = moment
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            run()
+    after = run().toPandas()
+    own = after[after.user_id == user]
+    assert list(own.model_version) == [2] * 10 and game not in set(own.game)
+    assert len(after) == len(before) == len(after.merge(before)) + 10
+    assert Store(spark, output).read("game_factors").inputFiles() == games
+
+
+@pytest.mark.parametrize("name", ["stream_liked_games", "stream_daily_top_games"])
+def test_small_batches_read_few_folders_of_one_part(
+    request, side_by_side, tmp_path, monkeypatch, name
+):
+    def events(numbers):
+        times = [datetime(2024, 3, 1 + number % 20, tzinfo=UTC) for number in numbers]
+        ids = {"event_id": numbers, "user_id": [number % 20 for number in numbers]}
+        plays = {"game": [f"g{n % 7}" for n in numbers], "hours": [str(n % 11) for n in numbers]}
+        return ids | plays | {"behavior": ["play"] * len(numbers), "reported_at": times}
+
+    def check(spark, job):
+        folder = tmp_path / job / f"{STREAMED_TABLES[job]}.parquet"
+        folder.mkdir(parents=True)
+        pace = StreamSettings(files_per_batch=1, state_partitions=1)
+        run = partial(JOBS[job], spark, folder.parent, tmp_path / job / "output", pace=pace)
+        write_tables(folder, history=events(range(200)))
+        run()
+        scans[job].clear()
+        write_tables(folder, **{f"batch{n}": events([200 + 20 * n]) for n in range(30)})
+        assert_same_rows(run(), run_sql(folder.parent, sql_of(job)))
+        in_batches = scans[job][:-2]
+        assert len(in_batches) >= 30 and max(map(len, in_batches)) <= 5
+        assert all(len({Path(own).name for own in read if "=" in own}) <= 1 for read in in_batches)
+        assert len(list((tmp_path / job / "output/_checkpoint/state/0").glob("[0-9]*"))) == 1
+
+    def noted(release, folders, schema):
+        scans[Path(release.store.folder).parent.name].append(folders)
+        return scan(release, folders, schema)
+
+    scans, scan = {job: [] for job in STREAMED_TABLES}, Release._scan
+    monkeypatch.setattr(Release, "_scan", noted)
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 4)
+    side_by_side(request, check)
