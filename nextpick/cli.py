@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from types import UnionType
 from typing import Literal, get_args, get_origin
@@ -15,6 +15,7 @@ from nextpick.plans import (
     factor_training,
     ingest,
     movie_features,
+    movie_hybrid,
     movie_search,
     movie_taste,
     neighborhoods,
@@ -36,14 +37,17 @@ JOB_MODULES = (
     comparisons,
     movie_features,
     movie_taste,
+    movie_hybrid,
     movie_search,
     updates,
     plays,
     serving,
 )
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # Every public function of these modules is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
+JOBS: Jobs = {
     name: job
     for module in JOB_MODULES
     for name, job in vars(module).items()
@@ -51,10 +55,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("nextpick", description="Run a recommendation job on Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("nextpick", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -62,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(function=job)
         _add_common_options(command)
         for parameter in _options_of(job):
             if is_dataclass(parameter.default):
@@ -121,7 +126,7 @@ def _value_of(parameter: inspect.Parameter, given: dict[str, object]) -> object:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. The result of a job that publishes nothing itself goes to ``result``."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     overrides = map(dict, (arguments.parquet, arguments.text, arguments.published))
     source = Locations(arguments.input, *overrides)
     options = {option.name: _value_of(option, vars(arguments)) for option in _options_of(job)}
@@ -131,8 +136,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result if arguments.output is None else publish_table(result, arguments.output, "result")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("nextpick").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"nextpick {arguments.job}")

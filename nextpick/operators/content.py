@@ -58,3 +58,26 @@ def similar_by_content(
     best = top_k(pairs, ["target"], by_score("title", "row_index"), length)
     score = clipped_cosine(F.col("score") * sign).alias("score")
     return best.select("target", "rank", "title", "row_index", score)
+
+
+def group_similarity(movies: DataFrame, dimensions: int) -> DataFrame:
+    """``n_pairs`` and ``mean_score`` of different movies within and between their ``genres``.
+
+    No pair is made: the cosines between two sets of unit vectors add up to the dot product of the
+    sets' sums. A movie in both sets would pair with itself and score 1, which is taken off.
+    """
+    movies = require(as_directions(movies), "vector").withColumn("genre_a", F.explode("genres"))
+    total = F.array(*(F.sum(F.get("vector", dim)) for dim in range(dimensions)))
+    sums = movies.groupBy("genre_a").agg(F.count("*").alias("a"), total.alias("vector"))
+    sums, pair = materialize(sums), ["genre_a", "genre_b"]
+    in_both = movies.withColumn("genre_b", F.explode("genres")).groupBy(*pair).count()
+    mean = clipped_cosine(F.expr("try_divide(score - count, n_pairs)"))
+    return (
+        score_vector_pairs(sums, sums.toDF("genre_b", "b", "vector"))
+        .where("genre_a <= genre_b")
+        .join(in_both, pair, "left")
+        .fillna({"count": 0})
+        .withColumn("n_pairs", F.expr("a * b - count"))
+        .where("n_pairs > 0")
+        .select(*pair, "n_pairs", mean.alias("mean_score"))
+    )

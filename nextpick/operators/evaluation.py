@@ -9,9 +9,9 @@ from nextpick.operators.filters import USER_AND_GAME, filter_behavior, require,
 from nextpick.operators.skew import skew_join
 
 
-def rmse(label: str, where: Column | None = None) -> Column:
+def rmse(label: str, where: Column | None = None, prediction: str = "prediction") -> Column:
     """The aggregate error of ``prediction`` against ``label``; null if no row has both."""
-    error = F.col("prediction") - F.col(label)
+    error = F.col(prediction) - F.col(label)
     return F.sqrt(F.avg(error * error if where is None else F.when(where, error * error)))
 
 

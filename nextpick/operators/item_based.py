@@ -16,7 +16,7 @@ from nextpick.operators.filters import USER_AND_GAME
 from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import by_score, number_within, top_k, with_position
 from nextpick.operators.ratings import is_liked
-from nextpick.operators.skew import skew_join
+from nextpick.operators.skew import product_join, skew_join
 from nextpick.runtime import TILE_GAMES, materialize, task_count
 
 _CANDIDATES_PER_TASK = 3_000_000
@@ -117,3 +117,21 @@ def explain_recommendations(lists: DataFrame, liked: DataFrame, neighbors: DataF
         best["support"].alias("support"),
         F.count("*").alias("n_reasons"),
     )
+
+
+def predict_from_neighbors(wanted: DataFrame, cells: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Rank each user's ``wanted`` games by the mean of their ratings of the game's neighbors.
+
+    The ``prediction`` weighs ``n_ratings`` ratings by similarity, and is null without any.
+    """
+    linked = materialize(neighbors.select("game").distinct())
+    asked, rated = (skew_join(rows, linked, "game", "left_semi") for rows in (wanted, cells))
+    rated = rated.select("user_id", F.col("game").alias("neighbor"), "n", "total")
+    votes = skew_join(product_join(asked, rated, "user_id"), neighbors, ["game", "neighbor"])
+    predicted = votes.groupBy(*USER_AND_GAME).agg(
+        F.sum("n").alias("n_ratings"),
+        F.expr("try_divide(sum(score * total), sum(score * n)) AS prediction"),
+    )
+    rows = wanted.join(predicted, USER_AND_GAME, "left").fillna({"n_ratings": 0})
+    ranked = number_within(rows, ["user_id"], [comparable("prediction").desc(), "game"], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

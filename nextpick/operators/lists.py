@@ -56,6 +56,15 @@ def blend_lists(lists: Mapping[str, DataFrame], length: int = 10) -> DataFrame:
     return best.select(*LIST_COLUMNS, *entries)
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each game whose ``old_rank`` and ``new_rank`` differ: "added", "dropped" or "moved"."""
+    ranks = {"old_rank": old, "new_rank": new}
+    old, new = (own.select(*USER_AND_GAME, own["rank"].alias(name)) for name, own in ranks.items())
+    change = F.when(F.isnull("old_rank"), "added").when(F.isnull("new_rank"), "dropped")
+    differing = old.join(new, USER_AND_GAME, "full").where("old_rank IS DISTINCT FROM new_rank")
+    return differing.select(*USER_AND_GAME, change.otherwise("moved").alias("change"), *ranks)
+
+
 def nest_recommendations(lists: DataFrame, owner: str = "user_id") -> DataFrame:
     """One row per owner of a list, with its entries in order as ``recommendations``."""
     entry = F.struct(*lists.drop(owner, "rank").columns).alias("entry")

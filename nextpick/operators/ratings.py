@@ -72,12 +72,15 @@ def liked_items(cells: DataFrame, min_rating: float = LIKED_RATING) -> DataFrame
     return cells.where(is_liked("rating", min_rating)).select("user_id", "game", "rating")
 
 
-def mark_held_out(ratings: DataFrame, split: SplitSettings = SplitSettings()) -> DataFrame:
+def mark_held_out(
+    ratings: DataFrame, split: SplitSettings = SplitSettings(), value: str = "hours"
+) -> DataFrame:
     """Add ``held_out``, true for a random share of the ratings.
 
-    Each rating draws by a hash of its user, its game and its number among their repeats. So the
-    split is the same in any row order or partitioning, and repeats fall on both sides.
+    Each rating draws by a hash of its user, its game and its number among their repeats, in order
+    of ``value``. So the split is the same in any row order or partitioning, and repeats fall on
+    both sides.
     """
-    numbered = number_within(ratings, ["user_id", "game"], ["hours"], "repeat")
+    numbered = number_within(ratings, ["user_id", "game"], [value], "repeat")
     draw = hash_fraction(split.seed, "user_id", "game", "repeat")
     return numbered.withColumn("held_out", draw < split.held_out_share).drop("repeat")

@@ -70,7 +70,7 @@ neighbors AS (
 
 NEIGHBORS = f"{LOG}, {RATINGS_OVER_ALL}, {PAIRS}"
 
-ITEM_BASED = f"""{NEIGHBORS}, {LIKED},
+LISTS_OF_LOG = f"""{RATINGS_OVER_ALL}, {PAIRS}, {LIKED},
 reasons AS (
     SELECT user_id, neighbor AS game, score, liked.game AS because_of, support
     FROM liked JOIN neighbors USING (game)),
@@ -80,6 +80,8 @@ recommended AS (
     FROM reasons ANTI JOIN liked USING (user_id, game)
     GROUP BY user_id, game QUALIFY rank <= 10)"""
 
+ITEM_BASED = f"{LOG}, {LISTS_OF_LOG}"
+
 FACTORS = f"""
 users AS (
     SELECT user_id, CAST(factors AS DOUBLE[]) AS u FROM user_factors

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators import content
-from nextpick.operators.catalog import drop_incomplete
+from nextpick.operators.catalog import drop_incomplete, with_movie_id
 from nextpick.operators.filters import require
-from nextpick.operators.text import fit_word_vectors
+from nextpick.operators.text import with_learned_vectors
 from nextpick.operators.vector_search import nearest_neighbors
 from nextpick.plans.common import (
     DIMENSIONS,
@@ -34,7 +34,7 @@ def find_similar_movies(
 ) -> DataFrame:
     """Clean the catalog, learn vectors, and publish the movies most like each requested title."""
     texts = materialize(read_tokenized_movies(spark, source).drop("text"))
-    movies = materialize(fit_word_vectors(texts, words).embed(texts).drop("tokens"))
+    movies = materialize(with_learned_vectors(texts, words))
     targets = read_targets(spark, source, "title", titles)
     lists = content.similar_by_content(movies, targets, length, least_similar)
     return publish_table(lists, output, "similar_movies")
@@ -99,3 +99,13 @@ def approx_similar_movies(
     points = require(materialize(content.as_directions(vectors)), "vector")
     found = nearest_neighbors(points, "title", length, reach)
     return found.select("title", "rank", "neighbor", "score")
+
+
+def genre_similarity_report(
+    spark: SparkSession, source: Source, *, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Report how alike movies are within and between genres, as a check on the vectors."""
+    rows = with_movie_id(drop_incomplete(read_catalog(spark, source)), "genre", "description")
+    genres = F.array_remove(F.array_distinct(F.split("genre", r"\|")), "")
+    movies = materialize(embed_with_stored_vectors(source, rows, dimensions))
+    return content.group_similarity(movies.withColumn("genres", genres), dimensions)

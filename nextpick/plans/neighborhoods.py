@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from nextpick.operators import item_based, similarity, user_based
 from nextpick.operators.families import connected_families
-from nextpick.operators.filters import user_history
+from nextpick.operators.filters import unplayed_purchases, user_history
 from nextpick.operators.lists import fill_lists
 from nextpick.operators.ratings import liked_items
 from nextpick.operators.sampled_similarity import estimated_similarity
 from nextpick.operators.skew import skew_join
 from nextpick.plans.common import read_cells, read_played, stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
-from nextpick.settings import Thresholds
+from nextpick.settings import Thresholds, Tolerance
 from nextpick.sources.store import Output, publish_table
-from nextpick.sources.tables import Source, read_targets
+from nextpick.sources.tables import Source, read_interactions, read_targets
 
 
 def recommend_games_item_based(
@@ -91,6 +91,20 @@ def explain_game_recommendations(
     return item_based.explain_recommendations(lists, liked, neighbors)
 
 
+def rank_unplayed_purchases(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """Publish each user's bought but unplayed games, in order of how they rated similar ones."""
+    cells = read_cells(spark, source)
+    backlog = materialize(unplayed_purchases(read_interactions(spark, source)))
+    ranked = item_based.predict_from_neighbors(backlog, cells, stored_neighbors(cells, thresholds))
+    return publish_table(ranked, output, "backlog")
+
+
 def find_similar_games(
     spark: SparkSession,
     source: Source,
@@ -133,12 +147,10 @@ def approx_game_similarity(
     source: Source,
     *,
     support_above: int = Thresholds.support_above,
-    user_share: float = 0.1,
-    min_sample: int = 300,
+    tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
-    """Estimate well-supported similarities, sampling users only for pairs that have plenty."""
-    cells = read_cells(spark, source)
-    return estimated_similarity(cells, support_above, user_share, min_sample)
+    """Estimate well-supported similarities from a sample of the pairs in each large library."""
+    return estimated_similarity(read_cells(spark, source), support_above, tolerance)
 
 
 def similarity_threshold_sweep(

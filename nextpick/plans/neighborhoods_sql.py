@@ -40,6 +40,19 @@ SELECT user_id, game, recommended.score, because_of, support,
 FROM recommended JOIN reasons USING (user_id, game)
 QUALIFY {ranked("user_id, game", "round(reasons.score, 6) DESC, because_of")} = 1"""
 
+RANK_UNPLAYED_PURCHASES = f"""
+WITH {NEIGHBORS},
+backlog AS (
+    SELECT user_id, game FROM log
+    WHERE behavior = 'purchase' AND user_id IS NOT NULL AND game IS NOT NULL
+    EXCEPT SELECT user_id, game FROM log WHERE behavior = 'play'),
+votes AS (SELECT user_id, neighbor AS game, score, rating FROM ratings JOIN neighbors USING (game)),
+predicted AS (
+    SELECT user_id, game, count(rating) AS n_ratings, sum(score * rating) / sum(score) AS prediction
+    FROM backlog LEFT JOIN votes USING (user_id, game) GROUP BY ALL)
+SELECT *, {ranked("user_id", "round(prediction, 6) DESC NULLS LAST, game")} AS rank
+FROM predicted"""
+
 FIND_SIMILAR_GAMES = f"""
 WITH {NEIGHBORS}
 SELECT game AS target, rank, neighbor, score, support FROM neighbors

@@ -11,12 +11,15 @@ from nextpick.operators import similarity
 from nextpick.operators.dictionary import item_dictionary, new_dictionary_entries
 from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
 from nextpick.operators.filters import user_history
-from nextpick.operators.ratings import known_ratings, rating_cells
+from nextpick.operators.item_based import recommend_item_based
+from nextpick.operators.lists import list_changes
+from nextpick.operators.ratings import known_ratings, liked_items, rating_cells
 from nextpick.operators.similarity import PAIR
 from nextpick.operators.similarity_updates import updated_sums
+from nextpick.plans.common import stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
-from nextpick.sources.store import Output, Store
+from nextpick.sources.store import Output, Release, Store
 from nextpick.sources.tables import Source, read_feed, read_interactions
 
 
@@ -25,7 +28,7 @@ def merge_feed_into_log(spark: SparkSession, source: Source, output: Output = No
     store = Store(spark, output)
     if store.latest() is None:
         with store.publish() as release:
-            release.write("play_log", tracked_log(read_interactions(spark, source)))
+            release.restart("play_log", tracked_log(read_interactions(spark, source)))
     changes = materialize(feed_changes(store.read("play_log"), read_feed(spark, source)))
     if not changes.isEmpty():
         with store.publish() as release:
@@ -43,7 +46,7 @@ def extend_game_dictionary(spark: SparkSession, source: Source, output: Output =
     if store.latest() is None:
         with store.publish() as release:
             known = item_dictionary(read_interactions(spark, source))
-            release.write("dictionary", entries(known, is_new=False))
+            release.restart("dictionary", entries(known, is_new=False))
     events = read_feed(spark, source).select("event_id", "game").distinct()
     added = new_dictionary_entries(store.read("dictionary"), events)
     if not added.isEmpty():
@@ -71,15 +74,16 @@ def refresh_game_similarity(
     store = Store(spark, output)
     if store.latest() is None:
         with store.publish() as release:
-            log = release.write("play_log", tracked_log(read_interactions(spark, source)))
-            release.write("similarity", similarity.item_similarity(materialize(_cells(log))))
+            log = release.restart("play_log", tracked_log(read_interactions(spark, source)))
+            release.restart("similarity", similarity.item_similarity(materialize(_cells(log))))
 
     old_log = store.read("play_log")
     changes = materialize(feed_changes(old_log, read_feed(spark, source)))
     if not changes.isEmpty():
         touched = changes.select("user_id").distinct()
         with store.publish() as release:
-            new_log = release.upsert("play_log", changes, LOG_KEY)
+            release.upsert("play_log", changes, LOG_KEY)
+            new_log = release.read("play_log")
             their_cells = [_cells(user_history(log, touched)) for log in (old_log, new_log)]
             old, new = map_concurrently(spark, materialize, their_cells)
             sums = updated_sums(store.read("similarity"), old, new, _cells(new_log))
@@ -88,3 +92,38 @@ def refresh_game_similarity(
 
     strong = store.read("similarity").where(similarity.is_strong(thresholds))
     return strong.select(*PAIR, "score", "support")
+
+
+def refresh_game_recommendations(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    thresholds: Thresholds = Thresholds(),
+    length: int = 10,
+) -> DataFrame:
+    """Apply the feed to the stored log, republish the item-based lists, and report what changed.
+
+    New ratings move the similarities, and so the lists of users whom the feed doesn't touch; all
+    lists are made again. A feed without news leaves the lists, and the last report, as they are.
+    """
+
+    def publish_lists(release: Release) -> DataFrame:
+        cells = materialize(_cells(release.read("play_log")))
+        neighbors = stored_neighbors(cells, thresholds)
+        lists = recommend_item_based(liked_items(cells), neighbors, length)
+        return release.write("recommendations", lists)
+
+    store = Store(spark, output)
+    if store.latest() is None:
+        with store.publish() as release:
+            release.restart("play_log", tracked_log(read_interactions(spark, source)))
+            first = publish_lists(release)
+            release.write("changes", list_changes(first, first).limit(0))
+    news = materialize(feed_changes(store.read("play_log"), read_feed(spark, source)))
+    if not news.isEmpty():
+        with store.publish() as release:
+            old = release.read("recommendations")
+            release.upsert("play_log", news, LOG_KEY)
+            release.write("changes", list_changes(old, publish_lists(release)))
+    return store.read("changes")

@@ -1,6 +1,14 @@
 """The results of the ``updates`` jobs in DuckDB SQL, each as a rebuild from scratch."""
 
-from nextpick.plans.common_sql import FEED, LATEST_FIRST, LOG, PAIRS, RATINGS_OVER_ALL, ranked
+from nextpick.plans.common_sql import (
+    FEED,
+    LATEST_FIRST,
+    LISTS_OF_LOG,
+    LOG,
+    PAIRS,
+    RATINGS_OVER_ALL,
+    ranked,
+)
 
 _USABLE = "user_id IS NOT NULL AND game IS NOT NULL AND behavior IS NOT NULL AND hours IS NOT NULL"
 
@@ -26,3 +34,14 @@ WHERE game IS NOT NULL"""
 REFRESH_GAME_SIMILARITY = f"""
 WITH merged AS ({MERGE_FEED_INTO_LOG}), log AS (FROM merged), {RATINGS_OVER_ALL}, {PAIRS}
 SELECT game AS game_a, neighbor AS game_b, score, support FROM neighbors WHERE game < neighbor"""
+
+REFRESH_GAME_RECOMMENDATIONS = f"""
+WITH merged AS ({MERGE_FEED_INTO_LOG}),
+old AS (WITH {LOG}, {LISTS_OF_LOG} SELECT user_id, game, rank AS old_rank FROM recommended),
+new AS (
+    WITH log AS (FROM merged), {LISTS_OF_LOG}
+    SELECT user_id, game, rank AS new_rank FROM recommended)
+SELECT user_id, game,
+       if(old_rank IS NULL, 'added', if(new_rank IS NULL, 'dropped', 'moved')) AS change,
+       old_rank, new_rank
+FROM old FULL JOIN new USING (user_id, game) WHERE old_rank IS DISTINCT FROM new_rank"""

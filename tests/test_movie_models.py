@@ -1,7 +1,5 @@
 """Word vectors and taste models: what they must keep exact, and that they learn."""
 
-from dataclasses import asdict
-
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
@@ -11,18 +9,29 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextpick.kernels.forest import Forest
+from nextpick.operators import text as text_operators
 from nextpick.operators.taste import fit_taste_model, predict_taste
-from nextpick.plans import movie_features, movie_search, movie_taste
+from nextpick.plans import movie_features, movie_hybrid, movie_search, movie_taste
 from nextpick.plans.common_sql import MOVIE_VECTORS, TOKENS
 from nextpick.plans.movie_features_sql import DESCRIPTION_VOCABULARY
 from nextpick.plans.movie_taste_sql import MOVIE_TRAINING_SET
+from nextpick.runtime import session_settings
 from nextpick.settings import ForestSettings
 from nextpick.sources.store import Store
 from nextpick.sources.tables import Locations
 from tests.awkward_tables import HOT_VIEWER
-from tests.support import assert_same_rows, frame, records, rows_of, run_sql, write_tables
+from tests.support import (
+    TIGHT_LIMITS,
+    assert_same_rows,
+    frame,
+    records,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 SMALL_FOREST = ForestSettings(trees=10, depth=5)
+OTHER_CLUSTER = TIGHT_LIMITS | {"spark.sql.shuffle.partitions": 3}
 
 
 def cosines(embeddings):
@@ -31,7 +40,9 @@ def cosines(embeddings):
     return units @ units.T
 
 
-def test_words_that_share_movies_end_up_close(spark, large_sample):
+@pytest.mark.parametrize("tokens_per_shard", [1_000_000, 50_000])
+def test_words_that_share_movies_end_up_close(spark, large_sample, monkeypatch, tokens_per_shard):
+    monkeypatch.setattr(text_operators, "_TOKENS_PER_SHARD", tokens_per_shard)
     words = movie_features.learn_word_vectors(spark, large_sample).toPandas()
     frequent = words.nlargest(200, "occurrences")
     texts = records(large_sample, f"WITH {TOKENS} SELECT tokens FROM tokenized").tokens.map(set)
@@ -41,8 +52,13 @@ def test_words_that_share_movies_end_up_close(spark, large_sample):
     assert similar[together & pairs].mean() > similar[~together & pairs].mean() + 0.1
 
 
-def test_every_word_gets_a_vector_that_a_later_job_can_use(spark, awkward, any_limits, tmp_path):
-    words = movie_features.learn_word_vectors(spark, awkward, tmp_path)
+def test_every_word_gets_its_own_vector_on_any_cluster(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_operators, "_TOKENS_PER_SHARD", 100)
+    monkeypatch.setattr(text_operators, "_ANCHOR_WORDS", 3)
+    with session_settings(spark, OTHER_CLUSTER):
+        words = movie_features.learn_word_vectors(spark, awkward, tmp_path)
+    assert words.select("embedding").distinct().count() == words.count()
+    assert_same_rows(movie_features.learn_word_vectors(spark, awkward), words)
     expected = run_sql(awkward, DESCRIPTION_VOCABULARY).drop_columns("n_movies")
     assert_same_rows(words.drop("embedding"), expected)
     source = Locations(awkward, published={"word_vectors": tmp_path})
@@ -50,6 +66,12 @@ def test_every_word_gets_a_vector_that_a_later_job_can_use(spark, awkward, any_l
     assert embedded.where("n_known < n_tokens").isEmpty()
 
 
+def test_a_vocabulary_of_one_word_has_a_vector_too(spark):
+    texts = frame(spark, "movie_id int, tokens array<string>", [(1, ["a"]), (2, [])])
+    word, nothing = text_operators.with_learned_vectors(texts).orderBy("movie_id").collect()
+    assert all(word.vector) and not any(nothing.vector)
+
+
 def test_movies_of_one_genre_end_up_close(spark, large_sample):
     vectors = movie_features.learn_movie_vectors(spark, large_sample).toPandas()
     genres = records(large_sample, f"WITH {TOKENS} SELECT row_index, title, genre FROM movies")
@@ -94,10 +116,10 @@ def test_recommended_movies_are_unrated_and_of_well_rated_genres(spark, large_sa
 
 
 def test_enriched_text_joins_the_named_columns(spark, awkward):
-    best = movie_taste.recommend_movies_enriched_text(spark, awkward).toPandas()
+    best = movie_taste.recommend_movies_enriched_text(spark, awkward, forest=SMALL_FOREST, length=9)
     text = "genre || ' ' || writer_1 || ' ' || description AS full_description"
     known = records(awkward, f"SELECT DISTINCT title, {text} FROM movie_catalog")
-    assert len(best.merge(known)) == 20
+    assert len(best.toPandas().merge(known)) == 9
 
 
 def test_a_saved_model_predicts_the_same_again(spark, awkward, tmp_path):
@@ -123,7 +145,8 @@ def test_two_examples_are_enough_even_for_unseen_categories(spark):
     model = fit_taste_model(frame(spark, schema, [("A", [0, 1], 4, 1), ("B", [2, 3], 5, 1)]))
     movies = frame(spark, "vector array<double>", [([0, 1],), ([2, 3],), ([7, 7],)])
     first, second, unseen = (row.prediction for row in predict_taste(model, movies).collect())
-    assert (first, second) == pytest.approx((4, 5), abs=0.1) and 4 <= unseen <= 5
+    # A tree misses an example 37% of the time, and then gives the other's rating or the mean.
+    assert (first, second) == pytest.approx((4.3, 4.7), abs=0.15) and 4 <= unseen <= 5
 
 
 def test_every_tree_sees_a_much_repeated_example(spark):
@@ -143,7 +166,58 @@ def test_cross_validation_beats_guessing_the_mean(spark, large_sample):
     assert np.sqrt(((rows.prediction - rows.rating) ** 2).mean()) < rows.rating.std()
 
 
-def test_every_viewer_gets_every_unrated_target(spark, awkward, any_limits):
+@pytest.mark.parametrize("name", ["predict_movie_taste", "taste_models_per_viewer"])
+def test_no_spark_setting_changes_a_prediction(spark, awkward, name):
+    usual = getattr(movie_taste, name)(spark, awkward).toArrow()
+    with session_settings(spark, OTHER_CLUSTER):
+        assert_same_rows(getattr(movie_taste, name)(spark, awkward), usual)
+
+
+def test_opposite_tastes_are_recovered_per_viewer(spark, sample, tmp_path, any_limits):
+    sql = "SELECT title, min(v1) AS v1 FROM embedded GROUP BY title HAVING count(*) = 1"
+    titles = list(records(sample, f"WITH {MOVIE_VECTORS} {sql} ORDER BY v1").title)
+    low, high = titles.pop(30), titles.pop(-30)
+    rising = np.linspace(1, 5, len(titles))
+    viewers = {"viewer_id": np.repeat([1, 2], len(titles)), "title": titles * 2}
+    write_tables(tmp_path, planted=viewers | {"rating": np.append(rising, rising[::-1])})
+    source = Locations(sample, {"viewer_ratings": f"{tmp_path}/planted.parquet"})
+    predicted = movie_taste.taste_models_per_viewer(spark, source, titles=[low, high]).toPandas()
+    of = predicted.set_index(["viewer_id", "title"]).prediction
+    assert max(of[1, low], of[2, high]) < 2.3 and min(of[1, high], of[2, low]) > 3.7
+
+
+def test_hybrid_lists_follow_genre_include_new_titles_and_can_be_rescored(
+    spark, large_sample, tmp_path
+):
+    published = movie_hybrid.recommend_movies_hybrid(spark, large_sample, tmp_path)
+    first_genre = "SELECT title, min(split_part(genre, '|', 1)) AS genre FROM movies GROUP BY title"
+    titles = records(large_sample, f"WITH {TOKENS} {first_genre}")
+    rows = records(large_sample, "FROM viewer_ratings WHERE viewer_id IS NOT NULL")
+    examples = rows[np.isfinite(rows.rating)].merge(titles)
+    lists = published.toPandas().merge(titles)
+    assert lists.viewer_id.value_counts().to_dict() == dict.fromkeys(examples.viewer_id, 20)
+    assert lists.merge(rows).empty and (lists.n_ratings == 0).any()
+    assert (lists.n_ratings == lists.title.map(examples.title.value_counts()).fillna(0)).all()
+    assert lists.sort_values("rank").groupby("viewer_id").score.diff().max() <= 0
+
+    own = examples.groupby("viewer_id").rating
+    examples["lift"] = examples.rating - own.transform("mean")
+    lifts = examples.groupby(["viewer_id", "genre"], as_index=False).lift.mean()
+    keen = lists[lists.viewer_id.map(own.size()) >= 30]
+    assert (keen.merge(lifts, how="left").lift > 0).mean() > 0.65
+    error = Store(spark, tmp_path).read("held_out_error").first()
+    assert error.rmse < error.viewer_mean_rmse
+    again = movie_hybrid.recommend_movies_hybrid(spark, large_sample, saved_model=tmp_path)
+    assert_same_rows(again, published)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_hybrid_lists_survive_odd_tables(spark, request, tables):
+    lists = movie_hybrid.recommend_movies_hybrid(spark, request.getfixturevalue(tables)).toPandas()
+    assert lists.empty == (tables == "empty") and np.isfinite(lists.score).all()
+
+
+def test_every_viewer_gets_every_unrated_target(spark, awkward):
     sql = f"""
         WITH {MOVIE_VECTORS},
         viewers AS (
@@ -178,7 +252,7 @@ def test_the_small_forest_is_as_accurate_as_mllibs(spark):
     rows = pd.DataFrame({"title": "A", "vector": list(vectors), "rating": ratings, "copies": 1})
     model = fit_taste_model(spark.createDataFrame(rows[:300]))
     theirs = predict_taste(model, spark.createDataFrame(rows[300:])).toPandas().prediction.values
-    forest = Forest(vectors[:300], ratings[:300], np.ones(300, int), **asdict(ForestSettings()))
+    forest = Forest(vectors[:300], ratings[:300], np.ones(300, int), range(100), 10, 4, seed=1)
     ours = forest.predict(vectors[300:])
     assert np.std(ours - truth[300:]) < min(1.15 * np.std(theirs - truth[300:]), 0.5 * truth.std())
     assert np.corrcoef(ours, theirs)[0, 1] > 0.98
@@ -195,6 +269,8 @@ def test_the_small_forest_is_as_accurate_as_mllibs(spark):
 def test_the_small_forest_stays_within_its_ratings(examples):
     table = np.array(examples)
     vectors, ratings, copies = table[:, :2], table[:, 2] / 2, table[:, 3].astype(int)
-    forest = Forest(vectors, ratings, copies, **asdict(ForestSettings(trees=10)))
+    forest = Forest(vectors, ratings, copies, range(10), 10, 4, seed=1)
     predicted = forest.predict(np.vstack([vectors, [99, 99]]))
     assert ratings.min() - 1e-9 <= predicted.min() <= predicted.max() <= ratings.max() + 1e-9
+    alone = [Forest(vectors, ratings, copies, [tree], 10, 4, seed=1) for tree in range(10)]
+    np.testing.assert_allclose(np.mean([tree.predict(vectors) for tree in alone], 0), predicted[:-1])

@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from nextpick.cli import JOBS
+from nextpick.plans.common_sql import LISTS_OF_LOG
 from nextpick.plans.updates import extend_game_dictionary, refresh_game_similarity
+from nextpick.plans.updates_sql import MERGE_FEED_INTO_LOG
 from nextpick.sources.store import Store
 from nextpick.sources.tables import Locations
 from tests.support import assert_same_rows, rows_of, run_sql, sql_of, write_tables
@@ -31,6 +33,16 @@ def test_late_and_repeated_feeds(spark, awkward, halves, tmp_path, name):
     assert Store(spark, output).latest().number == 2
 
 
+def test_refreshed_lists_are_those_of_the_merged_log_and_stay_so(spark, awkward, halves, tmp_path):
+    output = tmp_path / "output"
+    for source in [*halves, awkward]:
+        JOBS["refresh_game_recommendations"](spark, source, output)
+    sql = f"WITH merged AS ({MERGE_FEED_INTO_LOG}), log AS (FROM merged), {LISTS_OF_LOG}"
+    current = spark.read.parquet(f"{output}/current/recommendations")
+    assert_same_rows(current, run_sql(awkward, f"{sql} FROM recommended"))
+    assert Store(spark, output).latest().number == 2
+
+
 def test_dictionary_ids_stay_put_and_stay_dense(spark, awkward, halves, tmp_path):
     first, second, third = (
         rows_of(extend_game_dictionary(spark, source, tmp_path / "output"))
