@@ -5,7 +5,8 @@ matrices, in which every row merges its leftmost pair of least rank until none i
 shuffled, and the vocabulary is broadcast once.
 
 Every input row gives one output row, whatever its ``doc_id``: null and repeated ids pass through.
-A null text is empty and has no tokens. Strings of special tokens are ordinary text.
+A null text is empty and has no tokens. Strings of special tokens are ordinary text, and bytes that
+aren't UTF-8 are encoded as U+FFFD.
 """
 
 import base64

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from nextpick.kernels.arrays import GOLDEN, offsets_of, scramble
 from nextpick.kernels.batches import Batches, gathered, incoming, side_by_side
 from nextpick.llm.kernels.bits import BitVector
-from nextpick.llm.kernels.words import slices
+from nextpick.llm.kernels.words import slices, strings
 
 UNDETERMINED = "und"
 
@@ -20,7 +20,7 @@ _COUNT_BYTES = 16 * 1024 * 1024
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All code points in lower case, with gaps for non-letters and around each text; and offsets."""
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
+    padded = [f" {text} " for text in strings(texts)]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
     counts = np.bincount(points)
     used = map(chr, np.flatnonzero(counts))

@@ -12,7 +12,7 @@ import regex
 
 from nextpick.kernels.arrays import GOLDEN, offsets_of, ranges
 from nextpick.kernels.batches import Batches, run_bounds, side_by_side, to_lists
-from nextpick.llm.kernels.words import cut_bytes, flat_bytes, slices
+from nextpick.llm.kernels.words import cut_bytes, flat_bytes, slices, strings
 
 # Pads the rows, and is the rank of a pair that doesn't merge.
 NOTHING = np.iinfo(np.int32).max
@@ -151,7 +151,7 @@ def encode_batches(shared, pattern: str, batches: Batches) -> Batches:
     """``doc_id``, ``token_ids`` and ``ids_sha256``. A slice merges each distinct piece once."""
     table, splitter = MergeTable(*shared.value), regex.compile(pattern)
     for batch in slices(batches, _SLICE_BYTES):
-        found = [splitter.findall(text or "") for text in batch["text"].to_pylist()]
+        found = [splitter.findall(text) for text in strings(batch["text"])]
         first_pieces = offsets_of([len(pieces) for pieces in found])
         pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary()).dictionary_encode()
         encoded = encode_pieces(table, pieces.dictionary).take(pieces.indices)

@@ -43,6 +43,12 @@ def slices(batches: Batches, limit: int) -> Batches:
             yield batch[start:end]
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The texts for Python. Null is empty, and bytes that aren't UTF-8 become U+FFFD."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in raw]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the offsets of the texts in them. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -33,6 +33,14 @@ def toxicity_chain(spark: SparkSession, source: Source) -> ClassifierChain:
     return fit_classifier_chain(docs, labels, ["low_quality", "toxic"])
 
 
+def chat_examples(
+    spark: SparkSession, source: Source, *, keep_unanswered: bool = False
+) -> DataFrame:
+    """One training example for each assistant reply in ``conversations``."""
+    turns = read_table(spark, source, "conversations")
+    return chat.prefix_target_examples(turns, keep_unanswered=keep_unanswered)
+
+
 def chat_format_audit(turns: DataFrame) -> DataFrame:
     """Format ``turns``, and read back from the examples alone what each conversation contains.
 
