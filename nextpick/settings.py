@@ -70,7 +70,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class HybridSettings:
-    """How many ratings' worth of doubt hold a viewer's taste, and a title's correction, near zero."""
+    """The ridge penalties that hold a viewer's taste, and a title's correction, near zero."""
 
     viewer_shrinkage: float = 3.0
     title_shrinkage: float = 10.0

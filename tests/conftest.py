@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nextpick.runtime import STARTUP_SETTINGS
+from nextpick.runtime import STARTUP_SETTINGS, session_settings
 from tests.awkward_tables import build_tables
-from tests.support import TIGHT_LIMITS, session_settings, write_tables
+from tests.support import TIGHT_LIMITS, write_tables
 
 # The optimizing compiler costs more than it gains on inputs this small.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

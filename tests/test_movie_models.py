@@ -273,4 +273,4 @@ def test_the_small_forest_stays_within_its_ratings(examples):
     predicted = forest.predict(np.vstack([vectors, [99, 99]]))
     assert ratings.min() - 1e-9 <= predicted.min() <= predicted.max() <= ratings.max() + 1e-9
     alone = [Forest(vectors, ratings, copies, [tree], 10, 4, seed=1) for tree in range(10)]
-    np.testing.assert_allclose(np.mean([tree.predict(vectors) for tree in alone], 0), predicted[:-1])
+    np.testing.assert_allclose(sum(tree.predict(vectors) for tree in alone) / 10, predicted[:-1])

@@ -67,7 +67,8 @@ def test_only_the_parts_that_change_are_read_and_rewritten(spark, tmp_path, monk
     monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
     store, rows = Store(spark, tmp_path), {str(number): 0 for number in range(40)}
     with store.publish() as release:
-        first = folders_read(release.restart("t", pairs(spark, *rows.items()), hash_parts("key", 4)))
+        release.restart("t", pairs(spark, *rows.items()), hash_parts("key", 4))
+    first = folders_read(store.read("t"))
     for value in (1, 2, 3):
         with store.publish() as release:
             release.upsert("t", pairs(spark, ("7", value)), ["key"])
