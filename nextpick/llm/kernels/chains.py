@@ -157,7 +157,8 @@ def _telling_columns(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The columns that depend most on the target by the G test, with their log odds ratios."""
     classes = [targets == value for value in (0, 1)]
-    present = np.array([np.bincount(columns[own[rows]], None, columns.max() + 1) for own in classes])
+    width = columns.max() + 1
+    present = np.array([np.bincount(columns[own[rows]], minlength=width) for own in classes])
     repeated = np.flatnonzero(present.sum(axis=0) > 1)
     present = present[:, repeated]
     table = np.array([present, np.sum(classes, axis=1)[:, None] - present]) + 1e-9

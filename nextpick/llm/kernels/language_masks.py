@@ -19,7 +19,7 @@ _COUNT_BYTES = 16 * 1024 * 1024
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All code points in lower case, with gaps for non-letters and around each text; and offsets."""
+    """Lower-case code points, with gaps for non-letters and around each text; and the offsets."""
     padded = [f" {text} " for text in strings(texts)]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
     counts = np.bincount(points)

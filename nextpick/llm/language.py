@@ -46,7 +46,7 @@ class FilterSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table with the packed filter ``bits`` of each ``lang``, and the settings it was made with."""
+    """A table with the packed filter ``bits`` of each ``lang``, and its settings."""
 
     filters: DataFrame
     settings: FilterSettings

@@ -252,14 +252,14 @@ def _findings(texts: DataFrame, model: LicenseModel) -> DataFrame:
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """The ``label`` and ``probability`` of the paragraphs that seem to state a license."""
     place = ["doc_id", "paragraph_no"]
-    grams = F.array_distinct(let(_words(F.col("paragraph")), _grams))
+    gram = F.explode(F.array_distinct(let(_words(F.col("paragraph")), _grams))).alias("gram")
     margins = (
         F.sum(F.get("weights", label)) + intercept
         for label, intercept in enumerate(model.intercepts)
     )
     top = F.array_max("margins")
     return (
-        lookup_join(paragraphs.select(*place, F.explode(grams).alias("gram")), model.weights, "gram")
+        lookup_join(paragraphs.select(*place, gram), model.weights, "gram")
         .groupBy(*place)
         .agg(F.array(*margins).alias("margins"))
         .select(

@@ -140,7 +140,7 @@ def language_id(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document's probabilities of low quality and of toxicity, and whether it is ``toxic``."""
+    """Every document's probabilities of low quality and toxicity, and whether it is ``toxic``."""
     scores = score_toxicity(read_table(spark, source, "documents"), toxicity_chain(spark, source))
     return scores.withColumnRenamed("rejected", "toxic")
 

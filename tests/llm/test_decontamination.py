@@ -85,9 +85,10 @@ def test_one_word_in_twenty_contaminates_and_no_hit_spans_two_documents(spark):
 
 def test_the_sample_matches_a_scan(spark, sample):
     rows = records(sample, "SELECT doc_id, text FROM documents").values
+    items = records(sample, "FROM benchmark").values
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
-        for *counts, found, contaminated in scanned(rows, records(sample, "FROM benchmark").values, 13)
+        for *counts, found, contaminated in scanned(rows, items, 13)
     ]
     assert any(row[-1] for row in expected)
     assert rows_of(benchmark_contamination(spark, sample).drop("spans")) == expected

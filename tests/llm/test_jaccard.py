@@ -75,6 +75,7 @@ def test_the_threshold_itself_links(spark):
 
 def test_a_huge_group_of_near_copies_costs_small_tiles_and_linear_work(spark, monkeypatch):
     base = " ".join(prose(random.Random(0), 100))
+    docs = documents(spark, [(number, f"{base} {number}") for number in range(3000)])
     tiles = []
     multiply = jaccard._multiply
 
@@ -84,7 +85,7 @@ def test_a_huge_group_of_near_copies_costs_small_tiles_and_linear_work(spark, mo
 
     monkeypatch.setattr(jaccard, "_multiply", counted)
     with session_settings(spark, {GROUP_ROWS.setting: 25_000}):
-        found = near_duplicate_components(documents(spark, [(n, f"{base} {n}") for n in range(3000)]))
+        found = near_duplicate_components(docs)
     assert found.where("component_id = 0").count() == 3000
     assert max(tiles) < 150 and sum(tiles) < 3300
 

@@ -35,7 +35,7 @@ def model(spark, sample):
 def test_the_sample_has_exactly_its_license_lines_found(spark, sample, model):
     found = scan_licenses(spark.read.parquet(f"{sample}/documents.parquet"), model)
     expected = [
-        (doc_id, sorted(name for line, name in SAMPLE_LINES.items() if line in " ".join(text.split())))
+        (doc_id, sorted(SAMPLE_LINES[x] for x in SAMPLE_LINES if x in " ".join(text.split())))
         for doc_id, text in records(sample, "SELECT doc_id, text FROM documents ORDER BY 1").values
     ]
     assert sum(bool(families) for _, families in expected) > 20
@@ -57,9 +57,10 @@ def test_odd_rows_and_several_licenses(spark, model):
 
 
 def test_own_notices_wrapped_paragraphs_and_an_empty_corpus(spark, assert_native):
-    notices = {"house": ["For use within the house only."], "open": ["Anyone may copy this freely."]}
+    notices = {"house": ["For use within the house only."], "open": ["Anyone may copy this."]}
     model = fit_license_model(documents(spark, []), notices, ScanSettings(separator=r"\n\n"))
-    found = scan_licenses(documents(spark, [(1, "Title\n\nFor use\nwithin the\nhouse only")]), model)
+    docs = documents(spark, [(1, "Title\n\nFor use\nwithin the\nhouse only")])
+    found = scan_licenses(docs, model)
     assert rows_of(found.select("doc_id", "license")) == [(1, "house")]
     assert_native(found)
     assert scan_licenses(documents(spark, []), model).isEmpty()

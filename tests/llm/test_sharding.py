@@ -48,7 +48,7 @@ def test_equal_texts_stay_together_in_balanced_gapless_shards(spark, tight_limit
     assert groups.shard.nunique().max() == 1
     loads = placed.groupby("shard")["size"].sum().to_dict()
     assert loads == loads_one_by_one(groups["size"].sum(), 5)
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard").slot)
 
 
 def test_any_column_can_tie_documents_and_shards_can_be_written(spark, tmp_path):

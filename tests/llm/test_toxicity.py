@@ -66,9 +66,9 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
 
 
 def test_held_out_documents_are_judged_well(spark, large_sample, tmp_path):
-    labels = records(large_sample, "FROM labels")
+    docs, labels = records(large_sample, "FROM documents"), records(large_sample, "FROM labels")
     hidden = labels.doc_id % 4 == 0
-    write_tables(tmp_path, documents=records(large_sample, "FROM documents"), labels=labels[~hidden])
+    write_tables(tmp_path, documents=docs, labels=labels[~hidden])
     found = toxicity_scores(spark, tmp_path).toPandas().set_index("doc_id").toxic
     rates = labels[hidden].doc_id.map(found).groupby(labels.toxic).mean()
     assert rates[1] > 0.85 and rates[0] < 0.01
