@@ -37,7 +37,10 @@ SELECT game AS game_a, neighbor AS game_b, score, support FROM neighbors WHERE g
 
 REFRESH_GAME_RECOMMENDATIONS = f"""
 WITH merged AS ({MERGE_FEED_INTO_LOG}),
-old AS (WITH {LOG}, {LISTS_OF_LOG} SELECT user_id, game, rank AS old_rank FROM recommended),
+usable AS (WITH {LOG} FROM log WHERE {_USABLE}),
+old AS (
+    WITH log AS (FROM usable), {LISTS_OF_LOG}
+    SELECT user_id, game, rank AS old_rank FROM recommended),
 new AS (
     WITH log AS (FROM merged), {LISTS_OF_LOG}
     SELECT user_id, game, rank AS new_rank FROM recommended)
