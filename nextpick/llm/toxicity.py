@@ -6,8 +6,8 @@ is fitted to a bounded sample of the labelled documents, and then scores whole t
 
 Scoring looks only at ``text``, so null and repeated ids pass through. A null or blank text has
 probability 0 in every category. In training, a null label says nothing about its category, and
-copies of a text are one example, which is positive if any copy is. A category without positive
-examples scores 0.
+copies of a text are one example, which is positive if any copy is. The label of a repeated id goes
+to its text that sorts last. A category without positive examples scores 0.
 """
 
 from collections.abc import Sequence
@@ -78,8 +78,9 @@ def fit_classifier_chain(
     chosen = materialize(sample_rows(known, "doc_id", settings.max_examples))
 
     merged = F.array(*(F.coalesce(F.max(name), F.lit(float("nan"))) for name in names))
-    examples = only_ids(texts, chosen).distinct().join(chosen, "doc_id").groupBy("text")
-    examples = materialize(examples.agg(merged.alias("labels")))
+    one_each = only_ids(texts, chosen).groupBy("doc_id").agg(F.max("text").alias("text"))
+    labelled = one_each.join(chosen, "doc_id")
+    examples = materialize(labelled.groupBy("text").agg(merged.alias("labels")))
     fit = partial(fit_chain, settings.folds, settings.max_features, settings.penalty)
     links = (
         within_bytes(examples, "text", settings.max_bytes)
