@@ -123,7 +123,8 @@ def _blocks(rows: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame
     """Each ``doc_id`` of each ``block``, and the number of ``stripes`` the block is cut into.
 
     A column belongs to the block of its first row. From the first column that two linked rows
-    share, each has a ``tail`` of at least their overlap; for the smaller row that is a larger share.
+    share, each has a ``tail`` of at least their overlap. That is a larger share of the smaller row,
+    and a row whose tail is long enough to be the smaller one ``leads``.
     """
     cells = rows.select("doc_id", F.explode("grams").alias("gram"))
     columns = cells.groupBy("gram").agg(F.count("*").alias("uses"), F.min("doc_id").alias("block"))
@@ -137,68 +138,85 @@ def _blocks(rows: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame
         .agg(F.max("tail").alias("tail"))
         .join(sizes, "doc_id")
         .where(_covers(F.col("tail"), threshold))
+        .withColumn("leads", _covers(F.col("tail"), 2 * threshold / (1 + threshold)))
     )
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_ROW_CELLS)))
-    stripes = F.least(F.ceil(weight / GROUP_ROWS.of(rows.sparkSession)), F.count("*"))
-    has_smaller_row = F.bool_or(_covers(F.col("tail"), 2 * threshold / (1 + threshold)))
     blocks = members.groupBy("block").agg(
-        stripes.alias("stripes"), (has_smaller_row & (F.count("*") > 1)).alias("may_link")
+        _stripes(members, F.lit(True)).alias("stripes"),
+        (F.bool_or("leads") & (F.count("*") > 1)).alias("may_link"),
     )
     members = skew_join(members, blocks.where("may_link"), "block")
-    return materialize(members.select("block", "doc_id", "stripes"))
+    return materialize(members.select("block", "doc_id", "size", "leads", "stripes"))
+
+
+def _stripes(members: DataFrame, chosen: Column) -> Column:
+    """How many stripes of bounded size the chosen members of a group fill."""
+    cells = F.sum(F.when(chosen, F.greatest("size", F.lit(_LEAST_ROW_CELLS))))
+    return F.least(F.ceil(cells / GROUP_ROWS.of(members.sparkSession)), F.count_if(chosen))
+
+
+def _own(stripes: str) -> Column:
+    return hash_bucket(F.col(stripes), "doc_id")
+
+
+def _every(stripes: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(stripes) - 1))
 
 
 def _links(rows: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of ids that connect exactly the rows that the links connect."""
     striped = members.where("stripes > 1")
-    anchors = top_k(striped, ["block"], ["doc_id"], _ANCHORS)
-    diagonal = members.select("block", "doc_id", _own("stripes")).union(
-        anchors.select("block", "doc_id", _every("stripes"))
-    )
-    diagonal = diagonal.toDF("block", "doc_id", "down").withColumns(
-        {"across": F.col("down"), "is_left": F.lit(True), "is_right": F.lit(True)}
+    anchors = top_k(striped, ["block"], ["doc_id"], _ANCHORS).drop("rank")
+    diagonal = (
+        members.withColumn("stripe", _own("stripes"))
+        .union(anchors.withColumn("stripe", _every("stripes")))
+        .withColumn("tile", F.xxhash64("block", "stripe"))
+        .withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
     )
     found = _multiply(rows, diagonal, threshold)
     if striped.count():
-        found = found.union(_multiply(rows, _open_tiles(striped, found), threshold))
+        found = found.union(_multiply(rows, _tiled(_open_products(striped, found)), threshold))
     return found.where("doc_id != root").select("doc_id", "root")
 
 
-def _own(stripes: str) -> Column:
-    return hash_bucket(F.col(stripes), "doc_id")
+def _open_products(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The two sides of each ``product`` that the stripes of a block leave open.
 
-
-def _every(stripes: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(stripes) - 1))
+    A new link needs a row that leads, and a stray: a row outside the block's largest component. So
+    leading strays meet all rows, and the other strays meet the leading rows of that component.
+    """
+    roots = found.groupBy("block", "doc_id").agg(F.min("root").alias("root"))
+    rooted = materialize(members.join(roots, ["block", "doc_id"]))
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    largest = rooted.groupBy("block", "root").count().groupBy("block").agg(largest)
+    leads, is_stray = F.col("leads"), F.col("root") != F.col("largest")
+
+    def side(product: int, is_left: Column) -> Column:
+        return F.struct(F.lit(product).alias("product"), is_left.alias("is_left"))
+
+    sides = F.array(
+        side(0, F.lit(False)),
+        F.when(leads & is_stray, side(0, F.lit(True))).when(leads | is_stray, side(1, leads)),
+    )
+    rooted = skew_join(rooted, largest, "block")
+    return materialize(rooted.select("block", "doc_id", "size", F.inline(F.array_compact(sides))))
 
 
-def _open_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Tiles that compare the rows outside a block's largest component with all rows of the block."""
-    rooted = found.groupBy("block", "doc_id").agg(F.min("root").alias("root"))
-    rooted = materialize(members.join(rooted, ["block", "doc_id"]))
-    stray_share = (F.sum("count") - F.max("count")) / F.sum("count")
-    blocks = (
-        rooted.groupBy("block", "stripes", "root")
-        .count()
-        .groupBy("block")
-        .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main"),
-            F.ceil(F.max("stripes") * stray_share).alias("stray_stripes"),
-        )
+def _tiled(sides: DataFrame) -> DataFrame:
+    """Each row in the tiles where its own stripe meets every stripe of the other side."""
+    product, is_left = ["block", "product"], F.col("is_left")
+    shapes = sides.groupBy(*product).agg(
+        _stripes(sides, is_left).alias("lefts"), _stripes(sides, ~is_left).alias("rights")
     )
-    rooted = materialize(skew_join(rooted, blocks.where("stray_stripes > 0"), "block"))
-    strays = rooted.where("root != main")
-    left = strays.select("block", "doc_id", _own("stray_stripes"), _every("stripes"), F.lit(True))
-    right = rooted.select("block", "doc_id", _every("stray_stripes"), _own("stripes"), F.lit(False))
-    tiles = left.union(right).toDF("block", "doc_id", "down", "across", "is_left")
-    return tiles.withColumn("is_right", ~F.col("is_left"))
+    sides = skew_join(sides, shapes.where("lefts > 0 AND rights > 0"), product)
+    left = sides.where(is_left).select("*", _own("lefts").alias("x"), _every("rights").alias("y"))
+    right = sides.where(~is_left).select("*", _every("lefts"), _own("rights"))
+    tile = F.xxhash64(*product, "x", "y")
+    return left.union(right).withColumns({"tile": tile, "is_right": ~is_left})
 
 
 def _multiply(rows: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    tile = F.xxhash64("block", "down", "across").alias("tile")
-    placed = tiles.select(tile, "block", "doc_id", "is_left", "is_right")
     return materialize(
-        skew_join(placed, rows, "doc_id")
+        skew_join(tiles.select("tile", "block", "doc_id", "is_left", "is_right"), rows, "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id")
         .mapInArrow(partial(overlaps.link_tiles, threshold), "block long, doc_id long, root long")

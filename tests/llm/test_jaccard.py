@@ -73,21 +73,34 @@ def test_the_threshold_itself_links(spark):
     assert rows_of(found) == [(1, 20, 1), (2, 17, 1), (3, 20, 3), (4, 16, 4)]
 
 
-def test_a_huge_group_of_near_copies_costs_small_tiles_and_linear_work(spark, monkeypatch):
-    base = " ".join(prose(random.Random(0), 100))
-    docs = documents(spark, [(number, f"{base} {number}") for number in range(3000)])
-    tiles = []
-    multiply = jaccard._multiply
+@pytest.fixture
+def tile_sizes(spark, monkeypatch):
+    """The rows of each tile that is multiplied, under a limit of about a hundred a side."""
+    sizes, multiply = [], jaccard._multiply
 
-    def counted(rows, placed, threshold):
-        tiles.extend(placed.groupBy("block", "down", "across").count().toPandas()["count"])
-        return multiply(rows, placed, threshold)
+    def counted(rows, tiles, threshold):
+        sizes.extend(tiles.groupBy("tile").count().toPandas()["count"])
+        return multiply(rows, tiles, threshold)
 
     monkeypatch.setattr(jaccard, "_multiply", counted)
     with session_settings(spark, {GROUP_ROWS.setting: 25_000}):
-        found = near_duplicate_components(docs)
-    assert found.where("component_id = 0").count() == 3000
-    assert max(tiles) < 150 and sum(tiles) < 3300
+        yield sizes
+
+
+def test_a_huge_group_of_near_copies_costs_small_tiles_and_linear_work(spark, tile_sizes):
+    base = " ".join(prose(random.Random(0), 100))
+    docs = documents(spark, [(number, f"{base} {number}") for number in range(3000)])
+    assert near_duplicate_components(docs).where("component_id = 0").count() == 3000
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 3300
+
+
+def test_a_passage_that_nearly_links_a_crowd_costs_linear_work(spark, tile_sizes):
+    passage = " ".join(prose(random.Random(0), 100))
+    own_words = {number: 10 if number == 77 else 20 for number in range(3000)} | {2999: 14}
+    texts = (passage + "".join(f" {n}-{word}" for word in range(own_words[n])) for n in own_words)
+    linked = near_duplicate_components(documents(spark, enumerate(texts)))
+    assert rows_of(linked.where("doc_id != component_id")) == [(2999, 110, 77)]
+    assert sum(tile_sizes) < 6300
 
 
 def test_the_sample_matches_sql(spark, sample):
