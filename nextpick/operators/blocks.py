@@ -32,7 +32,9 @@ def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):
-        return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+        element = field.dataType.elementType
+        numbers = len(element) if isinstance(element, StructType) else 1
+        return 8 + 8 * numbers * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
     return F.lit(8)
 
 
