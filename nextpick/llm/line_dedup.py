@@ -24,6 +24,7 @@ from nextpick.operators.blocks import lookup_join
 from nextpick.operators.skew import product_join, skew_join
 from nextpick.runtime import materialize
 
+_LINK = "struct<line_no: int, earlier_doc_id: long, earlier_line_no: int, edits: int>"
 # An index bucket with more lines than this is split before its lines are paired.
 _CROWD = 8
 
@@ -44,10 +45,22 @@ class LineMatch:
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``doc_id``, ``n_lines``, the numbers of its ``dropped_lines``, and the ``text`` left."""
+    """``doc_id``, ``n_lines``, the numbers of its ``dropped_lines``, and the ``text`` left.
+
+    ``near_links`` has the pairs of ``similar_lines`` whose later line is in this document.
+    """
     texts = identified(texts_of(docs))
-    repeats = _repeats(_lines(texts), match).select("place.*").groupBy("doc_id")
-    cuts = materialize(repeats.agg(F.sort_array(F.collect_list("line_no")).alias("cut")))
+    links = _links(_lines(texts), match)
+    link = F.struct("place.line_no", "earlier_place.*", "edits").cast(_LINK).alias("link")
+    repeats = _repeats(_lines(texts), links).select("place.*")
+    cuts = materialize(
+        repeats.unionByName(links.select("place.doc_id", link), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list("line_no")).alias("cut"),
+            F.sort_array(F.collect_list("link")).alias("links"),
+        )
+    )
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")
@@ -58,13 +71,15 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
         "doc_id",
         F.when(F.col("text") == "", 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce("cut", F.array()).alias("dropped_lines"),
+        F.coalesce("links", F.array()).alias("near_links"),
         F.when(F.col("cut").isNull(), F.col("text")).otherwise(let(lines, rest)).alias("text"),
     )
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """The ``place`` of each line that matches an earlier one, and the earliest as ``original``."""
-    return _repeats(_lines(identified(texts_of(docs))), match)
+    lines = _lines(identified(texts_of(docs)))
+    return _repeats(lines, _links(lines, match))
 
 
 def similar_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -82,12 +97,11 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
+def _repeats(lines: DataFrame, links: DataFrame) -> DataFrame:
     key = content_key("line").alias("key")
-    near = _links(lines, match).select(key, "earlier_place")
     copies = materialize(lines.select(key, "place"))
     originals = (
-        copies.union(near)
+        copies.union(links.select(key, "earlier_place"))
         .groupBy("key")
         .agg(F.min("place").alias("original"), F.count("*").alias("matches"))
         .where(F.col("matches") > 1)
