@@ -10,8 +10,8 @@ from nextpick.operators.filters import USER_AND_GAME, require, user_history
 from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import top_k
 from nextpick.operators.skew import skew_join
-from nextpick.operators.vector_search import nearest, nearest_by_shortlist
-from nextpick.runtime import materialize
+from nextpick.operators.vector_search import nearest, nearest_by_shortlist, score_vector_pairs
+from nextpick.runtime import GROUP_ROWS, materialize
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,19 @@ def approximate_top_n(model: FactorModel, length: int = 15, max_missed: float =
 
 
 def top_unplayed(model: FactorModel, played: DataFrame, length: int = 10) -> DataFrame:
-    """Full lists of unplayed games for the users in ``played``, which has each game once."""
+    """Full lists of unplayed games for the users in ``played``, which has each game once.
+
+    A search goes as deep as the user's library is long. Where that list would be too long for one
+    task, the user meets the games wherever those lie, and only the best unplayed ones are gathered.
+    """
     depths = played.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
     queries = materialize(_vectors(model.users, "user_id").join(depths, "user_id"))
-    deep = nearest(queries, _vectors(model.games, "game"), "depth", rounded=False)
-    unplayed = deep.withColumnRenamed("rank", "place").join(played, USER_AND_GAME, "left_anti")
-    return top_k(unplayed, ["user_id"], ["place"], length).select(*LIST_COLUMNS)
+    games = _vectors(model.games, "game")
+    is_huge = F.col("depth") > GROUP_ROWS.of(played.sparkSession)
+    deep = nearest(queries.where(~is_huge), games, "depth", rounded=False).drop("rank")
+    scored = deep.unionByName(score_vector_pairs(queries.where(is_huge), games))
+    unplayed = scored.join(played, USER_AND_GAME, "left_anti")
+    return top_k(unplayed, ["user_id"], [F.desc("score"), "game"], length).select(*LIST_COLUMNS)
 
 
 def similar_by_factors(games: DataFrame, length: int = 10) -> DataFrame:

@@ -19,17 +19,23 @@ from nextpick.operators.similarity_updates import updated_sums
 from nextpick.plans.common import stored_neighbors
 from nextpick.runtime import map_concurrently, materialize
 from nextpick.settings import Thresholds
-from nextpick.sources.store import Output, Release, Store
+from nextpick.sources.store import Output, Release, Store, hash_parts
 from nextpick.sources.tables import Source, read_feed, read_interactions
 
 
-def merge_feed_into_log(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Upsert the feed's latest hours per user, game and behavior into the stored log."""
-    store = Store(spark, output)
+def merge_feed_into_log(
+    spark: SparkSession, source: Source, output: Output = None, *, table_parts: int = 16
+) -> DataFrame:
+    """Upsert the feed's latest hours per user, game and behavior into the stored log.
+
+    The log is stored in ``table_parts`` parts by user, and only those of the feed's users are read.
+    """
+    store, feed = Store(spark, output), read_feed(spark, source)
     if store.latest() is None:
         with store.publish() as release:
-            release.restart("play_log", tracked_log(read_interactions(spark, source)))
-    changes = materialize(feed_changes(store.read("play_log"), read_feed(spark, source)))
+            log = tracked_log(read_interactions(spark, source))
+            release.restart("play_log", log, hash_parts("user_id", table_parts))
+    changes = materialize(feed_changes(store.latest().read("play_log", near=feed), feed))
     if not changes.isEmpty():
         with store.publish() as release:
             release.upsert("play_log", changes, LOG_KEY)

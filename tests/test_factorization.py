@@ -16,13 +16,14 @@ from nextpick.kernels import least_squares
 from nextpick.operators import factorization
 from nextpick.operators.evaluation import rmse
 from nextpick.operators.factorization import fit_als
-from nextpick.operators.factors import predict
+from nextpick.operators.factors import predict, top_unplayed
 from nextpick.operators.ratings import mark_held_out
 from nextpick.plans import comparisons, factor_training, play_stats, stored_factors
 from nextpick.plans.common_sql import FACTORS, LOG, PLAYS, RATINGS_OVER_PLAYS
 from nextpick.plans.ingest_sql import GAME_DICTIONARY
-from nextpick.runtime import scratch_scope
+from nextpick.runtime import GROUP_ROWS, scratch_scope, session_settings
 from nextpick.settings import AlsSettings, SplitSettings
+from nextpick.sources.models import read_factor_model
 from nextpick.sources.store import Store
 from nextpick.sources.tables import Locations
 from tests.support import assert_same_rows, records, rows_of
@@ -377,6 +378,14 @@ def test_comparison_matches_a_plain_popularity_baseline(spark, awkward):
     assert list(baseline) == pytest.approx([np.mean(hits) / 10, np.mean(recalls)])
 
 
+def test_huge_libraries_get_the_same_unplayed_games(spark, awkward):
+    model = read_factor_model(spark, awkward, 8)
+    played = spark.createDataFrame(records(awkward, PLAYS_SQL)).select("user_id", "game").distinct()
+    with session_settings(spark, {GROUP_ROWS.setting: 20}):
+        spread = top_unplayed(model, played)
+    assert_same_rows(spread, top_unplayed(model, played))
+
+
 def test_blend_gives_every_player_a_full_list_of_unplayed_games(spark, awkward):
     lists = comparisons.blend_game_recommenders(spark, awkward, als=BRIEF).toPandas()
     plays = records(awkward, PLAYS_SQL)
