@@ -16,12 +16,12 @@ FROM bodies"""
 JACCARD_COMPONENTS = rf"""
 WITH RECURSIVE {_TEXTS},
 split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM texts),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(if(len(words) = 0, 0, greatest(len(words) - 3, 1))),
-        lambda i: array_to_string(words[i + 1 : i + 4], ' '))) AS shingles
-    FROM split),
-cells AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS i FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words QUALIFY i = 0 OR i + 4 <= n),
+cells AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT x.doc_id, y.doc_id AS other FROM cells x JOIN cells y USING (shingle)
     GROUP BY x.doc_id, y.doc_id, x.size, y.size
@@ -29,6 +29,6 @@ links AS (
 reached AS (
     SELECT doc_id, doc_id AS member FROM texts
     UNION SELECT reached.doc_id, other FROM reached JOIN links ON member = links.doc_id)
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(member) AS component_id FROM reached GROUP BY doc_id)
-USING (doc_id)"""
+SELECT doc_id, (SELECT count(*) FROM cells WHERE cells.doc_id = reached.doc_id) AS n_shingles,
+       min(member) AS component_id
+FROM reached GROUP BY doc_id"""
