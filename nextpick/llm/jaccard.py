@@ -30,7 +30,7 @@ from nextpick.llm.kernels import overlaps, shingles
 from nextpick.operators.components import connected_components
 from nextpick.operators.ranking import top_k
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import GROUP_ROWS, materialize
+from nextpick.runtime import GROUP_ROWS, materialize, short_lived_shuffles
 
 # The first block of columns is this many times the share of its n-grams that a row may have alone.
 _SCREEN_MARGIN = 1.6
@@ -77,12 +77,13 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("key", "handle", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    contenders = materialize(_screen(texts, distinct, similarity))
     read_rows = partial(shingles.whole_rows, similarity.words)
-    rows = only_ids(texts, contenders).mapInArrow(read_rows, "doc_id long, grams array<long>")
-    rows = materialize(rows)
-    members = _blocks(rows, contenders, similarity.fraction)
-    roots = connected_components(_links(rows, members, similarity.fraction))
+    with short_lived_shuffles(texts.sparkSession):
+        contenders = materialize(_screen(texts, distinct, similarity))
+        rows = only_ids(texts, contenders).mapInArrow(read_rows, "doc_id long, grams array<long>")
+        rows = materialize(rows)
+        members = _blocks(rows, contenders, similarity.fraction)
+        roots = connected_components(_links(rows, members, similarity.fraction))
 
     shared = (
         distinct.join(roots.toDF("doc_id", "root"), "doc_id", "left")
