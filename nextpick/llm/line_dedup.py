@@ -27,6 +27,8 @@ from nextpick.runtime import materialize
 _LINK = "struct<line_no: int, earlier_doc_id: long, earlier_line_no: int, edits: int>"
 # An index bucket with more lines than this is split before its lines are paired.
 _CROWD = 8
+# The most bits that one edit flips in each word of ``_parities``.
+_FLIPS_PER_EDIT = (2, 4, 4)
 
 
 @dataclass(frozen=True)
@@ -119,10 +121,12 @@ def _links(lines: DataFrame, match: LineMatch) -> DataFrame:
         lookup_join(lines, handles, "handle", "left_semi")
         .groupBy("handle", "line")
         .agg(F.min("place").alias("place"))
-        .withColumn("traces", _traces(F.col("line"), match.max_edits))
+        .withColumn("codes", F.transform(F.split("line", ""), lambda letter: F.ascii(letter)))
+        .withColumns({"traces": _traces(match.max_edits), "parities": _parities()})
+        .drop("codes")
     )
     texts = met.select("place", "line")
-    pairs = skew_join(_candidates(meetings, met), texts, "place")
+    pairs = skew_join(_candidates(meetings, met, match.max_edits), texts, "place")
     pairs = skew_join(pairs, texts.toDF("earlier_place", "earlier_line"), "earlier_place")
     edits = bounded_edit_distance(F.col("line"), F.col("earlier_line"), match.max_edits)
     # Unnesting evaluates the distance once, where a filter and a projection would each do it.
@@ -180,26 +184,38 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     return answered.select(F.inline(both)).distinct()
 
 
-def _traces(line: Column, max_edits: int) -> Column:
-    """Hashes of what is left of a line in each of ``2 * max_edits + 1`` disjoint alphabets.
+def _traces(max_edits: int) -> Column:
+    """Hashes of what is left of a line's ``codes`` in each of ``2 * max_edits + 1`` alphabets.
 
-    An edit touches at most two alphabets, so matching lines share at least one trace.
+    The alphabets are disjoint and an edit touches at most two, so matching lines share a trace.
     """
     alphabets = 2 * max_edits + 1
-    return let(
-        F.transform(F.split(line, ""), lambda letter: F.ascii(letter)),
-        lambda codes: F.transform(
-            F.sequence(F.lit(0), F.lit(alphabets - 1)),
-            lambda own: F.xxhash64(own, F.filter(codes, lambda code: code % alphabets == own)),
-        ),
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(alphabets - 1)),
+        lambda own: F.xxhash64(own, F.filter("codes", lambda code: code % alphabets == own)),
     )
 
 
-def _candidates(meetings: DataFrame, met: DataFrame) -> DataFrame:
-    """The pairs of places whose lines share a bucket and a trace.
+def _parities() -> Column:
+    """Words in which every letter, or every pair of adjacent letters, has flipped one bit."""
+
+    def flip(word: Column, bit: Column) -> Column:
+        return word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    def pair_bits(seed: int) -> Column:
+        return F.transform(
+            "codes", lambda code, place: F.hash(F.lit(seed), code, F.get("codes", place + 1))
+        )
+
+    bits = (F.col("codes"), pair_bits(1), pair_bits(2))
+    return F.array(*(F.aggregate(own, F.lit(0).cast("long"), flip) for own in bits))
+
+
+def _candidates(meetings: DataFrame, met: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of places whose lines share a bucket and differ in few enough parities.
 
     Variants of one template crowd the buckets of its fixed parts. Such a bucket is split by trace,
-    which keeps most variants apart and loses no match.
+    and what is left of it is compared in tiles by a few bit counts. Neither loses a match.
     """
     crowded = meetings.groupBy("bucket").count().where(F.col("count") > _CROWD)
     parts = F.when(F.col("count").isNull(), F.array(F.lit(0))).otherwise(F.col("traces"))
@@ -207,11 +223,14 @@ def _candidates(meetings: DataFrame, met: DataFrame) -> DataFrame:
         skew_join(meetings, crowded, "bucket", "left")
         .join(met.drop("line"), "handle")
         .withColumn("part", F.explode(parts))
-        .select(F.xxhash64("bucket", "part").alias("cell"), "indexed", "place", "traces")
-    )
-    indexed = members.where("indexed").drop("indexed").toDF("cell", "other", "other_traces")
-    pairs = product_join(members.drop("indexed"), indexed, "cell").where(
-        (F.col("place") != F.col("other")) & F.arrays_overlap("traces", "other_traces")
+        .select(F.xxhash64("bucket", "part").alias("cell"), "indexed", "place", "parities")
     )
+    indexed = members.where("indexed").drop("indexed").toDF("cell", "other", "other_parities")
+    # Two indexed lines find each other, and one direction is enough.
+    is_other = F.expr("if(indexed, other < place, other != place)")
+    pairs = product_join(members, indexed, "cell").where(is_other)
+    for word, flips in enumerate(_FLIPS_PER_EDIT):
+        differing = F.get("parities", word).bitwiseXOR(F.get("other_parities", word))
+        pairs = pairs.where(F.bit_count(differing) <= flips * max_edits)
     ordered = pairs.select(F.greatest("place", "other"), F.least("place", "other"))
     return ordered.toDF("place", "earlier_place").distinct()
