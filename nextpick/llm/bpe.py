@@ -6,7 +6,8 @@ shuffled, and the vocabulary is broadcast once.
 
 Every input row gives one output row, whatever its ``doc_id``: null and repeated ids pass through.
 A null text is empty and has no tokens. Strings of special tokens are ordinary text, and bytes that
-aren't UTF-8 are encoded as U+FFFD.
+aren't UTF-8 are encoded as U+FFFD. What counts as a letter or a number follows the Unicode version
+of the ``regex`` package.
 """
 
 import base64
