@@ -113,7 +113,7 @@ def _repeats(lines: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _links(lines: DataFrame, match: LineMatch) -> DataFrame:
-    lines = lines.where(F.length("line") >= match.min_chars)
+    lines = lines.where(F.substring("line", match.min_chars, 1) != "")
     meetings = materialize(_meetings(lines, match.max_edits))
     # Lines that share a handle by chance are both fetched, which only adds candidates.
     handles = materialize(meetings.select("handle").distinct())
@@ -135,19 +135,20 @@ def _links(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _probes(max_edits: int) -> Iterator[tuple[Column, bool]]:
-    """The index buckets that a ``line`` must look in, and whether each is one of its own.
+    """The index buckets that a line must look in, and whether each is one of its own.
 
     Some unchanged segment has at most as many edits before it, and after it, as it has segments
-    there. That bounds how far it can have shifted.
+    there. That bounds how far it can have shifted. Pieces are cut from the line's ``utf32`` form,
+    where finding a character needs no scan.
     """
     for shorter_by in range(max_edits + 1):
-        length = F.col("length") - shorter_by
+        length = F.expr("length(utf32) div 4") - shorter_by
         for segment in range(max_edits + 1):
             start, end = (F.floor(length * n / (max_edits + 1)) for n in (segment, segment + 1))
             after = max_edits - segment
             lowest, highest = max(-segment, shorter_by - after), min(segment, shorter_by + after)
             for shift in range(lowest, highest + 1):
-                piece = F.substr("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
+                piece = F.substr("utf32", 4 * (start + shift) + 1, 4 * (end - start))
                 yield F.xxhash64(length, F.lit(segment), piece), shorter_by == shift == 0
 
 
@@ -158,7 +159,7 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     probes = {f"probe_{number}": probe for number, probe in enumerate(_probes(max_edits))}
     distinct = (
-        lines.withColumn("length", F.length("line").cast("long"))
+        lines.withColumn("utf32", F.encode("line", "UTF-32"))
         .select("handle", *(bucket.alias(name) for name, (bucket, _) in probes.items()))
         .distinct()
     )
