@@ -81,7 +81,7 @@ def _conversations(turns: DataFrame, trained_role: str) -> DataFrame:
 def _in_lots(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
     """Lots of examples: the number of turns at which each ``ends``, and the turns they need.
 
-    The examples of a conversation grow with the square of its length, so the lots of a long one
+    The examples of a conversation grow with the square of its length, so all lots but its first
     are spread over many tasks before they are written out.
     """
 
@@ -92,7 +92,7 @@ def _in_lots(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
     ends = F.array_compact(F.transform("turns", end_of_example))
     starts = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(_EXAMPLES_PER_LOT))
     own_ends = F.slice("ends", F.col("first_example") + 1, _EXAMPLES_PER_LOT)
-    return (
+    lots = (
         conversations.withColumn("ends", ends)
         .withColumn("first_example", F.explode(F.when(F.size("ends") > 0, starts)))
         .select(
@@ -102,8 +102,9 @@ def _in_lots(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
             own_ends.alias("ends"),
             F.slice("turns", 1, F.array_max(own_ends)).alias("turns"),
         )
-        .repartition("conv_id", "first_example")
     )
+    later = lots.where("first_example > 0").repartition("conv_id", "first_example")
+    return lots.where("first_example = 0").union(later)
 
 
 def trained_text() -> Column:
