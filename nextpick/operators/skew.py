@@ -45,12 +45,12 @@ def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
         F.ceil(n_left / math.isqrt(limit)).alias("_rows"),
         F.ceil(n_right / math.isqrt(limit)).alias("_columns"),
     )
-    hot = materialize(products.where(F.col("_product") > limit))
+    hot = products.where(F.col("_product") > limit)
     hot_rows = hot.agg(F.sum("_product")).first()[0]
     if hot_rows is None:
         return skew_join(left, right, keys)
 
-    tile = [*keys, "_row", "_column"]
+    hot, tile = materialize(hot), [*keys, "_row", "_column"]
     tasks = 4 * task_count(spark, hot_rows, 4 * _PRODUCT_ROWS_PER_TASK)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -114,8 +114,9 @@ def fit_word_vectors(
         return ordered.mapInArrow(partial(train_shards, training, start), _TRAINED)
 
     first = texts.agg(F.min("shard")).first()[0] if shards > 1 else 0
-    trained = materialize(train(texts.where(F.col("shard") == first), 1, None))
+    trained = train(texts.where(F.col("shard") == first), 1, None)
     if shards > 1:
+        trained = materialize(trained)
         anchors = trained.orderBy(F.desc("occurrences"), "word").limit(_ANCHOR_WORDS)
         start = spark.sparkContext.broadcast(collect_batch(anchors))
         tasks = task_count(spark, shards, _SHARDS_PER_TASK)
