@@ -85,16 +85,13 @@ def fit_chain(folds: int, max_features: int, penalty: float, batches: Batches) -
     A link learns from the earlier links' probabilities for rows that those have not seen, so it
     trusts them only as far as they hold on new texts.
     """
-    rows, features, labels = [], [], []
-    for batch in slices(batches, _SLICE_BYTES):
-        own_rows, own_features = text_features(batch["text"])
-        rows.append(own_rows + sum(map(len, labels)))
-        features.append(own_features)
-        labels.append(to_matrix(batch["labels"]))
-    if not labels:
+    examples = [_examples(batch) for batch in slices(batches, _SLICE_BYTES)]
+    if not examples:
         return
-    rows, labels = np.concatenate(rows), np.concatenate(labels)
-    features = pa.array(np.concatenate(features)).dictionary_encode()
+    counts, features, labels = map(np.concatenate, zip(*examples))
+    examples.clear()
+    features = pa.array(features).dictionary_encode()
+    rows = np.arange(len(labels), dtype=np.min_scalar_type(len(labels))).repeat(counts)
     columns, fold_of_row = np.asarray(features.indices), np.arange(len(labels)) % folds
 
     earlier = np.zeros((len(labels), 0))
@@ -111,6 +108,12 @@ def fit_chain(folds: int, max_features: int, penalty: float, batches: Batches) -
             earlier = np.column_stack([earlier, out_of_fold])
 
 
+def _examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's number of features, all their features, and their labels."""
+    rows, features = text_features(batch["text"])
+    return np.bincount(rows), features, to_matrix(batch["labels"]).copy()
+
+
 def _fit_link(
     rows: np.ndarray,
     columns: np.ndarray,
@@ -157,8 +160,9 @@ def _telling_columns(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The columns that depend most on the target by the G test, with their log odds ratios."""
     classes = [targets == value for value in (0, 1)]
-    width = columns.max() + 1
-    present = np.array([np.bincount(columns[own[rows]], minlength=width) for own in classes])
+    present = np.zeros((2, columns.max() + 1), np.int64)
+    for counts, own in zip(present, classes):
+        np.add.at(counts, columns[own[rows]], 1)
     repeated = np.flatnonzero(present.sum(axis=0) > 1)
     present = present[:, repeated]
     table = np.array([present, np.sum(classes, axis=1)[:, None] - present]) + 1e-9

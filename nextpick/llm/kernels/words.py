@@ -41,6 +41,8 @@ def slices(batches: Batches, limit: int) -> Batches:
     for batch in incoming(batches):
         for start, end in slice_bounds(batch["text"], limit):
             yield batch[start:end]
+    # Workers outlive their tasks, and Arrow's allocator would otherwise keep the most it has used.
+    pa.default_memory_pool().release_unused()
 
 
 def strings(texts: pa.Array) -> list[str]:
