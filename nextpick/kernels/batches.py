@@ -10,7 +10,8 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 Matcher = Callable[[pa.RecordBatch, Batches], Batches]
 
-_READ_AHEAD_BYTES = 64 * 1024 * 1024
+# More than a socket's buffers hold, and little beside a worker's other memory.
+_READ_AHEAD_BYTES = 16 * 1024 * 1024
 
 
 def incoming(batches: Iterable[pa.RecordBatch]) -> Batches:
