@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextpick.llm.documents import identified, text_or_empty, texts_of, without_ids
+from nextpick.llm.documents import (
+    identified,
+    small_text_batches,
+    text_or_empty,
+    texts_of,
+    without_ids,
+)
 from nextpick.llm.kernels.phrases import find_windows
 from nextpick.operators.blocks import lookup_join, match_all, size_in_bytes
 from nextpick.runtime import materialize
@@ -64,7 +70,8 @@ def drop_contaminated(
     """The rows of ``docs`` that are not contaminated, unchanged."""
     docs = identified(docs)
     contaminated = _report(texts_of(docs), benchmark, rule).where("contaminated")
-    return without_ids(docs, materialize(contaminated.select("doc_id")))
+    with small_text_batches(docs.sparkSession):
+        return without_ids(docs, materialize(contaminated.select("doc_id")))
 
 
 def remove_spans(docs: DataFrame, report: DataFrame) -> DataFrame:

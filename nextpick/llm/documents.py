@@ -1,10 +1,23 @@
 """What counts as a document, and selecting documents without moving their texts."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators.blocks import lookup_join
-from nextpick.runtime import materialize
+from nextpick.runtime import materialize, session_settings
+
+TEXT_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def small_text_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python a few megabytes at a time, in the steps that run inside the block.
+
+    Spark's 10,000 rows a batch suit narrow rows. So many texts take tens of megabytes, of which
+    the executor and its worker hold several copies outside the heap.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": TEXT_BATCH_BYTES})
 
 
 def text_or_empty() -> Column:

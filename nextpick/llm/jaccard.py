@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import hash_bucket
-from nextpick.llm.documents import identified, only_ids, texts_of, without_ids
+from nextpick.llm.documents import identified, only_ids, small_text_batches, texts_of, without_ids
 from nextpick.llm.kernels import overlaps, shingles
 from nextpick.operators.components import connected_components
 from nextpick.operators.ranking import top_k
@@ -69,16 +69,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    spark = texts.sparkSession
     describe = partial(shingles.describe_sets, similarity.words)
     sets = texts.mapInArrow(describe, "doc_id long, size long, key binary, handle long")
-    sets = materialize(sets)
+    with small_text_batches(spark):
+        sets = materialize(sets)
     distinct = materialize(
         sets.where("size > 0")
         .groupBy("key", "handle", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     read_rows = partial(shingles.whole_rows, similarity.words)
-    with short_lived_shuffles(texts.sparkSession):
+    with short_lived_shuffles(spark), small_text_batches(spark):
         contenders = materialize(_screen(texts, distinct, similarity))
         rows = only_ids(texts, contenders).mapInArrow(read_rows, "doc_id long, grams array<long>")
         rows = materialize(rows)

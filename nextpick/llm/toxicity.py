@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.llm.documents import only_ids, text_or_empty, texts_of
+from nextpick.llm.documents import only_ids, small_text_batches, text_or_empty, texts_of
 from nextpick.llm.kernels.chains import Link, chain_probabilities, fit_chain
 from nextpick.llm.sampling import sample_rows, within_bytes
 from nextpick.runtime import materialize
@@ -88,7 +88,8 @@ def fit_classifier_chain(
         .sortWithinPartitions(F.xxhash64("text"))
         .mapInArrow(fit, _LINKS)
     )
-    return ClassifierChain(tuple(categories), tuple(Link(*row) for row in links.collect()))
+    with small_text_batches(docs.sparkSession):
+        return ClassifierChain(tuple(categories), tuple(Link(*row) for row in links.collect()))
 
 
 def score_toxicity(
