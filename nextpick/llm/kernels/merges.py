@@ -18,7 +18,7 @@ from nextpick.llm.kernels.words import cut_bytes, flat_bytes, slices, strings
 NOTHING = np.iinfo(np.int32).max
 # A row costs the square of its width, so longer pieces keep their pairs in a heap instead.
 _WIDTHS = np.array([4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512])
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 _SLICE_TOKENS = 1024 * 1024
 
 
@@ -147,18 +147,24 @@ def encode_pieces(table: MergeTable, pieces: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(members)))
 
 
+def encode_texts(table: MergeTable, pattern: str, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text. Each distinct piece is merged once."""
+    found = list(map(regex.compile(pattern).findall, strings(texts)))
+    first_pieces = offsets_of([len(pieces) for pieces in found])
+    pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary()).dictionary_encode()
+    # As Python strings, the pieces take over ten times the memory of their text.
+    found.clear()
+    encoded = encode_pieces(table, pieces.dictionary).take(pieces.indices)
+    return to_lists(encoded.flatten(), np.diff(np.asarray(encoded.offsets)[first_pieces]))
+
+
 def encode_batches(shared, pattern: str, batches: Batches) -> Batches:
-    """``doc_id``, ``token_ids`` and ``ids_sha256``. A slice merges each distinct piece once."""
-    table, splitter = MergeTable(*shared.value), regex.compile(pattern)
+    """``doc_id``, ``token_ids`` and ``ids_sha256``."""
+    table = MergeTable(*shared.value)
     for batch in slices(batches, _SLICE_BYTES):
-        found = [splitter.findall(text) for text in strings(batch["text"])]
-        first_pieces = offsets_of([len(pieces) for pieces in found])
-        pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary()).dictionary_encode()
-        encoded = encode_pieces(table, pieces.dictionary).take(pieces.indices)
-        ids = np.asarray(encoded.flatten(), "<i4")
-        offsets = np.asarray(encoded.offsets)[first_pieces]
+        token_ids = encode_texts(table, pattern, batch["text"])
+        ids, offsets = np.asarray(token_ids.values, "<i4"), np.asarray(token_ids.offsets)
         digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)]
-        token_ids = to_lists(ids, np.diff(offsets))
         yield side_by_side(batch.select(["doc_id"]), token_ids=token_ids, ids_sha256=digests)
 
 
