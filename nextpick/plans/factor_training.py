@@ -21,7 +21,7 @@ from nextpick.operators.filters import complete_plays, play_rows_of_games, user_
 from nextpick.operators.lists import exclude_played, stack
 from nextpick.operators.ratings import known_ratings, mark_held_out
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import map_concurrently, materialize
+from nextpick.runtime import map_concurrently, materialize, reports_of
 from nextpick.settings import AlsSettings, Feedback, SplitSettings
 from nextpick.sources.models import IMPORTED_RANK, read_game_factors, write_factor_model
 from nextpick.sources.store import Output, Store
@@ -227,7 +227,7 @@ def als_holdout_rmse(
     def errors(feedback: Feedback) -> DataFrame:
         return holdout_errors(_predict_both_sides(ratings, feedback, als), LABELS[feedback])
 
-    return stack(dict(zip(LABELS, map_concurrently(spark, errors, LABELS))), "feedback")
+    return stack(dict(zip(LABELS, reports_of(spark, errors, LABELS))), "feedback")
 
 
 def tune_explicit_als(
