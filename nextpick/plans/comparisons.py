@@ -12,7 +12,7 @@ from nextpick.operators.item_based import recommend_item_based, recommend_popula
 from nextpick.operators.lists import blend_lists, stack
 from nextpick.operators.ratings import known_ratings, liked_items
 from nextpick.plans.common import read_cells, read_played, stored_neighbors
-from nextpick.runtime import map_concurrently, materialize
+from nextpick.runtime import map_concurrently, materialize, reports_of
 from nextpick.settings import AlsSettings, Thresholds
 from nextpick.sources.store import Output, publish_table
 from nextpick.sources.tables import Source, read_feed, read_interactions
@@ -74,9 +74,9 @@ def compare_game_recommenders(
     }
 
     def measure(name: str) -> DataFrame:
-        return materialize(evaluation.list_quality(recommenders[name](), started, length, n_games))
+        return evaluation.list_quality(recommenders[name](), started, length, n_games)
 
-    results = map_concurrently(spark, measure, recommenders)
+    results = reports_of(spark, measure, recommenders)
     return stack(dict(zip(recommenders, results)), "recommender")
 
 

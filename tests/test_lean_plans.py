@@ -53,3 +53,8 @@ def columns_left_by(job, spark, source, folder: Path, **settings):
 def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
     job = factor_training.als_holdout_rmse
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
+
+
+def test_comparing_leaves_no_model_behind(spark, awkward, tmp_path):
+    job = comparisons.compare_game_recommenders
+    assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
