@@ -58,3 +58,11 @@ def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
 def test_comparing_leaves_no_model_behind(spark, awkward, tmp_path):
     job = comparisons.compare_game_recommenders
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
+
+
+def test_unplayed_lists_leave_the_search_finished(spark, capsys):
+    played = spark.range(60).selectExpr("id div 2 AS user_id", "string(6 - id % 2 * 2) AS game")
+    lists = factors.top_unplayed(counting_model(spark, 2), played, 2)
+    assert "Exchange" not in plan_of(lists, capsys).split("MapInArrow")[0]
+    best = [(1, 5), (2, 3)]
+    assert rows_of(lists) == [(u, n, str(g), 2 * u * g) for u in range(1, 30) for n, g in best]
