@@ -21,7 +21,7 @@ from nextpick.operators.filters import complete_plays, play_rows_of_games, user_
 from nextpick.operators.lists import exclude_played, stack
 from nextpick.operators.ratings import known_ratings, mark_held_out
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import map_concurrently, materialize, reports_of
+from nextpick.runtime import materialize, reports_of
 from nextpick.settings import AlsSettings, Feedback, SplitSettings
 from nextpick.sources.models import IMPORTED_RANK, read_game_factors, write_factor_model
 from nextpick.sources.store import Output, Store
@@ -258,6 +258,6 @@ def tune_explicit_als(
             "test_rmse",
         )
 
-    results = materialize(reduce(DataFrame.union, map_concurrently(spark, run_trial, trials)))
+    results = reduce(DataFrame.union, reports_of(spark, run_trial, trials))
     best = results.orderBy(F.asc_nulls_last("test_rmse"), "trial").first()
     return results.withColumn("is_best", F.col("trial") == best.trial)

@@ -66,3 +66,8 @@ def test_unplayed_lists_leave_the_search_finished(spark, capsys):
     assert "Exchange" not in plan_of(lists, capsys).split("MapInArrow")[0]
     best = [(1, 5), (2, 3)]
     assert rows_of(lists) == [(u, n, str(g), 2 * u * g) for u in range(1, 30) for n, g in best]
+
+
+def test_tuning_leaves_no_model_behind(spark, awkward, tmp_path):
+    job, grid = factor_training.tune_explicit_als, {"ranks": [2], "regularizations": [0.1]}
+    assert "factors" not in columns_left_by(job, spark, awkward, tmp_path, **grid)
