@@ -12,7 +12,7 @@ from nextpick.operators.item_based import recommend_item_based, recommend_popula
 from nextpick.operators.lists import blend_lists, stack
 from nextpick.operators.ratings import known_ratings, liked_items
 from nextpick.plans.common import read_cells, read_played, stored_neighbors
-from nextpick.runtime import map_concurrently, materialize, reports_of
+from nextpick.runtime import materialize, reports_of
 from nextpick.settings import AlsSettings, Thresholds
 from nextpick.sources.store import Output, publish_table
 from nextpick.sources.tables import Source, read_feed, read_interactions
@@ -101,6 +101,6 @@ def blend_game_recommenders(
         "item_based": lambda: _item_based_lists(spark, source, thresholds, input_length),
         "factor": lambda: top_unplayed(fit_als(plays, "implicit", als), played, input_length),
     }
-    lists = map_concurrently(spark, lambda name: materialize(recommenders[name]()), recommenders)
+    lists = reports_of(spark, lambda name: recommenders[name](), recommenders)
     blended = blend_lists(dict(zip(recommenders, lists)), length)
     return publish_table(blended, output, "recommendations")
