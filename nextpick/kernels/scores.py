@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 from nextpick.kernels.batches import (
     Batches,
+    gathered,
     run_bounds,
     side_by_side,
     to_lists,
@@ -22,6 +23,7 @@ from nextpick.kernels.batches import (
 # Scores are computed in slabs of about this many, which stay in the processor's cache.
 _SLAB = 1 << 18
 _RESULTS_PER_BATCH = 1 << 18
+_STREAMED_ITEM_BYTES = 32 * 1024 * 1024
 _ITEMS_PER_BOX = 256
 _BOUNDS_PER_STEP = 1 << 20
 # With fewer items or queries than these, boxes cost more than they save.
@@ -70,8 +72,8 @@ def best_of_held_items(
 def best_for_held_queries(
     depth: int | str, decimals: int | None, queries: pa.RecordBatch, item_batches: Batches
 ) -> Batches:
-    """Each query's best items within each batch of items."""
-    for items in item_batches:
+    """Each query's best items within each long stretch of items."""
+    for items in gathered(item_batches, _STREAMED_ITEM_BYTES):
         yield from best_of_held_items(depth, decimals, items, iter([queries]))
 
 

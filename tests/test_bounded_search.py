@@ -43,3 +43,11 @@ def test_a_long_tail_of_weak_items_is_not_ranked(monkeypatch):
     queries = table("query", dice.normal(size=(500, 20)))
     found = scores.best_of_held_items(10, None, table("item", items), [queries])
     assert sum(map(len, found)) == 5000 and sum(ranked) < 500 * 1000
+
+
+def test_many_held_queries_are_answered_once_and_in_small_batches():
+    dice = np.random.default_rng(0)
+    queries, items = table("query", dice.random((30_000, 2))), table("item", dice.random((90, 2)))
+    found = scores.best_for_held_queries(30, None, queries, [items[:45], items[45:]])
+    sizes = list(map(len, found))
+    assert sum(sizes) == 30 * 30_000 and max(sizes) < 300_000
