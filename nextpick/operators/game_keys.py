@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def game_key() -> Column:
-    return F.xxhash64("game").alias("game_key")
+def game_key(name: str = "game") -> Column:
+    return F.xxhash64(name).alias("game_key")
 
 
 def game_names(rows: DataFrame, *aggregates: Column) -> DataFrame:

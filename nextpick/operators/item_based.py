@@ -9,14 +9,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextpick.functions.numbers import comparable
-from nextpick.operators.blocks import fits_broadcast
+from nextpick.kernels.votes import VOTE_SCHEMA, neighbor_votes
+from nextpick.operators.blocks import fits_broadcast, match_all, size_in_bytes
 from nextpick.operators.filters import USER_AND_GAME
+from nextpick.operators.game_keys import game_key
 from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import by_score, number_within, top_k, with_position
 from nextpick.operators.ratings import is_liked
-from nextpick.operators.skew import product_join, skew_join
+from nextpick.operators.skew import skew_join
 from nextpick.runtime import TILE_GAMES, materialize, task_count
 
 _CANDIDATES_PER_TASK = 3_000_000
@@ -123,15 +126,34 @@ def predict_from_neighbors(wanted: DataFrame, cells: DataFrame, neighbors: DataF
     """Rank each user's ``wanted`` games by the mean of their ratings of the game's neighbors.
 
     The ``prediction`` weighs ``n_ratings`` ratings by similarity, and is null without any.
+    A user's wanted and rated games travel as two lists, so their combinations are never shuffled.
     """
     linked = materialize(neighbors.select("game").distinct())
-    asked, rated = (skew_join(rows, linked, "game", "left_semi") for rows in (wanted, cells))
-    rated = rated.select("user_id", F.col("game").alias("neighbor"), "n", "total")
-    votes = skew_join(product_join(asked, rated, "user_id"), neighbors, ["game", "neighbor"])
+    asked = _short_lists(skew_join(wanted, linked, "game", "left_semi"), "asked", "game")
+    rated = _short_lists(skew_join(cells, linked, "game", "left_semi"), "rated", "n", "total")
+    tasks = task_count(wanted.sparkSession, wanted.count(), _CANDIDATES_PER_TASK)
+    tile = ("user_id", "asked_part", "rated_part")
+    tiles = skew_join(asked, rated, "user_id").repartition(tasks, *tile)
+    links = neighbors.select(game_key().alias("low"), game_key("neighbor").alias("high"), "score")
+    links = links.where("low <= high")
+    schema = StructType([wanted.schema["user_id"], *StructType.fromDDL(VOTE_SCHEMA)]).toNullable()
+    votes = match_all(tiles, links, size_in_bytes(links), neighbor_votes, schema)
     predicted = votes.groupBy(*USER_AND_GAME).agg(
         F.sum("n").alias("n_ratings"),
-        F.expr("try_divide(sum(score * total), sum(score * n)) AS prediction"),
+        F.expr("try_divide(sum(total), sum(weight)) AS prediction"),
     )
     rows = wanted.join(predicted, USER_AND_GAME, "left").fillna({"n_ratings": 0})
     ranked = number_within(rows, ["user_id"], [comparable("prediction").desc(), "game"], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def _short_lists(rows: DataFrame, name: str, *values: str) -> DataFrame:
+    """Each user's games as a list ``name``. A long one is cut up, numbered by ``<name>_part``."""
+    side = TILE_GAMES.of(rows.sparkSession)
+    sizes = rows.groupBy("user_id").agg(F.ceil(F.count("*") / side).alias("parts"))
+    part = F.pmod(game_key(), F.coalesce("parts", F.lit(1))).alias(f"{name}_part")
+    return (
+        skew_join(rows, materialize(sizes.where("parts > 1")), "user_id", "left")
+        .groupBy("user_id", part)
+        .agg(F.sort_array(F.collect_list(F.struct(game_key(), *values))).alias(name))
+    )

@@ -71,3 +71,18 @@ def test_unplayed_lists_leave_the_search_finished(spark, capsys):
 def test_tuning_leaves_no_model_behind(spark, awkward, tmp_path):
     job, grid = factor_training.tune_explicit_als, {"ranks": [2], "regularizations": [0.1]}
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path, **grid)
+
+
+def test_wanted_and_rated_games_are_not_shuffled_in_pairs(spark):
+    owned = spark.range(60_000).selectExpr("id div 300 AS user_id", "id % 300 AS number")
+    owned = owned.withColumn("game", F.md5(F.col("number").cast("string")))
+    wanted = materialize(owned.where("number < 150").drop("number"))
+    cells = materialize(owned.where("number >= 150").selectExpr("*", "2L n", "1D * number total"))
+    neighbors = spark.range(300).selectExpr(
+        "md5(string(id)) AS game", "md5(string(299 - id)) AS neighbor", "0.5D AS score"
+    )
+    before = shuffled_bytes(spark)
+    with session_settings(spark, NO_BROADCAST):
+        ranked = predict_from_neighbors(wanted, cells, neighbors)
+        assert ranked.where("n_ratings = 2 AND prediction = (300 - rank) / 2").count() == 30_000
+    assert shuffled_bytes(spark) - before < 2 * 200 * 150 * 150
