@@ -86,3 +86,10 @@ def test_wanted_and_rated_games_are_not_shuffled_in_pairs(spark):
         ranked = predict_from_neighbors(wanted, cells, neighbors)
         assert ranked.where("n_ratings = 2 AND prediction = (300 - rank) / 2").count() == 30_000
     assert shuffled_bytes(spark) - before < 2 * 200 * 150 * 150
+
+
+def test_a_fit_writes_no_scratch_copy_of_the_users_factors(spark):
+    plays = spark.range(40).selectExpr("id div 4 AS user_id", "string(id % 5) game", "1D hours")
+    users = fit_als(plays, "implicit", BRIEF).users
+    assert "factors" not in spark.read.parquet(*users.inputFiles()).columns
+    assert len(rows_of(users)) == 10 and rows_of(users) == rows_of(users)
