@@ -211,7 +211,8 @@ def best_held_out_with_favorites(
 ) -> DataFrame:
     """Spot-check a new model: the held-out plays it scores best, beside the held-out favorites."""
     ratings = _split(spark, source, split)
-    held_out = _predict_both_sides(ratings, feedback, als).where("held_out")
+    model = fit_als(ratings.where("NOT held_out"), feedback, als)
+    held_out = factors.predict(model, ratings.where("held_out"))
     return profiles.top_predicted_with_favorites(held_out, length)
 
 

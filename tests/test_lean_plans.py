@@ -93,3 +93,15 @@ def test_a_fit_writes_no_scratch_copy_of_the_users_factors(spark):
     users = fit_als(plays, "implicit", BRIEF).users
     assert "factors" not in spark.read.parquet(*users.inputFiles()).columns
     assert len(rows_of(users)) == 10 and rows_of(users) == rows_of(users)
+
+
+def test_the_spot_check_predicts_no_training_rows(spark, awkward, monkeypatch):
+    predict, sides = factors.predict, set()
+
+    def watched(model, rows):
+        sides.update(rows_of(rows.select("held_out")))
+        return predict(model, rows)
+
+    monkeypatch.setattr(factors, "predict", watched)
+    assert factor_training.best_held_out_with_favorites(spark, awkward, als=BRIEF).count()
+    assert sides == {(True,)}
