@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from nextpick.kernels.batches import (
     Batches,
     gathered,
+    incoming,
     run_bounds,
     side_by_side,
     to_lists,
@@ -31,6 +32,19 @@ _MIN_BOXED_ITEMS = 4096
 _MIN_BOXED_QUERIES = 256
 
 
+def paired_scores(batches: Batches) -> Batches:
+    """Replace the last two columns, both vectors, by their ``prediction``; null if either is null."""
+    for batch in incoming(batches):
+        left, right = batch.columns[-2:]
+        known = np.asarray(left.is_valid()) & np.asarray(right.is_valid())
+        score = np.zeros(len(batch))
+        if known.any():
+            sides = (to_matrix(side.filter(known)) for side in (left, right))
+            score[known] = np.einsum("nd,nd->n", *sides)
+        others = batch.select(range(batch.num_columns - 2))
+        yield others.append_column("prediction", pa.array(score, mask=~known))
+
+
 def all_scores(queries: pa.RecordBatch, item_batches: Batches) -> Batches:
     """The score of every query with every item; null where either has no vector."""
     for items in item_batches:

@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextpick.functions.vectors import clipped_cosine, dot, is_vector, unit_vector
+from nextpick.kernels.scores import paired_scores
+from nextpick.operators.blocks import fits_broadcast
 from nextpick.operators.filters import USER_AND_GAME, require, user_history
 from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import top_k
@@ -19,6 +22,8 @@ from nextpick.operators.vector_search import (
 )
 from nextpick.runtime import GROUP_ROWS, materialize, task_count
 
+# Factors longer than this outweigh their rows, and are faster to multiply in NumPy.
+_NARROW_RANK = 16
 _JOINED_NUMBERS_PER_TASK = 25_000_000
 
 
@@ -43,7 +48,16 @@ def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Add the uncapped ``prediction``; null where the model lacks the user or the game."""
     users = model.users.select("user_id", F.col("factors").alias("user_factors"))
     games = model.games.select("game", F.col("factors").alias("game_factors"))
-    joined = skew_join(skew_join(rows, users, "user_id", "left"), games, "game", "left")
+    with_users = skew_join(rows, users, "user_id", "left")
+    is_wide = model.rank > _NARROW_RANK
+    if is_wide and fits_broadcast(games):
+        # A shuffle by game would move a copy of the user's factors with every row.
+        games = F.broadcast(games)
+    joined = skew_join(with_users, games, "game", "left")
+    if is_wide:
+        schema = StructType([*rows.schema]).add("prediction", "double").toNullable()
+        pairs = joined.select(*rows.columns, "user_factors", "game_factors")
+        return pairs.mapInArrow(paired_scores, schema)
     prediction = dot("user_factors", "game_factors", model.rank)
     return joined.select(*rows.columns, prediction.alias("prediction"))
 

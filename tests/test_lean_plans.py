@@ -50,6 +50,15 @@ def columns_left_by(job, spark, source, folder: Path, **settings):
     return {name for table in tables for name in table.columns}
 
 
+def test_long_factors_are_not_shuffled_with_every_row(spark, capsys):
+    rows = spark.range(16).selectExpr("id div 4 AS user_id", "string(id % 4) AS game")
+    with session_settings(spark, NO_BROADCAST):
+        predicted = factors.predict(counting_model(spark, 20), rows)
+        assert "hashpartitioning(game" not in plan_of(predicted, capsys)
+        expected = [(u, str(g), 20 * u * g or None) for u in range(4) for g in range(4)]
+        assert rows_of(predicted) == expected
+
+
 def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
     job = factor_training.als_holdout_rmse
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
