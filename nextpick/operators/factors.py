@@ -70,7 +70,9 @@ def top_n_for_users(
     model: FactorModel, length: int = 15, users: DataFrame | None = None, rounded: bool = True
 ) -> DataFrame:
     """The highest-scoring games of the given users, or of all, played or not."""
-    queries = _vectors(user_history(model.users, users), "user_id")
+    queries = _vectors(model.users, "user_id")
+    if users is not None:
+        queries = materialize(user_history(sieve(queries, users, ["user_id"])[0], users))
     return nearest(queries, _vectors(model.games, "game"), length, rounded).select(*LIST_COLUMNS)
 
 
