@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import comparable
 from nextpick.functions.vectors import clipped_cosine
+from nextpick.operators.blocks import lookup_join
 from nextpick.operators.filters import USER_AND_GAME, user_history
 from nextpick.operators.game_keys import game_key, game_names
 from nextpick.operators.ranking import by_score, top_k
@@ -22,6 +23,7 @@ from nextpick.runtime import TILE_GAMES, materialize, task_count
 from nextpick.settings import Thresholds
 
 PAIR = ("game_a", "game_b")
+KEYS = ("key_x", "key_y")
 SUMS = ("support", "xy", "xx", "yy")
 
 _PRODUCTS_PER_TASK = 200_000_000
@@ -51,23 +53,35 @@ def item_similarity(
     ``game_a`` sorts before ``game_b``. With ``involving``, only the pairs that have one of those
     games are computed.
     """
-    sums = (
+    sums = pair_sums(cells, support_above, involving)
+    return name_pairs(sums.withColumn("score", cosine()), cells)
+
+
+def pair_sums(
+    cells: DataFrame, support_above: int = 0, involving: DataFrame | None = None
+) -> DataFrame:
+    """The sums behind ``item_similarity``, by ``key_x`` and ``key_y``."""
+    return (
         co_rated_pairs(library_tiles(cells, support_above, involving))
         .groupBy(F.expr("x.game_key AS key_x"), F.expr("y.game_key AS key_y"))
         .agg(*products())
         .where(F.col("support") > support_above)
-        .withColumn("score", cosine())
     )
-    return name_pairs(sums, cells)
+
+
+def with_game_names(sums: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the games of ``cells`` behind the keys: as ``game_x`` and ``game_y``, and in order."""
+    names = materialize(game_names(cells))
+    named = lookup_join(sums, names.toDF("key_x", "game_x"), "key_x")
+    return lookup_join(named, names.toDF("key_y", "game_y"), "key_y").withColumns(
+        {"game_a": F.least("game_x", "game_y"), "game_b": F.greatest("game_x", "game_y")}
+    )
 
 
 def name_pairs(sums: DataFrame, cells: DataFrame) -> DataFrame:
     """Replace ``key_x`` and ``key_y`` by the names of their games in ``cells``, in order."""
-    names = game_names(cells)
-    named = skew_join(sums, names.toDF("key_x", "game_x"), "key_x")
-    return skew_join(named, names.toDF("key_y", "game_y"), "key_y").selectExpr(
-        "least(game_x, game_y) AS game_a",
-        "greatest(game_x, game_y) AS game_b",
+    return with_game_names(sums, cells).selectExpr(
+        *PAIR,
         "score",
         "support",
         "xy",

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.similarity import PAIR, SUMS, item_neighbors, item_similarity
+from nextpick.operators.similarity import (
+    KEYS,
+    PAIR,
+    SUMS,
+    item_neighbors,
+    item_similarity,
+    pair_sums,
+    with_game_names,
+)
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import materialize
 
@@ -20,8 +28,12 @@ def updated_sums(
     read only for the rare pair where taking the old ratings out cancels nearly all its digits.
     """
 
-    def tagged(pairs: DataFrame, tag: str) -> DataFrame:
-        return pairs.select(*PAIR, F.struct(*SUMS).alias(tag))
+    def tagged(pairs: DataFrame, key: tuple[str, str], tag: str) -> DataFrame:
+        return pairs.select(*key, F.struct(*SUMS).alias(tag))
+
+    def in_name_order(tag: str) -> Column:
+        turned = f"struct({tag}.support, {tag}.xy, {tag}.yy AS xx, {tag}.xx AS yy)"
+        return F.expr(f"if(game_x < game_y, {tag}, {turned})").alias(tag)
 
     def term(tag: str, name: str) -> Column:
         return F.coalesce(F.col(tag)[name], F.lit(0))
@@ -33,10 +45,13 @@ def updated_sums(
         for name in SUMS
     }
     xx_lost, yy_lost = (F.col(name) < term("stored", name) * _CANCELLATION for name in ("xx", "yy"))
+    # Both shares are already partitioned by their keys, so they meet there and are named once.
+    old, new = tagged(pair_sums(old_cells), KEYS, "old"), tagged(pair_sums(new_cells), KEYS, "new")
+    games = old_cells.select("game").union(new_cells.select("game"))
     moved = materialize(
-        tagged(item_similarity(old_cells), "old")
-        .join(tagged(item_similarity(new_cells), "new"), list(PAIR), "full")
-        .join(tagged(stored, "stored"), list(PAIR), "left")
+        with_game_names(old.join(new, list(KEYS), "full"), games)
+        .select(*PAIR, in_name_order("old"), in_name_order("new"))
+        .join(tagged(stored, PAIR, "stored"), list(PAIR), "left")
         .withColumns(sums)
         .select(*PAIR, *SUMS, (others_remain & (xx_lost | yy_lost)).alias("cancelled"))
     )

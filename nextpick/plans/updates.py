@@ -14,6 +14,7 @@ from nextpick.operators.filters import user_history
 from nextpick.operators.item_based import recommend_item_based
 from nextpick.operators.lists import list_changes
 from nextpick.operators.ratings import known_ratings, liked_items, rating_cells
+from nextpick.operators.sieve import sieve
 from nextpick.operators.similarity import PAIR
 from nextpick.operators.similarity_updates import updated_sums
 from nextpick.plans.common import stored_neighbors
@@ -90,7 +91,8 @@ def refresh_game_similarity(
         with store.publish() as release:
             release.upsert("play_log", changes, LOG_KEY)
             new_log = release.read("play_log")
-            their_cells = [_cells(user_history(log, touched)) for log in (old_log, new_log)]
+            near = [sieve(log, changes, ["user_id"])[0] for log in (old_log, new_log)]
+            their_cells = [user_history(_cells(log), touched) for log in near]
             old, new = map_concurrently(spark, materialize, their_cells)
             sums = updated_sums(store.read("similarity"), old, new, _cells(new_log))
             rescored = sums.where("support > 0").withColumn("score", similarity.cosine())

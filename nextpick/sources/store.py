@@ -248,7 +248,8 @@ class Release:
             return settled
         rows = self._scan(folders(entry.rows, amended), entry.row_type())
         changes = self._scan(folders(entry.changes, amended), entry.change_type())
-        return settled.unionByName(_apply_changes(rows, changes, entry.key))
+        repeated = any(len(entry.changes[part]) > 1 for part in amended)
+        return settled.unionByName(_apply_changes(rows, changes, entry.key, repeated))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.store.spark
@@ -256,9 +257,13 @@ class Release:
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+def _apply_changes(
+    rows: DataFrame, changes: DataFrame, key: list[str], repeated: bool
+) -> DataFrame:
     """``rows`` under each key's newest change. Null ``new_values`` remove the key."""
-    newest = changes.groupBy(*key).agg(F.max_by("new_values", "release").alias("new_values"))
+    newest = changes
+    if repeated:
+        newest = changes.groupBy(*key).agg(F.max_by("new_values", "release").alias("new_values"))
     written = newest.where(F.col("new_values").isNotNull()).select(*key, "new_values.*")
     return rows.join(changes.select(*key), key, "left_anti").unionByName(written)
 

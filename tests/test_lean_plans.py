@@ -114,3 +114,20 @@ def test_the_spot_check_predicts_no_training_rows(spark, awkward, monkeypatch):
     monkeypatch.setattr(factors, "predict", watched)
     assert factor_training.best_held_out_with_favorites(spark, awkward, als=BRIEF).count()
     assert sides == {(True,)}
+
+
+def test_updated_pairs_are_shuffled_by_name_only_to_meet_the_stored_ones(spark):
+    def cells(rating):
+        name = "concat(sha2(string(id), 512), sha2(string(-id - 1), 512)) AS game"
+        sums = "1L AS n", f"{rating} AS total", f"pow({rating}, 2) AS squares"
+        return materialize(spark.range(200).selectExpr("1L AS user_id", name, *sums))
+
+    old, new = cells("id % 5 + 1D"), cells("id % 3 + 1D")
+    stored = materialize(item_similarity(old))
+    with session_settings(spark, NO_BROADCAST):
+        start = shuffled_bytes(spark)
+        materialize(stored.repartition("game_a", "game_b"))
+        once = shuffled_bytes(spark) - start
+        updated = updated_sums(stored, old, new, new)
+    assert shuffled_bytes(spark) - start - once < 3.5 * once
+    assert_same_rows(updated, item_similarity(new).select(updated.columns))
