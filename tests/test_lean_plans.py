@@ -131,3 +131,19 @@ def test_updated_pairs_are_shuffled_by_name_only_to_meet_the_stored_ones(spark):
         updated = updated_sums(stored, old, new, new)
     assert shuffled_bytes(spark) - start - once < 3.5 * once
     assert_same_rows(updated, item_similarity(new).select(updated.columns))
+
+
+def test_a_feed_leaves_the_untouched_log_rows_unshuffled(spark, tmp_path):
+    log = spark.range(100_000).selectExpr(
+        "id AS user_id", "md5(string(id)) AS game", "'play' AS behavior", "1D AS hours"
+    )
+    feed = log.where("user_id % 100 = 0").withColumn("hours", F.lit(2.0))
+    feed = feed.selectExpr("*", "user_id AS event_id", "timestamp_seconds(0) AS reported_at")
+    before = shuffled_bytes(spark)
+    with session_settings(spark, NO_BROADCAST | {BROADCAST_BYTES.setting: 200_000}):
+        with Store(spark, tmp_path).publish() as release:
+            stored = release.restart("play_log", tracked_log(log))
+            release.upsert("play_log", feed_changes(stored, feed), LOG_KEY)
+            counts = rows_of(release.read("play_log").groupBy("hours", "outcome").count())
+    assert counts == [(1, "kept", 99_000), (2, "updated", 1000)]
+    assert shuffled_bytes(spark) - before < 1_500_000
