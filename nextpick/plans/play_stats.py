@@ -9,6 +9,7 @@ from nextpick.operators.filters import complete_plays, play_rows_of_games, requi
 from nextpick.operators.ratings import (
     LIKED_RATING,
     derive_ratings,
+    is_liked,
     known_ratings,
     liked_items,
     rating_cells,
@@ -51,7 +52,9 @@ def liked_games(
 ) -> DataFrame:
     """List the games that each user likes, with the user's highest rating of them."""
     ratings = known_ratings(read_interactions(spark, source), mean_over="all")
-    return liked_items(rating_cells(ratings), min_rating)
+    # The highest rating of a liked game is itself a like, so the others needn't be grouped.
+    likes = ratings.where(is_liked("rating", min_rating))
+    return liked_items(rating_cells(likes), min_rating)
 
 
 def target_user_history(

@@ -147,3 +147,8 @@ def test_a_feed_leaves_the_untouched_log_rows_unshuffled(spark, tmp_path):
             counts = rows_of(release.read("play_log").groupBy("hours", "outcome").count())
     assert counts == [(1, "kept", 99_000), (2, "updated", 1000)]
     assert shuffled_bytes(spark) - before < 1_500_000
+
+
+def test_only_likes_are_grouped(spark, awkward, capsys):
+    plan = plan_of(play_stats.liked_games(spark, awkward), capsys)
+    assert "rint(" in plan.split("partial_max")[1]
