@@ -2,17 +2,18 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextpick.operators import factors
+from nextpick.operators import factorization, factors
 from nextpick.operators.factorization import fit_als
 from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
 from nextpick.operators.item_based import predict_from_neighbors
 from nextpick.operators.similarity import item_similarity
 from nextpick.operators.similarity_updates import updated_sums
 from nextpick.plans import comparisons, factor_training, play_stats
-from nextpick.runtime import BROADCAST_BYTES, materialize, session_settings
+from nextpick.runtime import BROADCAST_BYTES, ITERATION_BYTES, materialize, session_settings
 from nextpick.settings import AlsSettings
 from nextpick.sources.store import Store
 from tests.support import assert_same_rows, rows_of
@@ -59,6 +60,29 @@ def test_long_factors_are_not_shuffled_with_every_row(spark, capsys):
         assert rows_of(predicted) == expected
 
 
+@pytest.mark.parametrize("feedback", ["explicit", "implicit"])
+def test_a_game_is_not_summed_by_every_task(spark, monkeypatch, feedback):
+    monkeypatch.setattr(factorization, "task_count", lambda *_: 6)
+    # Everyone plays game 0, and the last users play nothing else.
+    plays = spark.range(151_000).selectExpr(
+        "if(id < 150000, id div 10, id) AS user_id",
+        "string(if(id < 150000 AND id % 10 > 0, pmod(xxhash64(id), 1500), 0)) AS game",
+        "1D + pmod(hash(id), 5) AS hours",
+        "1D + pmod(hash(id), 5) AS rating",
+    )
+
+    def fitted(limit):
+        with session_settings(spark, {ITERATION_BYTES.setting: limit}):
+            before, als = shuffled_bytes(spark), AlsSettings(rank=24, iterations=2)
+            games = fit_als(plays, feedback, als, precision="double").games
+            sent = shuffled_bytes(spark) - before
+        return sent, [row.factors for row in games.orderBy("game").collect()]
+
+    (by_all, expected), (by_few, actual) = fitted(1 << 40), fitted(0)
+    assert by_few < by_all / 2
+    np.testing.assert_allclose(actual, expected, atol=1e-8)
+
+
 def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
     job = factor_training.als_holdout_rmse
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
