@@ -59,7 +59,8 @@ def recommend_games_als(
     """
     ratings = _split(spark, source, split)
     model = fit_als(ratings.where("NOT held_out"), feedback, als)
-    model = replace(model, users=materialize(model.users))
+    if not isinstance(model, factors.DerivedModel):
+        model = replace(model, users=materialize(model.users))
     targets = None if users is None else read_targets(spark, source, "user_id", users)
     history = user_history(ratings, targets)
     top = factors.top_n_for_users(model, length, targets, rounded=False)

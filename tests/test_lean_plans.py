@@ -41,13 +41,19 @@ def counting_model(spark, rank):
     return factors.FactorModel(materialize(users), materialize(games), rank)
 
 
-def columns_left_by(job, spark, source, folder: Path, **settings):
-    """The columns of the scratch tables that outlive a job."""
+def tables_left_by(job, spark, source, folder: Path, **settings):
+    """The scratch tables that outlive a job."""
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": folder}):
             assert job(spark, source, als=BRIEF, **settings).count()
     tables = [spark.read.parquet(str(path)) for path in folder.glob("nextpick-scratch-*/*")]
     assert tables
+    return tables
+
+
+def columns_left_by(job, spark, source, folder: Path, **settings):
+    """The columns of the scratch tables that outlive a job."""
+    tables = tables_left_by(job, spark, source, folder, **settings)
     return {name for table in tables for name in table.columns}
 
 
@@ -83,6 +89,31 @@ def test_a_game_is_not_summed_by_every_task(spark, monkeypatch, feedback):
     np.testing.assert_allclose(actual, expected, atol=1e-8)
 
 
+def test_publishing_lists_stores_no_copy_of_the_users_factors(spark, tmp_path):
+    log = spark.range(900).selectExpr(
+        "id div 3 AS user_id", "string(id % 31) AS game", "'play' AS behavior", "'2' AS hours"
+    )
+    log.withColumn("zeros", F.lit("0")).write.parquet(str(tmp_path / "play_log.parquet"))
+    tables = tables_left_by(factor_training.recommend_games_als, spark, tmp_path, tmp_path)
+    assert not any({"user_id", "factors"} <= set(table.columns) for table in tables)
+
+
+def test_few_rows_are_predicted_without_shuffling_factors(spark):
+    ratings = spark.range(40_000).selectExpr(
+        "id div 2 AS user_id", "string(id % 31) AS game", "1 + abs(sin(id)) AS rating"
+    )
+    model = fit_als(ratings, "explicit", AlsSettings(iterations=1))
+    odd = [(1, "2"), (1, "2"), (1, "9"), (1, "new"), (1, None), (-1, "2"), (None, "2"), (7, "0")]
+    rows = spark.createDataFrame(odd, "user_id long, game string")
+    with session_settings(spark, NO_BROADCAST):
+        before = shuffled_bytes(spark)
+        predicted = materialize(factors.predict(model, rows))
+        assert shuffled_bytes(spark) - before < 20_000 * model.rank
+    stored = factors.FactorModel(materialize(model.users), model.games, model.rank)
+    assert predicted.dropna().count() == 4
+    assert_same_rows(predicted, factors.predict(stored, rows))
+
+
 def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
     job = factor_training.als_holdout_rmse
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
