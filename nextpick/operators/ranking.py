@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import comparable
+from nextpick.operators.sieve import sieve
 from nextpick.operators.skew import skew_join
 from nextpick.runtime import GROUP_ROWS, materialize
 
@@ -51,13 +52,22 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranged.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
 
 
-def number_within(rows: DataFrame, per: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, per: Sequence[str], order: Order, name: str, mostly_single: bool = False
+) -> DataFrame:
     """Number the rows of each group from 1 in ``order``. Group keys must not be null.
 
     This is a window while every group is small. Beyond that the table is sorted into ranges,
-    which spreads a hot group, even one of identical rows, over many tasks.
+    which spreads a hot group, even one of identical rows, over many tasks. With ``mostly_single``,
+    only hashes are shuffled to find the groups of several rows, and the other rows stay in place.
     """
     rows = materialize(rows)
+    if mostly_single and rows.count() > GROUP_ROWS.of(rows.sparkSession):
+        hashed = rows.withColumn("_group", F.xxhash64(*per))
+        repeated = materialize(hashed.groupBy("_group").count().where("count > 1"))
+        grouped, single = (own.drop("_group") for own in sieve(hashed, repeated, ["_group"]))
+        first = single.withColumn(name, F.lit(1).cast("bigint"))
+        return number_within(grouped, per, order, name).unionByName(first)
     if not _has_large_group(rows, per):
         window = Window.partitionBy(*per).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))

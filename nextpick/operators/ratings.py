@@ -81,6 +81,6 @@ def mark_held_out(
     of ``value``. So the split is the same in any row order or partitioning, and repeats fall on
     both sides.
     """
-    numbered = number_within(ratings, ["user_id", "game"], [value], "repeat")
+    numbered = number_within(ratings, ["user_id", "game"], [value], "repeat", mostly_single=True)
     draw = hash_fraction(split.seed, "user_id", "game", "repeat")
     return numbered.withColumn("held_out", draw < split.held_out_share).drop("repeat")

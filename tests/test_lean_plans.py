@@ -10,10 +10,17 @@ from nextpick.operators import factorization, factors
 from nextpick.operators.factorization import fit_als
 from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
 from nextpick.operators.item_based import predict_from_neighbors
+from nextpick.operators.ratings import mark_held_out
 from nextpick.operators.similarity import item_similarity
 from nextpick.operators.similarity_updates import updated_sums
 from nextpick.plans import comparisons, factor_training, play_stats
-from nextpick.runtime import BROADCAST_BYTES, ITERATION_BYTES, materialize, session_settings
+from nextpick.runtime import (
+    BROADCAST_BYTES,
+    GROUP_ROWS,
+    ITERATION_BYTES,
+    materialize,
+    session_settings,
+)
 from nextpick.settings import AlsSettings
 from nextpick.sources.store import Store
 from tests.support import assert_same_rows, rows_of
@@ -114,6 +121,21 @@ def test_few_rows_are_predicted_without_shuffling_factors(spark):
     assert_same_rows(predicted, factors.predict(stored, rows))
 
 
+def test_splitting_shuffles_only_the_repeated_ratings(spark):
+    ratings = spark.range(41_000).selectExpr(
+        "id % 40000 div 4 AS user_id", "sha2(string(id % 40000), 256) AS game", "1D * id AS hours"
+    )
+
+    def split(limit):
+        with session_settings(spark, {GROUP_ROWS.setting: limit}):
+            before = shuffled_bytes(spark)
+            return materialize(mark_held_out(ratings)), shuffled_bytes(spark) - before
+
+    (expected, all_rows), (actual, sent) = split(100_000), split(10_000)
+    assert sent < all_rows / 2
+    assert_same_rows(actual, expected)
+
+
 def test_measuring_errors_leaves_no_model_behind(spark, awkward, tmp_path):
     job = factor_training.als_holdout_rmse
     assert "factors" not in columns_left_by(job, spark, awkward, tmp_path)
