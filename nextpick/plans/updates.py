@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nextpick.operators import similarity
 from nextpick.operators.dictionary import item_dictionary, new_dictionary_entries
-from nextpick.operators.feed import LOG_KEY, feed_changes, tracked_log
+from nextpick.operators.feed import LOG_KEY, apply_feed, feed_changes, tracked_log
 from nextpick.operators.filters import user_history
 from nextpick.operators.item_based import recommend_item_based
 from nextpick.operators.lists import list_changes
@@ -78,21 +78,24 @@ def refresh_game_similarity(
     All pairs are stored with their sums, weak ones too, since the feed may lift them over the
     thresholds. The strong pairs are returned, and equal those of a full rebuild.
     """
-    store = Store(spark, output)
+    store, cells = Store(spark, output), None
     if store.latest() is None:
         with store.publish() as release:
             log = release.restart("play_log", tracked_log(read_interactions(spark, source)))
-            release.restart("similarity", similarity.item_similarity(materialize(_cells(log))))
+            cells = materialize(_cells(log))
+            release.restart("similarity", similarity.item_similarity(cells))
 
-    old_log = store.read("play_log")
-    changes = materialize(feed_changes(old_log, read_feed(spark, source)))
+    # A rating depends only on its user's rows, so one pass over the log fetches all that is needed.
+    feed = read_feed(spark, source)
+    old_rows = materialize(sieve(store.read("play_log"), feed, ["user_id"])[0])
+    changes, new_rows = apply_feed(old_rows, feed)
     if not changes.isEmpty():
         touched = changes.select("user_id").distinct()
+        old_cells = _cells(old_rows) if cells is None else sieve(cells, changes, ["user_id"])[0]
         with store.publish() as release:
             release.upsert("play_log", changes, LOG_KEY)
             new_log = release.read("play_log")
-            near = [sieve(log, changes, ["user_id"])[0] for log in (old_log, new_log)]
-            their_cells = [user_history(_cells(log), touched) for log in near]
+            their_cells = [user_history(own, touched) for own in (old_cells, _cells(new_rows))]
             old, new = map_concurrently(spark, materialize, their_cells)
             sums = updated_sums(store.read("similarity"), old, new, _cells(new_log))
             rescored = sums.where("support > 0").withColumn("score", similarity.cosine())
