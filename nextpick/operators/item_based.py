@@ -7,20 +7,20 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextpick.functions.numbers import comparable
 from nextpick.kernels.votes import VOTE_SCHEMA, neighbor_votes
 from nextpick.operators.blocks import fits_broadcast, match_all, size_in_bytes
-from nextpick.operators.filters import USER_AND_GAME
+from nextpick.operators.filters import USER_AND_GAME, require
 from nextpick.operators.game_keys import game_key
 from nextpick.operators.lists import LIST_COLUMNS
 from nextpick.operators.ranking import by_score, number_within, top_k, with_position
 from nextpick.operators.ratings import is_liked
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import TILE_GAMES, materialize, task_count
+from nextpick.runtime import GROUP_ROWS, TILE_GAMES, materialize, task_count
 
 _CANDIDATES_PER_TASK = 3_000_000
 
@@ -38,7 +38,13 @@ def recommend_item_based(owned: DataFrame, neighbors: DataFrame, length: int = 1
     depths = _depths(owned, length)
     deepest, work = depths.selectExpr("max(depth)", f"sum(1D * depth * (depth - {length}))").first()
     tasks = task_count(spark, work or 0, _CANDIDATES_PER_TASK)
-    readers = skew_join(owned.select(*USER_AND_GAME, "rating"), depths, "user_id")
+    readers = require(owned, "user_id").select(*USER_AND_GAME, "rating")
+    if (deepest or 0) > GROUP_ROWS.of(spark):
+        readers = skew_join(readers, depths, "user_id")
+    else:
+        # Every library fits a window, which spares scanning and grouping them all a second time.
+        n_owned = F.count("*").over(Window.partitionBy("user_id"))
+        readers = readers.withColumn("depth", n_owned + length)
     neighbors = neighbors.select("game", "neighbor", "score")
 
     heads = top_k(neighbors, ["game"], by_score("neighbor"), min(limit, deepest or limit))

@@ -119,8 +119,8 @@ def refresh_game_recommendations(
     lists are made again. A feed without news leaves the lists, and the last report, as they are.
     """
 
-    def publish_lists(release: Release) -> DataFrame:
-        cells = materialize(_cells(release.read("play_log")))
+    def publish_lists(release: Release, log: DataFrame) -> DataFrame:
+        cells = materialize(_cells(log))
         neighbors = stored_neighbors(cells, thresholds)
         lists = recommend_item_based(liked_items(cells), neighbors, length)
         return release.write("recommendations", lists)
@@ -128,13 +128,13 @@ def refresh_game_recommendations(
     store = Store(spark, output)
     if store.latest() is None:
         with store.publish() as release:
-            release.restart("play_log", tracked_log(read_interactions(spark, source)))
-            first = publish_lists(release)
+            log = release.restart("play_log", tracked_log(read_interactions(spark, source)))
+            first = publish_lists(release, log)
             release.write("changes", list_changes(first, first).limit(0))
-    news = materialize(feed_changes(store.read("play_log"), read_feed(spark, source)))
+    news, merged = apply_feed(store.read("play_log"), read_feed(spark, source))
     if not news.isEmpty():
         with store.publish() as release:
             old = release.read("recommendations")
             release.upsert("play_log", news, LOG_KEY)
-            release.write("changes", list_changes(old, publish_lists(release)))
+            release.write("changes", list_changes(old, publish_lists(release, merged)))
     return store.read("changes")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from nextpick.cli import JOBS
 from nextpick.operators.feed import LOG_KEY, apply_feed, feed_changes, tracked_log
-from nextpick.runtime import BROADCAST_BYTES, session_settings
+from nextpick.operators.item_based import recommend_item_based
+from nextpick.runtime import BROADCAST_BYTES, GROUP_ROWS, materialize, session_settings
 from nextpick.sources.store import Store
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sql_of
 
@@ -34,7 +35,9 @@ def scans_behind_writes():
         yield scans
 
 
-@pytest.mark.parametrize("name, most", [("refresh_game_similarity", 3)])
+@pytest.mark.parametrize(
+    "name, most", [("refresh_game_similarity", 3), ("refresh_game_recommendations", 5)]
+)
 def test_a_refresh_scans_the_stored_log_few_times(spark, awkward, name, most):
     with session_settings(spark, LARGE_FEED), scans_behind_writes() as scans:
         result = JOBS[name](spark, awkward)
@@ -42,6 +45,19 @@ def test_a_refresh_scans_the_stored_log_few_times(spark, awkward, name, most):
     assert_same_rows(result, run_sql(awkward, sql_of(name)))
 
 
+def test_lists_are_made_from_one_scan_of_the_owned_games(spark):
+    games = [(1, "A"), (1, "A"), (1, None), (2, "A"), (2, "B"), (3, ""), (None, "A")]
+    owned = frame(spark, "user_id long, game string", games).withColumn("rating", F.lit(5.0))
+    owned = materialize(owned)
+    links = [("A", "B", 0.9), ("A", "C", 0.8), ("B", "A", 0.9), ("C", "A", 0.8)]
+    neighbors = frame(spark, "game string, neighbor string, score double", links)
+    lists = recommend_item_based(owned, neighbors, 1)
+    assert len(scans_of(lists)) == 1
+    assert rows_of(lists) == [(1, 1, "B", 0.9), (2, 1, "C", 0.8)]
+    with session_settings(spark, {GROUP_ROWS.setting: 1}):
+        assert_same_rows(recommend_item_based(owned, neighbors, 1), lists)
+
+
 def test_a_mostly_changed_table_is_scanned_once(spark, tmp_path):
     rows = spark.range(1000).withColumn("value", F.lit("old"))
     changed = rows.where("id >= 100").withColumn("value", F.lit("new"))
