explain_game_recommendations: find reasons without shuffling pairs

Symptom: Every combination of a recommended and a liked game was shuffled to meet the neighbor table, and the matches were shuffled again to be summed up.
Evidence: On a log of 4.8M rows, explaining took 551 MB of the job's 1,012 MB of shuffle: 252 MB for 8.2M combinations and 218 MB to regroup the matches.
Fix: Broadcast whole neighbor lists up to a fixed number of rows, the most recommended games first, and check and sum their combinations in the task that makes them. Games whose lists don't fit keep the shuffle join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1401 -> 1178 s, shuffle 8.60 -> 5.10 GB, spill 0.00 -> 0.06 GB, read 1.76 -> 1.91 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1008 -> 1158 MB; at 6 GB of input CPU 6609 -> 5084 s, shuffle 38.49 -> 19.89 GB, spill 8.43 -> 7.29 GB, read 10.09 -> 10.85 GB, longest task 106 -> 98 s, peak JVM execution memory of a task 1577 -> 1023 MB; with hot keys, at 1 GB of input CPU 2024 -> 1871 s, shuffle 15.41 -> 13.38 GB, spill 4.37 -> 4.37 GB, read 2.42 -> 2.71 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 1485 -> 1485 MB.

@@ -17,12 +17,14 @@ from nextpick.operators.blocks import fits_broadcast, match_all, size_in_bytes
 from nextpick.operators.filters import USER_AND_GAME, require
 from nextpick.operators.game_keys import game_key
 from nextpick.operators.lists import LIST_COLUMNS
-from nextpick.operators.ranking import by_score, number_within, top_k, with_position
+from nextpick.operators.ranking import by_score, number_within, top_k, top_overall, with_position
 from nextpick.operators.ratings import is_liked
 from nextpick.operators.skew import skew_join
-from nextpick.runtime import GROUP_ROWS, TILE_GAMES, materialize, task_count
+from nextpick.runtime import BROADCAST_BYTES, GROUP_ROWS, TILE_GAMES, materialize, task_count
 
 _CANDIDATES_PER_TASK = 3_000_000
+# What two game keys, a score and a support may take in a join's hash table.
+_BYTES_PER_LINK = 256
 
 
 def recommend_item_based(owned: DataFrame, neighbors: DataFrame, length: int = 10) -> DataFrame:
@@ -115,10 +117,45 @@ def recommend_popular(played: DataFrame, served: DataFrame, length: int = 10) ->
 
 
 def explain_recommendations(lists: DataFrame, liked: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """For each recommendation, the liked game that gave its score and how many point to it."""
+    """For each recommendation, the liked game that gave its score and how many point to it.
+
+    A recommendation is paired with every game its user likes. As many neighbor lists as fit the
+    broadcast limit go to all tasks, so their games' pairs are checked and summed where they are
+    made. Only the pairs of the remaining games are shuffled.
+    """
+    listed = materialize(lists.select(*USER_AND_GAME))
     seeds = liked.select("user_id", F.col("game").alias("neighbor"))
-    questions = skew_join(materialize(lists.select(*USER_AND_GAME)), seeds, "user_id")
-    reasons = skew_join(questions, neighbors, ["game", "neighbor"])
+    neighbors = require(neighbors, "game", "neighbor")
+    room = BROADCAST_BYTES.of(lists.sparkSession) // _BYTES_PER_LINK
+    if neighbors.count() <= room:
+        return _explain_in_place(listed, seeds, neighbors)
+
+    busiest = F.broadcast(materialize(_busiest_games(listed, neighbors, room)))
+    common, rare = (listed.join(busiest, "game", how) for how in ("left_semi", "left_anti"))
+    held, others = (neighbors.join(busiest, "game", how) for how in ("left_semi", "left_anti"))
+    reasons = skew_join(skew_join(rare, seeds, "user_id"), others, ["game", "neighbor"])
+    return _explain_in_place(common, seeds, held).unionByName(_sum_up(reasons))
+
+
+def _busiest_games(listed: DataFrame, neighbors: DataFrame, room: int) -> DataFrame:
+    """The games recommended most often per neighbor, with at most ``room`` neighbors in all."""
+    uses = listed.groupBy("game").agg(F.count("*").alias("uses"))
+    links = neighbors.groupBy("game").agg(F.count("*").alias("links"))
+    order = [F.col("links") / F.col("uses"), "game"]
+    best = top_overall(uses.join(links, "game"), order, GROUP_ROWS.of(listed.sparkSession))
+    taken = F.sum("links").over(Window.orderBy("rank"))
+    return best.withColumn("taken", taken).where(F.col("taken") <= room).select("game")
+
+
+def _explain_in_place(listed: DataFrame, seeds: DataFrame, held: DataFrame) -> DataFrame:
+    """Explain recommendations from their games' whole neighbor lists, which are broadcast."""
+    keys = {"game_key": game_key(), "neighbor_key": game_key("neighbor")}
+    links = held.withColumns(keys).select(*keys, "score", "support")
+    questions = skew_join(listed, seeds, "user_id").withColumns(keys)
+    return _sum_up(questions.join(F.broadcast(links), list(keys)))
+
+
+def _sum_up(reasons: DataFrame) -> DataFrame:
     best = F.min(F.struct(-comparable("score"), "neighbor", "support"))
     return reasons.groupBy(*USER_AND_GAME).agg(
         F.max("score").alias("score"),
